@@ -25,13 +25,13 @@ from stayline.runtime import job_folder, spread
 MAX_NODES = 1_000_000
 
 
-class _Node(NamedTuple):
+class Node(NamedTuple):
     rows: int
     log_odds: float
     feature: int = -1
     goes_left: tuple[float, ...] = ()
     is_categorical: bool = False
-    children: tuple[_Node, ...] = ()
+    children: tuple[Node, ...] = ()
 
 
 def attributions(customers: DataFrame, model: PipelineModel, key: str = "customer_id") -> DataFrame:
@@ -41,17 +41,17 @@ def attributions(customers: DataFrame, model: PipelineModel, key: str = "custome
     names = [column.name for column in (*encoding.numeric, *encoding.categorical)]
     if boosted.numFeatures != len(names):
         raise ValueError("Attributions need a model with one vector entry per feature")
-    trees, depth = spark.sparkContext.broadcast(_read_trees(spark, boosted)), boosted.getMaxDepth()
+    trees, depth = read_trees(spark, boosted), boosted.getMaxDepth()
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["values"].flatten().to_numpy().reshape(len(batch), len(names)).T.copy()
-            shares = sum(_tree_shares(tree, values, depth) for tree in trees.value)
+            shares = sum(_tree_shares(tree, values, depth) for tree in trees)
             yield pa.record_batch({key: batch[key], "shares": list(shares.T)})
 
     encoded = spread(with_features(customers).select(key, *named(values=encoding.indexed())))
     shared = encoded.mapInArrow(attribute, f"{key} {dict(customers.dtypes)[key]}, shares array<double>")
-    base_value = lit(sum(map(_expected_value, trees.value)))
+    base_value = lit(sum(map(_expected_value, trees)))
     return derive(
         shared,
         base_value=base_value,
@@ -60,7 +60,7 @@ def attributions(customers: DataFrame, model: PipelineModel, key: str = "custome
     ).drop("shares")
 
 
-def _read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[_Node]:
+def read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Node]:
     """The nodes are not exposed to Python, but a saved model holds them as a Parquet table."""
     if model.totalNumNodes > MAX_NODES:
         raise ValueError(f"A model of more than {MAX_NODES:,} nodes is too large to send to every task")
@@ -70,29 +70,29 @@ def _read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[_Nod
     for tree_no, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
         nodes[tree_no][node.id] = node
 
-    def build(tree_no: int, node_id: int, weight: float) -> _Node:
+    def build(tree_no: int, node_id: int, weight: float) -> Node:
         node = nodes[tree_no][node_id]
         if node.leftChild < 0:
-            return _Node(node.rawCount, weight * node.prediction)
+            return Node(node.rawCount, weight * node.prediction)
         feature, goes_left, categories = node.split
         children = tuple(build(tree_no, child, weight) for child in (node.leftChild, node.rightChild))
-        return _Node(sum(child.rows for child in children), 0.0, feature, tuple(goes_left), categories >= 0, children)
+        return Node(sum(child.rows for child in children), 0.0, feature, tuple(goes_left), categories >= 0, children)
 
     # MLlib's trees add up to half the log-odds.
     return [build(tree_no, 0, 2 * weight) for tree_no, weight in enumerate(model.treeWeights)]
 
 
-def _expected_value(node: _Node) -> float:
+def _expected_value(node: Node) -> float:
     return node.log_odds + sum(child.rows / node.rows * _expected_value(child) for child in node.children)
 
 
-def _tree_shares(root: _Node, values: np.ndarray, depth: int) -> np.ndarray:
+def _tree_shares(root: Node, values: np.ndarray, depth: int) -> np.ndarray:
     """One tree's attributions for ``values``, both with a row per feature and a column per customer."""
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     t, weights = (points[:, None] + 1) / 2, weights / 2
     shares = np.zeros_like(values)
 
-    def walk(node: _Node, arrival: np.ndarray, met: dict[int, tuple]) -> np.ndarray:
+    def walk(node: Node, arrival: np.ndarray, met: dict[int, tuple]) -> np.ndarray:
         """The expected log-odds below ``node``, given the chance of ``arrival`` and the features met on the way."""
         if not node.children:
             return node.log_odds * arrival

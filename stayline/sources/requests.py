@@ -13,9 +13,13 @@ SINGLE, BATCH = "/predict", "/predict/batch"
 MALFORMED_PAYLOAD = "payload:malformed"
 
 # Values are read as text, so that one of the wrong type is a fault of its field and not of the whole payload.
-_RECORD = ddl(dict.fromkeys(("customer_id", *ATTRIBUTES), "string"))
+_FIELDS = ("customer_id", *ATTRIBUTES)
+_RECORD = ddl(dict.fromkeys((*_FIELDS, "_seal"), "string"))
 _RECORD_LIST = f"array<struct<{_RECORD}>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Where the key "customers" may stand, plainly or spelt with escapes.
+_LIST_KEY = r'"customers"|\\u00[67]'
 
 
 def calls_to(log: DataFrame, *endpoints: str) -> DataFrame:
@@ -36,7 +40,8 @@ def request_records(log: DataFrame) -> DataFrame:
     )
     numbers = {name: _number(name) for name, kind in ATTRIBUTE_TYPES.items() if kind != "string"}
     wholes = {name: _whole(name) for name, kind in ATTRIBUTE_TYPES.items() if kind == "int"}
-    fields = rows.selectExpr(*context, "if(_malformed, 0, _place + 1) AS record_no", "_record.*")
+    values = (f"_record.{name}" for name in _FIELDS)
+    fields = rows.selectExpr(*context, "if(_malformed, 0, _place + 1) AS record_no", *values)
     typed = derive(derive(fields, **numbers, customer_id=f"coalesce(customer_id, {lit(UNKNOWN_ID)})"), **wholes)
     violations = f"CASE WHEN record_no > 0 THEN violations WHEN record_no = 0 THEN {lit([MALFORMED_PAYLOAD])} END"
     return derive(with_violations(typed, SCORING_RULES), violations=f"coalesce({violations}, array())")
@@ -52,26 +57,28 @@ def list_violations(records: DataFrame) -> DataFrame:
 
 def _with_record_list(requests: DataFrame) -> DataFrame:
     """Add ``_records``, the payload's records with all values as text; null if the payload is malformed."""
-    # The parser stops after the first value. Inside a list that must have two items, trailing text shows up.
-    wrapped = """concat('{"items":[', payload, ',null]}')"""
+    # The parser stops after the first value. To expose trailing text, the payload is put in a list that must hold
+    # just one more item: a seal made from the payload's own hash, which the payload therefore cannot forge.
+    seal = "string(xxhash64(payload))"
+    wrapped = f"""concat('[', payload, ',{{"_seal":"', {seal}, '"}}]')"""
 
     def parsed(endpoint: str, fields: str) -> str:
-        schema = f"items array<struct<{fields}>>, _flaw string"
-        return f"if(endpoint = '{endpoint}', {_from_json(wrapped, schema)}, NULL)"
+        return f"if(endpoint = '{endpoint}', {_from_json(wrapped, f'array<struct<{fields}>>')}, NULL)"
 
-    def body(column: str) -> str:
-        return f"if(size({column}.items) = 2, get({column}.items, 0), NULL)"
+    def body(items: str) -> str:
+        return f"if(get({items}, 1)._seal = {seal}, get({items}, 0), NULL)"
 
-    both = derive(requests, _single=parsed(SINGLE, _RECORD), _batch=parsed(BATCH, f"customers {_RECORD_LIST}"))
-    customers = f"{body('_batch')}.customers"
+    envelope = f"customers {_RECORD_LIST}, _seal string"
+    both = derive(requests, _single=parsed(SINGLE, _RECORD), _batch=parsed(BATCH, envelope))
+    bodies = derive(both, _single=body("_single"), _batch=f"{body('_batch')}.customers")
     # Of a repeated key the last counts, but the parser skips a value of the wrong shape, so then look again.
     last_list = _from_json(f"{_from_json('payload', 'customers string')}.customers", _RECORD_LIST)
     return derive(
-        both,
+        bodies,
         _records=f"""CASE
-            WHEN {body("_single")} IS NOT NULL THEN array({body("_single")})
-            WHEN _batch._flaw IS NOT NULL AND {last_list} IS NULL THEN NULL
-            WHEN forall({customers}, customer -> customer IS NOT NULL) THEN {customers} END""",
+            WHEN _single IS NOT NULL THEN array(_single)
+            WHEN regexp_count(payload, {lit(_LIST_KEY)}) > 1 AND {last_list} IS NULL THEN NULL
+            WHEN forall(_batch, customer -> customer IS NOT NULL) THEN _batch END""",
     )
 
 
