@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -69,13 +69,22 @@ class Explainer:
         All of it is computed within the row, and columns that a caller drops are never computed.
         """
         scored = self.model.add_verdict(self.model.add_probabilities(self._inputs.attach(records), self._inputs))
-        ordered = derive(scored, _ordered=f"sort_array({self._candidates(top)})")
-        leading = derive(ordered, _groups=f"slice(array_distinct(_ordered.group_no), 1, {top})")
-        strongest = "element_at(_ordered, int(array_position(_ordered.group_no, g)))"
+        ordered = f"sort_array({self._candidates(top)})"
+        listed = derive(scored, _groups=f"{ordered}.group_no", _sentences=f"{ordered}.sentence_no")
+        leading = derive(listed, _leading=f"slice(array_distinct(_groups), 1, {top})")
+
+        def for_leading_groups(texts: Iterable[str], number: Callable[[str], str]) -> str:
+            """Spelt out per place, since ``transform`` would run its function interpreted."""
+            known = f"cast({lit(list(texts))} AS array<string>)"
+            per_place = (f"get({known}, {number(f'get(_leading, {place})')})" for place in range(top))
+            return f"slice({array(per_place)}, 1, size(_leading))"
+
         worded = derive(
             leading,
-            reason_groups=f"transform(_groups, g -> {_texts(self._group_no)}[g])",
-            sentences=f"transform(_groups, g -> {_texts(self._sentence_no)}[{strongest}.sentence_no])",
+            reason_groups=for_leading_groups(self._group_no, lambda group: group),
+            sentences=for_leading_groups(
+                self._sentence_no, lambda group: f"get(_sentences, int(array_position(_groups, {group})) - 1)"
+            ),
         )
         added = ("churn_probability", "risk_tier", "model_version", "reason_groups", "sentences")
         return worded.select(*(name for name in records.columns if name not in added), *added)
@@ -156,7 +165,3 @@ def _weakest_needed(best_by_feature: list[list[_Candidate]], top: int) -> _Candi
 
 def _numbered(texts: Iterable[str]) -> dict[str, int]:
     return {text: number for number, text in enumerate(dict.fromkeys(texts))}
-
-
-def _texts(numbered: dict[str, int]) -> str:
-    return f"cast({lit(list(numbered))} AS array<string>)"

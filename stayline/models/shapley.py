@@ -49,7 +49,7 @@ def attributions(customers: DataFrame, model: PipelineModel, key: str = "custome
             shares = sum(_tree_shares(tree, values, depth) for tree in trees)
             yield pa.record_batch({key: batch[key], "shares": list(shares.T)})
 
-    encoded = spread(with_features(customers).select(key, *named(values=encoding.indexed())))
+    encoded = spread(with_features(customers).select(key, *named(values=encoding.indexed())), key)
     shared = encoded.mapInArrow(attribute, f"{key} {dict(customers.dtypes)[key]}, shares array<double>")
     base_value = lit(sum(map(_expected_value, trees)))
     return derive(

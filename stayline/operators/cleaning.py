@@ -84,14 +84,15 @@ def _as_raw(snapshot: DataFrame) -> DataFrame:
 
 def _per_customer(snapshot: DataFrame) -> DataFrame:
     """One fixed-width row per id, from a hash aggregation that folds a hot id's rows before the shuffle."""
-    codes = [
-        f"shiftleft(array_position({lit(values)}, {name}) - 1, {no * _BITS})"
-        for no, (name, values) in enumerate(_CODED.items())
-    ]
-    rows = _as_raw(snapshot).selectExpr(
-        "customer_id", *MEASURES, f"{passes(CLEANING_RULES)} AS _valid", f"{add_up(codes)} AS _codes"
+    codes = [_code(name, values, no * _BITS) for no, (name, values) in enumerate(_CODED.items())]
+    # A value that is not allowed has no code, so the categories need no second look.
+    other_rules = passes([rule for rule in CLEANING_RULES if rule.column not in _CODED])
+    typed = derive(
+        _as_raw(snapshot).selectExpr("customer_id", *MEASURES, f"{add_up(codes)} AS _codes"),
+        _valid=f"_codes IS NOT NULL AND {other_rules}",
+        _version=f"xxhash64(_codes, {', '.join(MEASURES)})",
+        total_charges=TOTAL_CHARGES,
     )
-    typed = derive(rows, _version=f"xxhash64(_codes, {', '.join(MEASURES)})", total_charges=TOTAL_CHARGES)
     return typed.groupBy("customer_id").agg(
         *named(
             **{name: f"min({name})" for name in ("_codes", *MEASURES)},
@@ -100,3 +101,8 @@ def _per_customer(snapshot: DataFrame) -> DataFrame:
             _all_same="min(_version) = max(_version)",
         )
     )
+
+
+def _code(column: str, values: Sequence, shift: int) -> str:
+    cases = " ".join(f"WHEN {lit(value)} THEN {place << shift}L" for place, value in enumerate(values))
+    return f"CASE {column} {cases} END"

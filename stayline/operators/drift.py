@@ -56,18 +56,14 @@ def numeric_distances(current: DataFrame, baseline: DataFrame, columns: Sequence
         u="try_divide(cum_n - n, all_n)",
         v="try_divide(cum_n, all_n)",
     )
-    pieces = materialize(
-        shares.select(
-            *group,
-            "n",
-            "n_reference",
-            *named(
-                gap="if(n > 0, greatest(abs(f - v), abs(f_below - u)), NULL)",
-                area=f"value * (2 * {clamp('f', 'u', 'v')} - u - v) - if(f BETWEEN u AND v, 2 * i, 0)",
-                crossing="if(u > 0 AND u BETWEEN prior_f AND f, u, NULL)",
-            ),
-        )
+    crossing = named(crossing="if(u > 0 AND u BETWEEN prior_f AND f, u, NULL)")
+    sums = named(
+        n="sum(n)",
+        n_reference="max(n_reference)",
+        gap="max(if(n > 0, greatest(abs(f - v), abs(f_below - u)), NULL))",
+        area=f"sum(value * (2 * {clamp('f', 'u', 'v')} - u - v) - if(f BETWEEN u AND v, 2 * i, 0))",
     )
+    pieces = materialize(shares.groupBy(*group, *crossing).agg(*sums))
     totals = (
         pieces.unionByName(_crossing_areas(pieces, steps, by), allowMissingColumns=True)
         .groupBy(*group)

@@ -12,7 +12,7 @@ from stayline.functions.features import TENURE_BUCKETS
 from stayline.functions.numbers import ratio
 from stayline.functions.sql import array, derive, fan_out, lit, named
 from stayline.operators.quantiles import percentile, ranked_values, squared_deviations, text_counts
-from stayline.runtime import local_table, materialize
+from stayline.runtime import local_table, materialize, parallelism
 from stayline.schema import ALLOWED_VALUES, CATEGORIES, MEASURES
 
 PLANS = ("total", "postpaid", "prepaid")
@@ -142,7 +142,7 @@ def _contingency_cells(
     """
     width = max(map(len, levels.values())) + 1
     slots = named(**{name: f"int(array_position({lit(values)}, {name}))" for name, values in levels.items()})
-    profiles = customers.groupBy(*slots).count()
+    profiles = customers.groupBy(*slots).count().repartition(parallelism(customers.sparkSession))
     codes = array(f"{no * width * width} + {a} * {width} + {b}" for no, (a, b) in enumerate(pairs))
     cells = profiles.selectExpr(f"explode({codes}) AS code", "count").groupBy("code").agg(*named(n="sum(count)"))
     located = cells.selectExpr(

@@ -25,6 +25,7 @@ def rank(df: DataFrame, by: Sequence[str], order: Order, name: str, size: str |
     """Number each group's rows from 1 in the column ``name``, and put the group's row count in ``size``.
 
     ``order`` lists column names, each optionally followed by ``DESC``. Rows come back sorted by group and rank.
+    Range partitioning reads its input twice, so materialize an input that is costly to compute.
     """
     keys = _sort_columns([*by, *order])
     in_order = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -74,8 +75,9 @@ def accumulate(
     straddling = slices.select(*by, "_slice", *named(**outside)).where("_slices > 1")
 
     piece = _partition([*by, "_slice"]) + f" ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    # Each slice keeps a task of its own; hashing slice numbers would give some tasks several and others none.
     inside = derive(
-        rows,
+        rows.repartitionById(max(rows.rdd.getNumPartitions(), 2), "_slice"),
         **{f"cum_{c}": f"sum({c}) OVER ({piece} CURRENT ROW)" for c in sums},
         **{f"all_{c}": f"sum({c}) OVER ({piece} UNBOUNDED FOLLOWING)" for c in sums},
         **{f"prior_{c}": f"max({c}) OVER ({piece} 1 PRECEDING)" for c in maxima},

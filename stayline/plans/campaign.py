@@ -64,8 +64,14 @@ def write_threshold(scores: DataFrame, output: Output, economics: Economics) ->
     best = campaign.best_threshold(totals, economics)
     threshold = best or OPERATING_THRESHOLD
     outcomes = campaign.strategy_outcomes(totals, {"profit_optimal": threshold, **others}, economics)
-    curves = {"profit_curve": campaign.grid_curve(totals, economics), "profit_sensitivity": campaign.sensitivity(totals)}
-    rows, _ = concurrently(output.spark, [lambda: report_rows(outcomes, "threshold"), lambda: output.tables(**curves)])
+    curve, scenarios = campaign.grid_curve(totals, economics), campaign.sensitivity(totals)
+    rows, _ = concurrently(
+        output.spark,
+        [
+            lambda: report_rows(outcomes, "threshold"),
+            lambda: output.tables(profit_curve=curve, profit_sensitivity=scenarios),
+        ],
+    )
     by_name = {row.pop("strategy"): row for row in rows}
     output.json(
         "threshold",
@@ -97,7 +103,7 @@ def approx_capacity_cutoffs(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, capacities: Sequence[int] = (30, 20)
 ) -> DataFrame:
     """Estimate, for each month, the cutoffs that fill a contact capacity in percent, and the number of customers."""
-    predicted = inputs.deployed_model(spark, data_dir, model_dir).predict(inputs.records(spark, data_dir))
+    predicted = inputs.deployed_model(spark, data_dir, model_dir).predict(inputs.records_to_score(spark, data_dir))
     return sketches.capacity_cutoffs(predicted, ["batch_month"], capacities)
 
 

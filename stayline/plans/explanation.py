@@ -17,7 +17,7 @@ from stayline.sources.sinks import Output, report_rows
 
 def feature_contributions(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Break each uploaded record's log-odds into one contribution per model term."""
-    explained = inputs.deployed_model(spark, data_dir, model_dir).explain(inputs.records(spark, data_dir))
+    explained = inputs.deployed_model(spark, data_dir, model_dir).explain(inputs.records_to_score(spark, data_dir))
     return explained.select("record_id", "contributions", "margin")
 
 

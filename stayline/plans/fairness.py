@@ -41,7 +41,7 @@ def mitigation_tradeoff(spark: SparkSession, data_dir: str, *, threshold: float
 def monthly_fairness_monitor(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Track the deployed model's churn rate, contact rate and recall for protected groups, month by month."""
     model = inputs.deployed_model(spark, data_dir, model_dir)
-    scored = model.score(inputs.records(spark, data_dir).where("churn IN (0, 1)"))
+    scored = model.score(inputs.records_to_score(spark, data_dir).where("churn IN (0, 1)"))
     outcomes = derive(scored, y_true="churn", prob="churn_probability")
     return fairness.group_rates(outcomes, ["batch_month"], model.threshold).drop("precision_at_tau")
 

@@ -28,6 +28,11 @@ def records(spark: SparkSession, data_dir: str, path: str | None = None) -> Data
     return read_table(spark, data_dir, "batch_records", path)
 
 
+def records_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All uploaded records, laid out so that every core has some to score."""
+    return spread(records(spark, data_dir), "record_id")
+
+
 def deployed_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> LinearEnsemble:
     """The model in ``model_dir``, or else the one among the data folder's tables."""
     return LinearEnsemble.load(spark, model_dir or data_dir)
@@ -40,12 +45,12 @@ def explainer(spark: SparkSession, data_dir: str, model_dir: str | None = None)
 
 def scored_records(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """All uploaded records with their rounded probability and tier."""
-    return deployed_model(spark, data_dir, model_dir).score(records(spark, data_dir))
+    return deployed_model(spark, data_dir, model_dir).score(records_to_score(spark, data_dir))
 
 
 def explained_records(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """All uploaded records with their rounded probability, tier and reasons."""
-    return explainer(spark, data_dir, model_dir).score(spread(records(spark, data_dir)))
+    return explainer(spark, data_dir, model_dir).score(records_to_score(spark, data_dir))
 
 
 def holdout_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

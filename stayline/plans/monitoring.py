@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import derive, named
@@ -9,7 +11,7 @@ from stayline.models.linear import LinearEnsemble
 from stayline.operators import drift
 from stayline.operators.scenario import MarketShift, shift_market
 from stayline.plans import inputs
-from stayline.runtime import concurrently, materialize
+from stayline.runtime import concurrently, materialize, spread
 from stayline.schema import CATEGORIES, CUSTOMER_TYPES, MEASURES
 from stayline.settings import SEED
 from stayline.sources.sinks import Output, report_rows
@@ -62,7 +64,7 @@ def prediction_drift_by_batch(spark: SparkSession, data_dir: str, *, model_dir:
 def performance_drop_trigger(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Recommend retraining for months in which the deployed model's PR-AUC is well below its training level."""
     model = inputs.deployed_model(spark, data_dir, model_dir)
-    current, baseline = inputs.records(spark, data_dir), inputs.customers(spark, data_dir)
+    current, baseline = inputs.records_to_score(spark, data_dir), inputs.customers(spark, data_dir)
     return drift.performance_drop(with_outcome(model, current), with_outcome(model, baseline), MONTHLY)
 
 
@@ -85,7 +87,8 @@ def drift_report(
         records = derive(records, batch_month="date(NULL)")
     baseline = materialize(with_prediction(model, inputs.customers(spark, data_dir, reference_path)))
     output = Output.for_job(spark, output_dir, "drift_report")
-    per_column = output.table("column_drift", drift.column_drift(with_prediction(model, records), baseline, MONTHLY))
+    current = with_prediction(model, spread(records, records.columns[0]))
+    per_column = output.table("column_drift", drift.column_drift(current, baseline, MONTHLY))
 
     summary = drift.drift_summary(per_column, MONTHLY)
     report = summary.selectExpr(*MONTHLY, f"{baseline.count()}L AS reference_rows", *summary.columns[1:])
@@ -114,7 +117,7 @@ def market_shift_scenario(
     )
     shifted = materialize(shift_market(today, MarketShift(price_factor), seed))
     output, customers = Output.for_job(spark, output_dir, "market_shift_scenario"), shifted.select(*CUSTOMER_TYPES)
-    concurrently(spark, [lambda: output.table("shifted_customers", customers), lambda: output.csv("shifted_customers", customers)])
+    concurrently(spark, [partial(write, "shifted_customers", customers) for write in (output.table, output.csv)])
     moves = model.score(shifted).groupBy("tier_before", *named(tier_after="risk_tier"))
     return moves.agg(
         *named(
@@ -137,7 +140,7 @@ def with_outcome(model: LinearEnsemble, rows: DataFrame) -> DataFrame:
 
 def _predicted_sides(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, DataFrame]:
     model = inputs.deployed_model(spark, data_dir, model_dir)
-    records, customers = inputs.records(spark, data_dir), inputs.customers(spark, data_dir)
+    records, customers = inputs.records_to_score(spark, data_dir), inputs.customers(spark, data_dir)
     return with_prediction(model, records), with_prediction(model, customers)
 
 

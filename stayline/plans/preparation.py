@@ -40,7 +40,7 @@ def encode_feature_matrix(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     _, encoding = _encoded_customers(spark, data_dir)
     Output.for_job(spark, output_dir, "encode_feature_matrix").json("feature_positions", encoding.positions)
-    encoded = encoding.encode(with_features(inputs.records(spark, data_dir)))
+    encoded = encoding.encode(with_features(inputs.records_to_score(spark, data_dir)))
     matrix = encoded.select("record_id", "features", "n_filled", "n_unseen")
     return matrix.withMetadata("features", {"positions": encoding.positions})
 

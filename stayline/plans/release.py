@@ -24,7 +24,7 @@ from stayline.plans.campaign import write_threshold
 from stayline.plans.data_quality import validate_subscribers
 from stayline.plans.evaluation import write_ranked_holdout
 from stayline.plans.preparation import write_splits
-from stayline.runtime import concurrently, spread
+from stayline.runtime import concurrently
 from stayline.settings import ECONOMICS, MODEL_VERSION, OPERATING_THRESHOLD, SEED, SPLIT_SHARES, Economics
 from stayline.sources import files
 from stayline.sources.sinks import Output, report_rows
@@ -54,7 +54,7 @@ def publish_champion_model(
         chosen = files.read_json(spark, threshold_path, "The threshold file")
         threshold, economics = chosen["risk_tiers"]["High"], Economics(**chosen["costs"])
     report = files.read_json(spark, report_path, "The test report") if report_path else None
-    settings, records = BoostedTrees.load(spark, settings_path), inputs.records(spark, data_dir)
+    settings, records = BoostedTrees.load(spark, settings_path), inputs.records_to_score(spark, data_dir)
 
     rows = training_rows(inputs.customers(spark, data_dir), seed)
     champion, runner_up = concurrently(
@@ -69,7 +69,7 @@ def publish_champion_model(
     about = {"model": "boosted", "calibration": runner_up.method, **asdict(settings), "features": asdict(ALL_FEATURES)}
     publish(champion, output, seed, economics, runner_up=about, test_report=report)
 
-    scored = LinearEnsemble.load(spark, output.folder).score(spread(records))
+    scored = LinearEnsemble.load(spark, output.folder).score(records)
     both = TreeEnsemble.load(spark, output.path("runner_up")).predict(scored, "runner_up")
     second_opinion = f"{rounded_probability('runner_up')} AS runner_up_probability"
     return both.selectExpr("record_id", "churn_probability", second_opinion, "risk_tier", "model_version")
@@ -134,7 +134,8 @@ def release_model_end_to_end(
     stages.run("model", fit)
     stages.run("test", test)
 
-    threshold, shown = chosen()["threshold"], ("customer_id", "split_name", "y_true AS churn", "monthly_charges", "prob")
+    threshold = chosen()["threshold"]
+    shown = ("customer_id", "split_name", "y_true AS churn", "monthly_charges", "prob")
     seen, unseen = table("out_of_fold", "oof_scores"), table("test", "holdout_scores")
     everyone = seen.selectExpr(*shown).union(unseen.selectExpr(*shown))
     return derive(everyone, threshold=lit(threshold), risk_tier=risk_tier("prob", threshold))

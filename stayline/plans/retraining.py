@@ -94,7 +94,7 @@ def _in_months(records: DataFrame, months: Sequence[date]) -> DataFrame:
 
 def _check_months(deployment: _Deployment, records: DataFrame) -> list[Row]:
     """Both triggers for each month of ``records``, in order."""
-    model, sides = deployment.model, (records, deployment.baseline)
+    model, sides = deployment.model, (spread(records, "record_id"), spread(deployment.baseline, "customer_id"))
     per_column, performance = concurrently(
         records.sparkSession,
         [

@@ -24,7 +24,7 @@ _HEADLINE = ("record_id", "customer_id", "churn_probability", "risk_tier", "cont
 
 def predict_churn_probability(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every uploaded record the deployed model's probability, beside its uncalibrated twin."""
-    predicted = inputs.deployed_model(spark, data_dir, model_dir).predict(inputs.records(spark, data_dir))
+    predicted = inputs.deployed_model(spark, data_dir, model_dir).predict(inputs.records_to_score(spark, data_dir))
     return predicted.select("record_id", "probability", "uncalibrated")
 
 
@@ -45,8 +45,8 @@ def score_batch_files(
     explainer, uploads = inputs.explainer(spark, data_dir, model_dir), inputs.records(spark, data_dir, input_path)
     records = derive(uploads, **{name: sql for name, sql in _UPLOAD_DEFAULTS.items() if name not in uploads.columns})
     reasons = reason_columns("sentences")
-    explained = derive(explainer.score(spread(records)), **reasons).drop("reason_groups", "sentences")
-    ranked = rank(explained, ["batch_id"], RISKIEST_FIRST, "risk_rank")
+    explained = derive(explainer.score(spread(records, "record_id")), **reasons).drop("reason_groups", "sentences")
+    ranked = rank(materialize(explained), ["batch_id"], RISKIEST_FIRST, "risk_rank")
 
     output = Output.for_job(spark, output_dir, "score_batch_files")
     riskiest = ranked.select("batch_id", *_HEADLINE, *reasons).orderBy(F.desc("churn_probability"), "record_id")
@@ -74,7 +74,8 @@ def top_risk_per_batch(
 ) -> DataFrame:
     """List the riskiest records of every uploaded file."""
     scored = inputs.scored_records(spark, data_dir, model_dir)
-    return top_rows(scored, ["batch_id"], RISKIEST_FIRST, top_n, "risk_rank").select("batch_id", "risk_rank", *_HEADLINE)
+    riskiest = top_rows(scored, ["batch_id"], RISKIEST_FIRST, top_n, "risk_rank")
+    return riskiest.select("batch_id", "risk_rank", *_HEADLINE)
 
 
 def answer_batch_requests(

@@ -8,7 +8,8 @@ WITH decided AS (
     FROM {{protected_group_rates}} JOIN {{measures}} USING (grp) GROUP BY grp, profit_per_1k
 ), choices AS (
     SELECT *, coalesce(profit_per_1k >= (
-        SELECT profit_per_1k - 0.05 * abs(profit_per_1k) FROM gaps WHERE option_name = 'all_features'), true) AS eligible
+        SELECT profit_per_1k - 0.05 * abs(profit_per_1k)
+        FROM gaps WHERE option_name = 'all_features'), true) AS eligible
     FROM gaps
 )
 SELECT *, row_number() OVER (ORDER BY eligible DESC, max_gap, option_name) = 1 AS selected FROM choices

@@ -10,7 +10,8 @@ WITH checks(record_id, column_name, sound) AS (
         isfinite(total_charges) AND total_charges >= 0])
     FROM batch_records
 ), faults AS (
-    SELECT record_id, list_sort(list(column_name || CASE WHEN sound IS NULL THEN ':missing' ELSE ':invalid' END)) AS found
+    SELECT record_id,
+        list_sort(list(column_name || CASE WHEN sound IS NULL THEN ':missing' ELSE ':invalid' END)) AS found
     FROM checks WHERE sound IS NOT true GROUP BY record_id
 )
 SELECT record_id, coalesce(customer_id, 'UNKNOWN') AS customer_id, found IS NULL AS accepted,

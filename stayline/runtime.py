@@ -35,6 +35,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Multi-stage jobs generate more classes than the default cache holds, and would keep recompiling them.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("stayline").config(map={**defaults, **(settings or {})})
@@ -130,13 +132,13 @@ def task_count(spark: SparkSession, units: int, least: int, most: int) -> int:
     return max(1, math.ceil(units / most), min(parallelism(spark), units // least))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan with fewer splits than cores over all cores, ahead of costly per-row work.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan with far fewer splits than cores over all cores by ``key``, ahead of costly per-row work.
 
     Large inputs already have enough splits and are left alone.
     """
     cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

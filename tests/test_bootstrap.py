@@ -70,7 +70,8 @@ def test_resamples_vary_as_sampling_theory_says(spark, odd_dir):
 
 def test_a_resample_without_draws_has_no_means(spark, small_dir, tmp_path):
     lone = [{"customer_id": "A", "y_true": 1, "prob": 0.5}] * 2
-    found = evaluation.bootstrap_resample(spark, samples.copy_tables(small_dir, tmp_path, holdout_scores=lone)).collect()
+    folder = samples.copy_tables(small_dir, tmp_path, holdout_scores=lone)
+    found = evaluation.bootstrap_resample(spark, folder).collect()
     assert len(found) == 1_000 and {row[2:] for row in found} == {(0, None, None), (1, 1.0, 0.25)}
 
 

@@ -30,7 +30,8 @@ def test_a_warning_does_not_fail_strict_validation(spark, small_dir, tmp_path):
     rows = [snapshot_row(str(number), total_charges="1") for number in range(5_000)]
     folder = samples.copy_tables(small_dir, tmp_path, subscribers=rows)
     report = data_quality.validate_subscribers(spark, folder, strict=True).collect()
-    assert [(row.rule_name, row.n_bad, row.table_ok) for row in report if not row.passed] == [("covers_month", 5_000, True)]
+    broken = [(row.rule_name, row.n_bad, row.table_ok) for row in report if not row.passed]
+    assert broken == [("covers_month", 5_000, True)]
 
 
 def test_dropped_rows_say_why(spark):
@@ -50,7 +51,8 @@ def test_dropped_rows_say_why(spark):
 
 
 def test_every_row_is_either_kept_or_quarantined(spark, odd_dir, tmp_path):
-    kept = {row.customer_id for row in data_quality.clean_subscribers(spark, odd_dir, output_dir=str(tmp_path)).collect()}
+    clean = data_quality.clean_subscribers(spark, odd_dir, output_dir=str(tmp_path))
+    kept = {row.customer_id for row in clean.collect()}
     quarantine = pd.read_parquet(tmp_path / "quarantine.parquet")
     assert len(quarantine) == sum(row["customer_id"] not in kept for row in samples.rows_of(odd_dir, "subscribers"))
     assert kept.isdisjoint(quarantine["customer_id"]) and quarantine["violations"].map(len).min() > 0

@@ -49,7 +49,8 @@ def rows(spark):
 
 def test_a_newton_step_that_overshoots_is_halved():
     def evaluate(trials):
-        return {no: (np.hypot(1, x).item(), x / np.hypot(1, x), np.diag(np.hypot(1, x) ** -3)) for no, x in trials.items()}
+        losses = {no: np.hypot(1, x) for no, x in trials.items()}
+        return {no: (loss.item(), trials[no] / loss, np.diag(loss**-3)) for no, loss in losses.items()}
 
     solved = newton.minimise(evaluate, {0: np.array([30.0]), 1: np.array([0.1])})
     assert np.allclose(list(solved.values()), 0, atol=1e-9)
@@ -77,7 +78,8 @@ def test_each_fold_is_scored_by_the_optimum_of_the_other_folds(sliced, odd_dir,
     for (name, fold), test in found.groupby(["model_name", "fold"]):
         train = found[(found["model_name"] == name) & (found["fold"] != fold)]
         features = {"logistic": ALL_FEATURES, "logistic_raw": RAW_FEATURES}.get(name)
-        assert np.allclose(test["prob"], optimum(train, test, features) if features else train["churn"].mean(), atol=1e-7)
+        expected = optimum(train, test, features) if features else train["churn"].mean()
+        assert np.allclose(test["prob"], expected, atol=1e-7)
     assert len(pd.read_parquet(tmp_path / "cv_summary.parquet")) == 30
 
 
@@ -114,7 +116,7 @@ def test_the_champion_is_calibrated_fills_gaps_and_survives_saving(spark, rows,
 
     median, mode = rows.selectExpr("median(monthly_charges)", "mode(partner)").first()
     gaps, filled = {"monthly_charges": None, "partner": None}, {"monthly_charges": median, "partner": mode}
-    pair = [samples.attributes(total_charges=None, **gaps), samples.attributes(total_charges=None, gender="?", **filled)]
+    pair = [samples.attributes(total_charges=None, **changes) for changes in (gaps, {**filled, "gender": "?"})]
     first, second = champion.predict(samples.customers(spark, pair)).collect()
     assert first.probability == pytest.approx(second.probability)
 
@@ -128,7 +130,8 @@ def test_average_precision_drives_a_cross_validator(rows):
     scored = best.transform(encoded).select("churn", "probability")
     labels, probabilities = zip(*scored.collect())
     assert best.getRegParam() == 0.01
-    assert AveragePrecision().evaluate(scored) == pytest.approx(average_precision(labels, [p[1] for p in probabilities]))
+    expected = average_precision(labels, [probability[1] for probability in probabilities])
+    assert AveragePrecision().evaluate(scored) == pytest.approx(expected)
 
 
 def test_the_fairness_audit_picks_the_smallest_affordable_gap(spark, medium_dir, tmp_path):

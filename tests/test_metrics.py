@@ -78,7 +78,8 @@ def test_estimated_areas_hold_even_when_scores_crowd_into_one_bin(spark, width):
 
 
 def test_estimated_areas_of_the_held_out_columns(spark, odd_dir):
-    holdout, found = pd.read_parquet(f"{odd_dir}/holdout_scores.parquet"), evaluation.approx_ranking_metrics(spark, odd_dir)
+    holdout = pd.read_parquet(f"{odd_dir}/holdout_scores.parquet")
+    found = evaluation.approx_ranking_metrics(spark, odd_dir)
     assert found.count() == 3
     for column, n_rows, n_churners, roc, pr, n_scores in found.collect():
         used = holdout[holdout["y_true"].isin([0, 1]) & holdout[column].between(0, 1)]

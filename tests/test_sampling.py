@@ -98,5 +98,6 @@ def test_saved_splits_hold_each_clean_customer_once_even_after_a_rerun(spark, od
     for name, ids in listed.groupby("split_name")["customer_id"]:
         saved, exported = pd.read_parquet(tmp_path / f"{name}.parquet"), read_csv_parts(tmp_path / f"{name}.csv")
         assert list(saved.columns) == list(exported[0]) == list(CUSTOMER_TYPES)
-        assert sorted(saved.merge(clean)["customer_id"]) == sorted(row["customer_id"] for row in exported) == sorted(ids)
+        assert sorted(saved.merge(clean)["customer_id"]) == sorted(ids)
+        assert sorted(row["customer_id"] for row in exported) == sorted(ids)
     assert len(pd.read_parquet(tmp_path / "quarantine.parquet")) > 0

@@ -48,12 +48,15 @@ def test_the_scored_export_is_in_batch_and_rank_order(sliced, odd_dir, tmp_path)
     scored = scoring.score_batch_files(sliced, odd_dir, output_dir=str(tmp_path), top_n=3).toPandas()
     exported = read_csv_parts(tmp_path / "scored.csv")
     in_order = scored.sort_values(["batch_id", "risk_rank"])
-    assert [(int(row["record_id"]), row["reason_1"]) for row in exported] == list(zip(in_order.record_id, in_order.reason_1))
+    found = [(int(row["record_id"]), row["reason_1"]) for row in exported]
+    assert found == list(zip(in_order["record_id"], in_order["reason_1"]))
     assert set(TABLES["batch_records"]) < set(exported[0])
 
     summary = read_json(tmp_path / "summary.json")
-    assert {tier["risk_tier"]: tier["n_records"] for tier in summary["tiers"]} == scored["risk_tier"].value_counts().to_dict()
-    assert [row["churn_probability"] for row in summary["top_records"]] == scored["churn_probability"].nlargest(3).tolist()
+    tiers = {tier["risk_tier"]: tier["n_records"] for tier in summary["tiers"]}
+    assert tiers == scored["risk_tier"].value_counts().to_dict()
+    top = [row["churn_probability"] for row in summary["top_records"]]
+    assert top == scored["churn_probability"].nlargest(3).tolist()
 
 
 @pytest.mark.parametrize("rows", [[VETERAN, NEWCOMER], []])
@@ -83,7 +86,8 @@ def test_the_campaign_list_keeps_base_wide_ranks_for_any_tiers(sliced, odd_dir,
     listed = campaign.export_campaign_list(sliced, odd_dir, output_dir=str(tmp_path), cutoff=0.15, tiers=["Medium"])
     expected = defined("export_campaign_list", odd_dir).query("risk_tier == 'Medium'").sort_values("risk_rank")
     exported = read_csv_parts(tmp_path / "campaign_list.csv")
-    assert [(row["customer_id"], int(row["risk_rank"])) for row in exported] == list(zip(expected.customer_id, expected.risk_rank))
+    found = [(row["customer_id"], int(row["risk_rank"])) for row in exported]
+    assert found == list(zip(expected["customer_id"], expected["risk_rank"]))
     assert all(row.targeted == (row.churn_probability >= 0.15) for row in listed.collect())
     with pytest.raises(ValueError, match="Tiers"):
         campaign.export_campaign_list(sliced, odd_dir, tiers=["high"])
@@ -91,12 +95,14 @@ def test_the_campaign_list_keeps_base_wide_ranks_for_any_tiers(sliced, odd_dir,
 
 def test_the_holdout_export_is_in_rank_order(sliced, odd_dir, tmp_path):
     rows = evaluation.export_holdout_scores(sliced, odd_dir, output_dir=str(tmp_path)).count()
-    assert [int(row["risk_rank"]) for row in read_csv_parts(tmp_path / "scored_holdout.csv")] == list(range(1, rows + 1))
+    exported = read_csv_parts(tmp_path / "scored_holdout.csv")
+    assert [int(row["risk_rank"]) for row in exported] == list(range(1, rows + 1))
 
 
 def test_the_threshold_job_saves_its_choice_and_its_tables(spark, odd_dir, tmp_path):
     strategies = campaign.optimize_threshold(spark, odd_dir, output_dir=str(tmp_path))
-    best, saved = strategies.where("strategy = 'profit_optimal'").first().threshold, read_json(tmp_path / "threshold.json")
+    best = strategies.where("strategy = 'profit_optimal'").first().threshold
+    saved = read_json(tmp_path / "threshold.json")
     assert saved["risk_tiers"] == {"High": round(best, 4), "Medium": round(best / 2, 4), "Low": 0}
     assert (saved["threshold"], len(saved["strategies"]), len(saved["benchmarks"])) == (best, 3, 3)
     for name in ("profit_curve", "profit_sensitivity"):

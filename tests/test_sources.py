@@ -42,10 +42,8 @@ def test_any_text_survives_a_round_trip_through_an_export_line(spark):
         return {"int": generator.randint(-99, 99), "double": generator.uniform(-9, 9), "string": text}[kind]
 
     rows = [[value(kind) for kind in SNAPSHOT_TYPES.values()] for _ in range(1_500)]
-    texts = [
-        csv_line(row + [value("string")] * generator.randint(0, 2), generator.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-        for row in rows
-    ]
+    styles = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
+    texts = [csv_line(row + [value("string")] * generator.randint(0, 2), generator.choice(styles)) for row in rows]
     assert parse(spark, texts) == [("loaded", *row) for row in rows]
 
 

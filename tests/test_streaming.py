@@ -61,7 +61,8 @@ def test_a_file_that_is_delivered_again_changes_nothing(spark, small_dir, tmp_pa
     options = {"input_path": str(tmp_path / "in"), "output_dir": str(tmp_path / "out"), "copies_within": copies_within}
     for _ in range(2):
         land(small_dir, "batch_records", tmp_path / "in", 0, pieces=1)
-        assert_as_defined(current_risk.upsert_current_risk(spark, small_dir, **options), "upsert_current_risk", small_dir)
+        table = current_risk.upsert_current_risk(spark, small_dir, **options)
+        assert_as_defined(table, "upsert_current_risk", small_dir)
 
 
 def test_intake_accounts_for_every_line(spark, odd_dir, tmp_path):
