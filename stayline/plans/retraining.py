@@ -18,7 +18,7 @@ from stayline.operators.cleaning import latest_records
 from stayline.operators.sampling import class_sizes
 from stayline.plans import inputs
 from stayline.plans.monitoring import MONTHLY, with_outcome, with_prediction
-from stayline.runtime import collect_small, concurrently, local_table, materialize
+from stayline.runtime import collect_small, concurrently, local_table, materialize, spread
 from stayline.schema import CUSTOMER_TYPES
 from stayline.settings import ECONOMICS, SEED
 from stayline.sources.sinks import Output
