@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         result = job(spark, data_dir, **options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return 1
     if result_path:

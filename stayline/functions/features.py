@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from stayline.functions.numbers import finite
-from stayline.functions.sql import add_up, derive
+from stayline.functions.sql import add_up, derive, lit
 from stayline.schema import ADD_ONS, ALLOWED_VALUES, CATEGORIES, MEASURES, PROTECTED
 
 # First and last month of each tenure bucket, and the label of a tenure outside all of them.
@@ -59,6 +59,17 @@ def tenure_bucket(tenure: str) -> str:
     return f"CASE {cases} ELSE '{NO_BUCKET}' END"
 
 
+def level_number(feature: str, levels: Sequence[str], missing: int) -> str:
+    """The place, from 1, of the feature's value among ``levels`` as exact text; 0 for any other value."""
+
+    def equals(level: str) -> str:
+        is_flag = LEVELS.get(feature) == ("0", "1") and level in LEVELS[feature]
+        return f"{feature} = {level}" if is_flag else f"string({feature}) = {lit(level)}"
+
+    cases = "".join(f"WHEN {equals(level)} THEN {place} " for place, level in enumerate(levels, start=1))
+    return f"CASE {cases}WHEN {feature} IS NULL THEN {missing} ELSE 0 END"
+
+
 def with_features(customers: DataFrame, *, enabled: bool = True) -> DataFrame:
     """Add every retention feature whose input columns are present. With ``enabled=False`` rows pass unchanged."""
     formulas = _formulas(customers.columns) if enabled else {}

@@ -50,6 +50,15 @@ def add_up(terms: Sequence[str]) -> str:
     return f"({add_up(terms[:half])} + {add_up(terms[half:])})"
 
 
+def unfused(value: str) -> str:
+    """``value`` in a form that keeps its projection out of whole-stage code generation.
+
+    A projection too large to compile as one method would otherwise take the scan below it and the aggregation
+    above it down to the slower path as well. On its own it is still compiled, as many small methods.
+    """
+    return f"transform(array({value}), same -> same)[0]"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, each named by its keyword."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]

@@ -7,16 +7,17 @@ expressions, so scoring is a projection: no join, no shuffle, and the same plan
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass, replace
 from itertools import count, groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from stayline.functions.features import ALL_FEATURES, with_features
+from stayline.functions.features import ALL_FEATURES, level_number, with_features
 from stayline.functions.numbers import finite, sigmoid
 from stayline.functions.risk import risk_tier, rounded_probability
-from stayline.functions.sql import add_up, array, derive, lit
+from stayline.functions.sql import add_up, array, derive, lit, unfused
+from stayline.models.wording import STANDARD_RULES, ReasonRule
 from stayline.runtime import collect_small, concurrently, local_table, prefer_compiled_code
 from stayline.schema import ATTRIBUTES, TABLES, ddl
 from stayline.settings import OPERATING_THRESHOLD
@@ -67,9 +68,22 @@ class LinearEnsemble:
     members: tuple[Member, ...]
     threshold: float = OPERATING_THRESHOLD
 
+    @classmethod
+    def deployed(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> LinearEnsemble:
+        """The model published in ``model_dir``, or else the one among the data folder's tables."""
+        if model_dir in (None, data_dir) and not files.exists(spark, f"{data_dir}/{METADATA}.json"):
+            return cls.load(spark, data_dir)
+        return cls.published(spark, model_dir or data_dir)
+
+    @classmethod
+    def published(cls, spark: SparkSession, folder: str) -> LinearEnsemble:
+        """A published model with its own threshold. Its metadata is written last, so without it the folder is void."""
+        metadata = files.read_json(spark, f"{folder}/{METADATA}.json", "The model's metadata")
+        return replace(cls.load(spark, folder), threshold=metadata["threshold"])
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearEnsemble:
-        """Read a model folder. Its threshold is taken from ``model_metadata.json`` if the folder has one."""
+        """Read the two model tables of a folder."""
         member_rows, term_rows = concurrently(
             spark,
             [lambda name=name: read_model_table(spark, folder, name) for name in ("model_members", "model_terms")],
@@ -80,16 +94,15 @@ class LinearEnsemble:
         for _, member_id, *fields in term_rows:
             terms[member_id].append(Term(*fields))
         members = tuple(Member(r.intercept, tuple(terms[r.member_id]), r.cal_slope, r.cal_shift) for r in member_rows)
-        metadata = f"{folder}/{METADATA}.json"
-        saved = files.read_json(spark, metadata, "Model metadata") if files.exists(spark, metadata) else {}
-        return cls(member_rows[0].model_version, members, saved.get("threshold", OPERATING_THRESHOLD))
+        return cls(member_rows[0].model_version, members)
 
-    def save(self, output: Output) -> None:
-        """Write the two tables that ``load`` reads."""
+    def save(self, output: Output, rules: Sequence[ReasonRule] = STANDARD_RULES) -> None:
+        """Write the two tables that ``load`` reads, and the wording of the model's reasons."""
         numbered, term_ids = list(enumerate(self.members, start=1)), count(1)
         rows = {
             "model_members": [(no, self.version, m.intercept, m.cal_slope, m.cal_shift) for no, m in numbered],
             "model_terms": [(next(term_ids), no, *astuple(term)) for no, m in numbered for term in m.terms],
+            "reason_rules": [(10 * no, *astuple(rule)) for no, rule in enumerate(rules, start=1)],
         }
         output.tables(**{n: local_table(output.spark, rows[n], ddl(TABLES[n])).coalesce(1) for n in rows})
 
@@ -150,10 +163,7 @@ class ModelInputs:
         used = {*self.numbers, *self.levels}
         require_columns(records, (name for name in ATTRIBUTES if name in used), "The table to score")
         numbers = {f"_number_{name}": finite(f"try_cast({name} AS double)") for name in self.numbers}
-        slots = {
-            f"_slot_{name}": f"int(coalesce(array_position({lit(levels)}, string({name})), {len(levels) + 1}))"
-            for name, levels in self.levels.items()
-        }
+        slots = {f"_slot_{name}": level_number(name, levels, len(levels) + 1) for name, levels in self.levels.items()}
         return derive(with_features(records), **numbers, **slots)
 
     def number(self, term: Term) -> str | None:
@@ -186,7 +196,7 @@ class ModelInputs:
             self.by_level(feature, lambda level, terms=terms: sum(term.contribution_at(level) for term in terms))
             for feature, terms in looked_up.items()
         ]
-        return add_up([lit(member.intercept), *map(self.numeric_contribution, numeric), *totals])
+        return add_up([unfused(lit(member.intercept)), *map(self.numeric_contribution, numeric), *totals])
 
     def contributions(self, member: Member) -> str:
         """An array of the member's contributions in term order."""

@@ -3,29 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.sql import array, derive, lit, struct
+from stayline.functions.sql import array, derive, lit, struct, unfused
 from stayline.models.linear import UNSEEN, LinearEnsemble, ModelInputs, Term, read_model_table
+from stayline.models.wording import ReasonRule
 from stayline.runtime import concurrently
+from stayline.sources import files
+from stayline.sources.tables import table_path
 
 REASONS_SHOWN = 3
 
 
-@dataclass(frozen=True)
-class ReasonRule:
-    """Wording for a term. ``applies`` is 'always', 'negative' (the contribution), 'at_most' or 'above' (the cutoff)."""
-
-    term_name: str
-    applies: str
-    cutoff: float
-    reason_group: str
-    sentence: str
-
-
 class _Candidate(NamedTuple):
     """A possible reason. Sorting puts the largest contribution first and breaks ties by term name."""
 
@@ -52,13 +43,15 @@ class Explainer:
         self._sentence_no = _numbered(rule.sentence for rule in self._rules)
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str, rules_dir: str | None = None) -> Explainer:
-        """Read a model and the table ``reason_rules``, which lies with the model unless ``rules_dir`` is given."""
+    def deployed(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Explainer:
+        """``LinearEnsemble.deployed`` with the data folder's ``reason_rules``, or else those published with it."""
+        has_own_rules = files.exists(spark, table_path(data_dir, "reason_rules"))
+        rules_dir = model_dir if model_dir and not has_own_rules else data_dir
         model, rows = concurrently(
             spark,
             [
-                lambda: LinearEnsemble.load(spark, model_dir),
-                lambda: read_model_table(spark, rules_dir or model_dir, "reason_rules"),
+                lambda: LinearEnsemble.deployed(spark, data_dir, model_dir),
+                lambda: read_model_table(spark, rules_dir, "reason_rules"),
             ],
         )
         return cls(model, [ReasonRule(*fields) for _, *fields in rows])
@@ -104,7 +97,7 @@ class Explainer:
         def contenders(found: list[_Candidate]) -> list[dict]:
             return [candidate._asdict() for candidate in found if limit is None or candidate <= limit]
 
-        empty = f"slice({lit([_Candidate(0.0, 0, 0, 0)._asdict()])}, 1, 0)"
+        empty = f"slice({lit([_Candidate(0.0, 0, 0, 0)._asdict()])}, 1, {unfused('0')})"
         lookups = [
             self._inputs.by_level(feature, lambda level, by_level=by_level: contenders(by_level[level]))
             for feature, by_level in fixed.items()

@@ -8,26 +8,28 @@ polynomial in t (Owen, 1972). A few quadrature points evaluate it exactly, in on
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.features import with_features
-from stayline.functions.sql import derive, lit, named
-from stayline.models.trees import split_pipeline
+from stayline.functions.sql import derive, lit
 from stayline.runtime import job_folder, spread
 
 MAX_NODES = 1_000_000
 
 
 class Node(NamedTuple):
+    """A leaf with its log-odds, or a split on one vector entry. One-hot entries share their feature's number."""
+
     rows: int
     log_odds: float
+    entry: int = -1
     feature: int = -1
     goes_left: tuple[float, ...] = ()
     is_categorical: bool = False
@@ -37,19 +39,21 @@ class Node(NamedTuple):
 def attributions(customers: DataFrame, model: PipelineModel, key: str = "customer_id") -> DataFrame:
     """Per customer, the ``base_value`` and a map of ``attributions`` by feature; together they give the ``margin``."""
     spark = customers.sparkSession
-    encoding, boosted = split_pipeline(model)
-    names = [column.name for column in (*encoding.numeric, *encoding.categorical)]
-    if boosted.numFeatures != len(names):
-        raise ValueError("Attributions need a model with one vector entry per feature")
-    trees, depth = read_trees(spark, boosted), boosted.getMaxDepth()
+    *preparation, encoder, boosted = model.stages
+    entries = encoder.entry_features
+    names = list(dict.fromkeys(entries))
+    trees, depth = read_trees(spark, boosted, [names.index(name) for name in entries]), boosted.getMaxDepth()
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["values"].flatten().to_numpy().reshape(len(batch), len(names)).T.copy()
-            shares = sum(_tree_shares(tree, values, depth) for tree in trees)
+            values = batch["values"].flatten().to_numpy().reshape(len(batch), len(entries)).T.copy()
+            shares = np.zeros((len(names), len(batch)))
+            for tree in trees:
+                _add_shares(shares, tree, values, depth)
             yield pa.record_batch({key: batch[key], "shares": list(shares.T)})
 
-    encoded = spread(with_features(customers).select(key, *named(values=encoding.indexed())), key)
+    vectors = PipelineModel([*preparation, encoder]).transform(spread(customers, key))
+    encoded = vectors.select(key, vector_to_array("features").alias("values"))
     shared = encoded.mapInArrow(attribute, f"{key} {dict(customers.dtypes)[key]}, shares array<double>")
     base_value = lit(sum(map(_expected_value, trees)))
     return derive(
@@ -60,7 +64,7 @@ def attributions(customers: DataFrame, model: PipelineModel, key: str = "custome
     ).drop("shares")
 
 
-def read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Node]:
+def read_trees(spark: SparkSession, model: GBTClassificationModel, feature_of: Sequence[int]) -> list[Node]:
     """The nodes are not exposed to Python, but a saved model holds them as a Parquet table."""
     if model.totalNumNodes > MAX_NODES:
         raise ValueError(f"A model of more than {MAX_NODES:,} nodes is too large to send to every task")
@@ -74,9 +78,10 @@ def read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Node]
         node = nodes[tree_no][node_id]
         if node.leftChild < 0:
             return Node(node.rawCount, weight * node.prediction)
-        feature, goes_left, categories = node.split
+        entry, goes_left, categories = node.split
         children = tuple(build(tree_no, child, weight) for child in (node.leftChild, node.rightChild))
-        return Node(sum(child.rows for child in children), 0.0, feature, tuple(goes_left), categories >= 0, children)
+        rows = sum(child.rows for child in children)
+        return Node(rows, 0.0, entry, feature_of[entry], tuple(goes_left), categories >= 0, children)
 
     # MLlib's trees add up to half the log-odds.
     return [build(tree_no, 0, 2 * weight) for tree_no, weight in enumerate(model.treeWeights)]
@@ -86,17 +91,16 @@ def _expected_value(node: Node) -> float:
     return node.log_odds + sum(child.rows / node.rows * _expected_value(child) for child in node.children)
 
 
-def _tree_shares(root: Node, values: np.ndarray, depth: int) -> np.ndarray:
-    """One tree's attributions for ``values``, both with a row per feature and a column per customer."""
+def _add_shares(shares: np.ndarray, root: Node, values: np.ndarray, depth: int) -> None:
+    """Add one tree's attributions to ``shares``, which like ``values`` has a column per customer."""
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     t, weights = (points[:, None] + 1) / 2, weights / 2
-    shares = np.zeros_like(values)
 
     def walk(node: Node, arrival: np.ndarray, met: dict[int, tuple]) -> np.ndarray:
         """The expected log-odds below ``node``, given the chance of ``arrival`` and the features met on the way."""
         if not node.children:
             return node.log_odds * arrival
-        column = values[node.feature]
+        column = values[node.entry]
         left = np.isin(column, node.goes_left) if node.is_categorical else column <= node.goes_left[0]
         followed_before, flow_before, chance_before, effect_before = met.get(node.feature, (True, 1.0, 1.0, 0.0))
         total = 0.0
@@ -111,4 +115,3 @@ def _tree_shares(root: Node, values: np.ndarray, depth: int) -> np.ndarray:
         return total
 
     walk(root, np.ones_like(t), {})
-    return shares

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from stayline.functions.draws import shuffle_key, times_drawn, unit_interval
 from stayline.functions.numbers import percent_rounded_up, ratio
@@ -77,7 +77,7 @@ class _Resampler:
     seed: int
     threshold: float
 
-    TOTALS = "block bigint, replicate int, pos bigint, neg bigint, score_sum double"
+    TOTALS = "block int, replicate int, pos bigint, neg bigint, score_sum double"
     SUMS = ("pos", "neg", "concordant", "precision", "squared_error", "top_10", "top_20", "caught", "contacted")
 
     def draws(self, block: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -124,7 +124,7 @@ def _resampled_measures(scores: DataFrame, resampler: _Resampler) -> DataFrame:
     curve = materialize(score_curve(scores).select("score", "pos", "neg", "cum_point"))
     points = curve.count()
     size = _block_size(points)
-    blocks = _by_block(derive(curve, block=f"(cum_point - 1) div {size}"), points)
+    blocks = _by_block(derive(curve, block=f"int((cum_point - 1) div {size})"), points)
 
     above = "OVER (PARTITION BY replicate ORDER BY block)"
     all_drawn = "sum(pos + neg) OVER (PARTITION BY replicate)"
@@ -156,7 +156,7 @@ def _resampled_profit(scores: DataFrame, resampler: _Resampler, economics: Econo
     gain = f"if(prob >= {lit(resampler.threshold)}, {saved} - {lit(economics.offer_cost)}, 0D)"
     counts = materialize(score_counts(scores, score=gain))
     points = counts.count()
-    blocks = _by_block(derive(counts, block=f"pmod(xxhash64(score), {_block_count(points)})"), points)
+    blocks = _by_block(derive(counts, block=f"pmod(hash(score), {_block_count(points)})"), points)
     totals = blocks.applyInPandas(lambda block: resampler.totals(block), resampler.TOTALS)
     sums = totals.groupBy("replicate").agg(*named(pos="sum(pos)", neg="sum(neg)", gain="sum(score_sum)"))
     return _two_class_values(sums, {"profit_per_1k": "1000 * gain / (pos + neg)"})
@@ -170,9 +170,9 @@ def _block_count(points: int) -> int:
     return max(1, math.ceil(points / _block_size(points)))
 
 
-def _by_block(df: DataFrame, points: int):
+def _by_block(df: DataFrame, points: int) -> GroupedData:
     """One task per block: blocks are few bytes but much work, so they must not be coalesced by size."""
-    return df.repartition(_block_count(points), "block").groupBy("block")
+    return df.repartitionById(_block_count(points), "block").groupBy("block")
 
 
 def _two_class_values(sums: DataFrame, measures: dict[str, str]) -> DataFrame:

@@ -18,7 +18,7 @@ from stayline.operators.quality import (
     require_complete,
     with_violations,
 )
-from stayline.runtime import lookup_side
+from stayline.runtime import lookup_side, materialize
 from stayline.schema import ALLOWED_VALUES, CUSTOMER_TYPES, MEASURES, SNAPSHOT_TYPES, YES_NO
 
 CLEANING_RULES = (*SNAPSHOT_RULES, Rule("monthly_charges", "finite", "monthly_charges = double('inf')"))
@@ -29,6 +29,8 @@ _CODED = {**ALLOWED_VALUES, "churn": YES_NO}
 _DECODED = {**ALLOWED_VALUES, "churn": (1, 0)}
 _BITS = max(len(values) - 1 for values in _CODED.values()).bit_length()
 
+_IS_KEPT = "_all_valid AND _all_same"
+
 
 def clean_customers(snapshot: DataFrame) -> DataFrame:
     """Keep the customers whose rows are all valid and all the same, once each, with numeric total and label.
@@ -36,25 +38,20 @@ def clean_customers(snapshot: DataFrame) -> DataFrame:
     An id with differing rows is dropped whole, as nothing says which row is true. A table whose total or label
     is already numeric is accepted too, so cleaning twice changes nothing.
     """
-    kept = _per_customer(snapshot).where("_all_valid AND _all_same")
-    decoded = {
-        name: f"{lit(values)}[int(shiftright(_codes, {no * _BITS}) & {2**_BITS - 1})]"
-        for no, (name, values) in enumerate(_DECODED.items())
-    }
-    return kept.selectExpr(*(f"{decoded.get(name, name)} AS {name}" for name in CUSTOMER_TYPES))
+    return _kept(_per_customer(snapshot))
 
 
-def dropped_rows(snapshot: DataFrame) -> DataFrame:
-    """The rows of every customer that cleaning drops, with the reasons in ``violations``.
+def clean_and_quarantine(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``clean_customers``, and the rows of every dropped customer with the reasons in ``violations``.
 
-    A valid row whose id also has a different row is marked 'customer_id:conflict'.
+    A valid row whose id also has a different row is marked 'customer_id:conflict'. Both tables share one shuffle.
     """
-    conflicts = _per_customer(snapshot).where("_any_valid AND NOT (_all_valid AND _all_same)")
-    marked = with_violations(_as_raw(snapshot), CLEANING_RULES).join(
-        lookup_side(conflicts.selectExpr("customer_id", "true AS _conflict")), "customer_id", "left"
-    )
-    dropped = marked.where("_conflict OR size(violations) > 0").drop("_conflict")
-    return derive(dropped, violations=f"if(size(violations) > 0, violations, {lit([CONFLICT])})")
+    per_customer = materialize(_per_customer(snapshot).where("_any_valid"))
+    conflicts = per_customer.where(f"NOT ({_IS_KEPT})").selectExpr("customer_id", "true AS _conflict")
+    marked = _as_raw(snapshot).join(lookup_side(conflicts), "customer_id", "left")
+    dropped = with_violations(marked.where(f"_conflict OR NOT {passes(CLEANING_RULES)}"), CLEANING_RULES)
+    reasons = f"if(size(violations) > 0, violations, {lit([CONFLICT])})"
+    return _kept(per_customer), derive(dropped, violations=reasons).drop("_conflict")
 
 
 def require_cleanable(snapshot: DataFrame) -> None:
@@ -103,6 +100,14 @@ def _per_customer(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _kept(per_customer: DataFrame) -> DataFrame:
+    decoded = {
+        name: f"{lit(values)}[int(shiftright(_codes, {no * _BITS}) & {2**_BITS - 1})]"
+        for no, (name, values) in enumerate(_DECODED.items())
+    }
+    return per_customer.where(_IS_KEPT).selectExpr(*(f"{decoded.get(name, name)} AS {name}" for name in CUSTOMER_TYPES))
+
+
 def _code(column: str, values: Sequence, shift: int) -> str:
     cases = " ".join(f"WHEN {lit(value)} THEN {place << shift}L" for place, value in enumerate(values))
     return f"CASE {column} {cases} END"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.numbers import clamp, edges_passed, finite, percent_rounded_up, ratio
@@ -69,6 +69,7 @@ def numeric_distances(current: DataFrame, baseline: DataFrame, columns: Sequence
         .groupBy(*group)
         .agg(*named(n_reference="max(n_reference)", n_current="sum(n)", ks="max(gap)", area="sum(area)"))
     )
+    # One row per compared column, so it can be broadcast.
     moments = steps.groupBy("column_name").agg(
         *named(mean="max(mean)", deviation="sqrt(sum(base * pow(value - mean, 2)) / sum(base))")
     )
@@ -92,6 +93,7 @@ def level_distances(current_counts: DataFrame, baseline_counts: DataFrame, by: S
     """
     group = [*by, "column_name"]
     known = lookup_side(baseline_counts.where("n > 0").selectExpr("column_name", "value", "n AS base"))
+    # One row per compared column, so it can be broadcast.
     sizes = known.groupBy("column_name").agg(*named(all_base="sum(base)"))
     levels = (
         current_counts.join(known, ["column_name", "value"], "left")
@@ -205,7 +207,7 @@ def performance_drop(current: DataFrame, baseline: DataFrame, by: Sequence[str])
     )
 
 
-def _drifted(distance: str) -> list:
+def _drifted(distance: str) -> list[Column]:
     return named(drifted=f"coalesce({distance} >= {lit(DRIFT_DISTANCE)}, false)")
 
 

@@ -67,6 +67,7 @@ def numeric_summary(customers: DataFrame, columns: Sequence[str] = MEASURES) ->
         "whisker_high": "greatest(max(if(value <= high_fence, value, NULL)), max(q3))",
         "n_outliers": "sum(if(value BETWEEN low_fence AND high_fence, 0, n))",
     }
+    # Two rows per described column, so they can be broadcast.
     fences = derive(
         values.groupBy(*group).agg(*named(q1=percentile(25), q2=percentile(50), q3=percentile(75))),
         low_fence="round(q1 - 1.5D * (q3 - q1), 6)",
@@ -105,7 +106,7 @@ def cramers_v(customers: DataFrame, levels: Mapping[str, Sequence] = ASSOCIATED)
     pair_no = {frozenset(pair): no for no, pair in enumerate(pairs)}
     grid = [(a, b, pair_no.get(frozenset((a, b)))) for a in names for b in names]
     matrix = local_table(customers.sparkSession, grid, "column_a string, column_b string, pair bigint")
-    return matrix.join(F.broadcast(strengths), "pair", "left").selectExpr(
+    return matrix.join(strengths, "pair", "left").selectExpr(
         "column_a", "column_b", "if(column_a = column_b, 1D, coalesce(v, 0D)) AS cramers_v"
     )
 

@@ -6,6 +6,7 @@ rows are therefore always treated alike, and no measure depends on row order.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -66,27 +67,17 @@ def evaluate(
 ) -> DataFrame:
     """The named measures of ``prob`` against ``y_true``: one row per group that has rows, with ``n_rows``.
 
-    Rows are contacted from ``threshold`` on. Only 'profit_per_1k' needs ``monthly_charges``.
+    Rows are contacted from ``threshold`` on. Besides the names in ``formulas``, 'lift_at_<k>' and 'recall_at_<k>' are
+    known for any whole percentage k. Only 'profit_per_1k' needs ``monthly_charges``.
     """
-    value = {"value": f"sum(if(y_true = 1, {customer_value(economics)}, 0))"} if "profit_per_1k" in names else {}
-    return measure(score_curve(df, by, **value), names, by, threshold, economics)
-
-
-def measure(
-    curve: DataFrame,
-    names: Sequence[str],
-    by: Sequence[str] = (),
-    threshold: float = 0.5,
-    economics: Economics = ECONOMICS,
-) -> DataFrame:
-    """``evaluate`` for a score curve that is already at hand."""
     known = formulas(threshold, economics)
-    wanted = {name: known[name] for name in ("n_rows", *names)}
-    return curve.groupBy(*by).agg(*named(**wanted)).where("n_rows > 0")
+    wanted = {name: known.get(name) or _top_measure(name) for name in ("n_rows", *names)}
+    value = {"value": f"sum(if(y_true = 1, {customer_value(economics)}, 0))"} if "profit_per_1k" in names else {}
+    return score_curve(df, by, **value).groupBy(*by).agg(*named(**wanted)).where("n_rows > 0")
 
 
 def formulas(threshold: float = 0.5, economics: Economics = ECONOMICS) -> dict[str, str]:
-    """Every measure as an aggregate over a score curve. Areas are null with one class; other empty ratios are 0."""
+    """Measures as aggregates over a score curve. Areas are null with one class; other empty ratios are 0."""
 
     def contacted(amount: str) -> str:
         return f"sum(if(score >= {lit(threshold)}, {amount}, 0))"
@@ -111,8 +102,6 @@ def formulas(threshold: float = 0.5, economics: Economics = ECONOMICS) -> dict[s
         "brier": ratio("sum(pos * pow(1 - score, 2) + neg * pow(score, 2))", rows),
         "log_loss": ratio(f"sum(pos * {surprise('score')} + neg * {surprise('1 - score')})", rows),
         "ece": ratio(add_up(bin_errors), rows),
-        "lift_at_10": _lift(10),
-        "recall_at_20": ratio(_churners_in_top(20), "sum(pos)"),
         "selection_rate": ratio(reached, rows),
         "false_positive_rate": ratio(contacted("neg"), "sum(neg)"),
         "precision_at_tau": ratio(caught, reached),
@@ -172,6 +161,11 @@ def _churners_in_top(percent: int) -> str:
     return f"sum(pos * {clamp(ratio(places_left, 'pos + neg'), '0D', '1D')})"
 
 
-def _lift(percent: int) -> str:
-    top_rate = ratio(_churners_in_top(percent), percent_rounded_up("sum(pos + neg)", percent))
-    return ratio(top_rate, ratio("sum(pos)", "sum(pos + neg)"))
+def _top_measure(name: str) -> str:
+    asked = re.fullmatch(r"(lift|recall)_at_([1-9][0-9]?|100)", name)
+    if not asked:
+        raise ValueError(f"Unknown measure {name!r}")
+    kind, percent = asked[1], int(asked[2])
+    recall = ratio(_churners_in_top(percent), "sum(pos)")
+    share_contacted = ratio(percent_rounded_up("sum(pos + neg)", percent), "sum(pos + neg)")
+    return recall if kind == "recall" else ratio(recall, share_contacted)

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from stayline.functions.features import LEVELS, FeatureSet
+from stayline.functions.features import LEVELS, FeatureSet, level_number
 from stayline.functions.numbers import finite
 from stayline.functions.sql import add_up, array, derive, lit, named
 from stayline.operators.quantiles import percentile, ranked_values, squared_deviations, text_counts
@@ -52,8 +52,7 @@ class CategoricalColumn:
     @property
     def slot(self) -> str:
         """The place of the row's value among the levels, counted from 1; 0 for an unseen value."""
-        value = f"coalesce(string({self.name}), {lit(self.fill)})"
-        return f"int(coalesce(array_position({lit(self.levels)}, {value}), 0))" if self.levels else "0"
+        return level_number(self.name, self.levels, self.levels.index(self.fill) + 1 if self.fill in self.levels else 0)
 
     @property
     def one_hot(self) -> str:
@@ -158,5 +157,5 @@ def _numeric_statistics(df: DataFrame, features: FeatureSet) -> DataFrame:
 def _categorical_statistics(df: DataFrame, features: FeatureSet) -> DataFrame:
     counts = text_counts(df, features.categorical).withColumnRenamed("column_name", "feature")
     return counts.groupBy("feature").agg(
-        *named(n_missing="sum(n_missing)", fill_text="min(struct(-n, value)).value", n_levels="count(value)")
+        *named(n_missing="sum(n_missing)", fill_text="min(struct(-n, value)).value", n_levels="nullif(count(value), 0)")
     )

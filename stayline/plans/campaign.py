@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.risk import TIERS, next_action, tier_floors
 from stayline.functions.sql import derive, lit, one_of
-from stayline.models.reasons import reason_columns
+from stayline.models.linear import LinearEnsemble
+from stayline.models.reasons import Explainer, reason_columns
 from stayline.operators import campaign, sketches
 from stayline.operators.cleaning import latest_records
 from stayline.operators.ordering import rank
@@ -103,7 +104,7 @@ def approx_capacity_cutoffs(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, capacities: Sequence[int] = (30, 20)
 ) -> DataFrame:
     """Estimate, for each month, the cutoffs that fill a contact capacity in percent, and the number of customers."""
-    predicted = inputs.deployed_model(spark, data_dir, model_dir).predict(inputs.records_to_score(spark, data_dir))
+    predicted = LinearEnsemble.deployed(spark, data_dir, model_dir).predict(inputs.records_to_score(spark, data_dir))
     return sketches.capacity_cutoffs(predicted, ["batch_month"], capacities)
 
 
@@ -132,7 +133,7 @@ def export_campaign_list(
     """
     if not tiers or not set(tiers) <= set(TIERS):
         raise ValueError(f"Tiers must be some of {', '.join(TIERS)}, got {tuple(tiers)}")
-    explainer = inputs.explainer(spark, data_dir, model_dir)
+    explainer = Explainer.deployed(spark, data_dir, model_dir)
     explained = derive(
         explainer.score(latest_records(inputs.records(spark, data_dir))),
         targeted=f"churn_probability >= {lit(explainer.model.threshold if cutoff is None else cutoff)}",

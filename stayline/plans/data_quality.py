@@ -63,8 +63,9 @@ def clean_subscribers(
     snapshot = inputs.snapshot(spark, data_dir, input_path)
     if strict:
         cleaning.require_cleanable(snapshot)
-    Output.for_job(spark, output_dir, "clean_subscribers").table("quarantine", cleaning.dropped_rows(snapshot))
-    return cleaning.clean_customers(snapshot)
+    customers, dropped = cleaning.clean_and_quarantine(snapshot)
+    Output.for_job(spark, output_dir, "clean_subscribers").table("quarantine", dropped)
+    return customers
 
 
 def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import derive, lit, named
 from stayline.models import shapley
+from stayline.models.linear import LinearEnsemble
+from stayline.models.reasons import Explainer
 from stayline.models.trees import BoostedTrees, TreeEnsemble, TreeLearner
 from stayline.models.validation import unfolded_rows
 from stayline.operators.ordering import top_rows
@@ -17,7 +19,7 @@ from stayline.sources.sinks import Output, report_rows
 
 def feature_contributions(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Break each uploaded record's log-odds into one contribution per model term."""
-    explained = inputs.deployed_model(spark, data_dir, model_dir).explain(inputs.records_to_score(spark, data_dir))
+    explained = LinearEnsemble.deployed(spark, data_dir, model_dir).explain(inputs.records_to_score(spark, data_dir))
     return explained.select("record_id", "contributions", "margin")
 
 
@@ -53,7 +55,8 @@ def explain_model_report(
 
     Writes them to ``term_importance``, and the reasons of the first few customers to ``sample_explanations.json``.
     """
-    explainer, customers = inputs.explainer(spark, data_dir, model_dir), materialize(inputs.customers(spark, data_dir))
+    explainer = Explainer.deployed(spark, data_dir, model_dir)
+    customers = materialize(inputs.customers(spark, data_dir))
     terms = lit([{"term_name": term.term_name, "feature": term.feature} for term in explainer.model.members[0].terms])
     per_term = explainer.model.explain(customers).selectExpr("posexplode_outer(contributions) AS (term, contribution)")
     means = _mean_effects(per_term, "term", "contribution").selectExpr("*", f"inline(array({terms}[term]))")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.features import ALL_FEATURES, BLIND_FEATURES
 from stayline.functions.sql import derive, lit, named, one_of
+from stayline.models.linear import LinearEnsemble
 from stayline.models.logistic import LogisticLearner
 from stayline.models.trees import BoostedTrees, TreeLearner
 from stayline.models.validation import calibrated_out_of_fold, out_of_fold, training_rows
@@ -40,7 +41,7 @@ def mitigation_tradeoff(spark: SparkSession, data_dir: str, *, threshold: float
 
 def monthly_fairness_monitor(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Track the deployed model's churn rate, contact rate and recall for protected groups, month by month."""
-    model = inputs.deployed_model(spark, data_dir, model_dir)
+    model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     scored = model.score(inputs.records_to_score(spark, data_dir).where("churn IN (0, 1)"))
     outcomes = derive(scored, y_true="churn", prob="churn_probability")
     return fairness.group_rates(outcomes, ["batch_month"], model.threshold).drop("precision_at_tau")

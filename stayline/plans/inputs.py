@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.functions.sql import one_of
 from stayline.models.linear import LinearEnsemble
 from stayline.models.reasons import Explainer
 from stayline.operators.cleaning import clean_customers
 from stayline.operators.metrics import usable
 from stayline.runtime import spread
-from stayline.schema import SNAPSHOT_TYPES
-from stayline.sources.tables import read_table, require_columns
+from stayline.schema import CUSTOMER_TYPES, SNAPSHOT_TYPES, YES_NO
+from stayline.sources.tables import is_parquet, read_path, read_table, require_columns
 
 
 def snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The raw labelled snapshot."""
-    return require_columns(read_table(spark, data_dir, "subscribers", path), SNAPSHOT_TYPES, "The snapshot")
+    """The raw labelled snapshot, or in its place any raw or already cleaned table at ``path``."""
+    rows = require_columns(read_table(spark, data_dir, "subscribers", path), SNAPSHOT_TYPES, "The snapshot")
+    # A CSV file has no types by which to tell a cleaned table from a raw one, but its labels do.
+    if path and not is_parquet(path) and rows.where(one_of("churn", YES_NO)).isEmpty():
+        return read_path(spark, path, CUSTOMER_TYPES)
+    return rows
 
 
 def customers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -33,24 +38,14 @@ def records_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(records(spark, data_dir), "record_id")
 
 
-def deployed_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> LinearEnsemble:
-    """The model in ``model_dir``, or else the one among the data folder's tables."""
-    return LinearEnsemble.load(spark, model_dir or data_dir)
-
-
-def explainer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Explainer:
-    """The deployed model with the data folder's reason rules."""
-    return Explainer.load(spark, model_dir or data_dir, data_dir)
-
-
 def scored_records(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """All uploaded records with their rounded probability and tier."""
-    return deployed_model(spark, data_dir, model_dir).score(records_to_score(spark, data_dir))
+    return LinearEnsemble.deployed(spark, data_dir, model_dir).score(records_to_score(spark, data_dir))
 
 
 def explained_records(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """All uploaded records with their rounded probability, tier and reasons."""
-    return explainer(spark, data_dir, model_dir).score(records_to_score(spark, data_dir))
+    return Explainer.deployed(spark, data_dir, model_dir).score(records_to_score(spark, data_dir))
 
 
 def holdout_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -63,7 +63,7 @@ def prediction_drift_by_batch(spark: SparkSession, data_dir: str, *, model_dir:
 
 def performance_drop_trigger(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Recommend retraining for months in which the deployed model's PR-AUC is well below its training level."""
-    model = inputs.deployed_model(spark, data_dir, model_dir)
+    model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     current, baseline = inputs.records_to_score(spark, data_dir), inputs.customers(spark, data_dir)
     return drift.performance_drop(with_outcome(model, current), with_outcome(model, baseline), MONTHLY)
 
@@ -82,7 +82,7 @@ def drift_report(
     Either side may be Parquet or CSV. Records without a ``batch_month`` are taken as one group. Writes the
     per-column results to ``column_drift`` and the returned summary to ``drift_summary.json``.
     """
-    model, records = inputs.deployed_model(spark, data_dir, model_dir), inputs.records(spark, data_dir, current_path)
+    model, records = LinearEnsemble.deployed(spark, data_dir, model_dir), inputs.records(spark, data_dir, current_path)
     if "batch_month" not in records.columns:
         records = derive(records, batch_month="date(NULL)")
     baseline = materialize(with_prediction(model, inputs.customers(spark, data_dir, reference_path)))
@@ -111,7 +111,7 @@ def market_shift_scenario(
     The shifted customers are written to ``shifted_customers`` as Parquet and as CSV. Given to ``drift_report`` as
     its ``current_path``, they show whether monitoring would notice.
     """
-    model = inputs.deployed_model(spark, data_dir, model_dir)
+    model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     today = model.score(inputs.customers(spark, data_dir, input_path)).select(
         *CUSTOMER_TYPES, *named(probability_before="churn_probability", tier_before="risk_tier")
     )
@@ -139,7 +139,7 @@ def with_outcome(model: LinearEnsemble, rows: DataFrame) -> DataFrame:
 
 
 def _predicted_sides(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    model = inputs.deployed_model(spark, data_dir, model_dir)
+    model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     records, customers = inputs.records_to_score(spark, data_dir), inputs.customers(spark, data_dir)
     return with_prediction(model, records), with_prediction(model, customers)
 

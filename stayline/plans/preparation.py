@@ -72,16 +72,12 @@ def prepare_training_splits(
 def write_splits(snapshot: DataFrame, output: Output, shares: Sequence[float], seed: int) -> dict[str, DataFrame]:
     """The work of ``prepare_training_splits``; returns a reader of each written split."""
     sampling.check_shares(shares)
-
-    def split_and_write() -> dict[str, DataFrame]:
-        assigned = sampling.stratified_split(materialize(cleaning.clean_customers(snapshot)), shares, seed)
-        quality.require_complete(assigned, "The cleaned snapshot")
-        splits = {name: assigned.where(f"split_name = '{name}'").drop("split_name") for name in sampling.SPLITS}
-        return output.tables(**splits)
-
-    written, _ = concurrently(
-        output.spark, [split_and_write, lambda: output.table("quarantine", cleaning.dropped_rows(snapshot))]
-    )
+    customers, dropped = cleaning.clean_and_quarantine(snapshot)
+    assigned = sampling.stratified_split(customers, shares, seed)
+    quality.require_complete(assigned, "The cleaned snapshot")
+    splits = {name: assigned.where(f"split_name = '{name}'").drop("split_name") for name in sampling.SPLITS}
+    written = output.tables(**splits, quarantine=dropped)
+    del written["quarantine"]
     exports = [partial(output.csv, name, split) for name, split in written.items()]
     concurrently(output.spark, [partial(quality.require_disjoint, written), *exports])
     return written

@@ -69,7 +69,7 @@ def publish_champion_model(
     about = {"model": "boosted", "calibration": runner_up.method, **asdict(settings), "features": asdict(ALL_FEATURES)}
     publish(champion, output, seed, economics, runner_up=about, test_report=report)
 
-    scored = LinearEnsemble.load(spark, output.folder).score(records)
+    scored = LinearEnsemble.published(spark, output.folder).score(records)
     both = TreeEnsemble.load(spark, output.path("runner_up")).predict(scored, "runner_up")
     second_opinion = f"{rounded_probability('runner_up')} AS runner_up_probability"
     return both.selectExpr("record_id", "churn_probability", second_opinion, "risk_tier", "model_version")
@@ -123,7 +123,7 @@ def release_model_end_to_end(
         publish(replace(champion, threshold=chosen()["risk_tiers"]["High"]), stage, seed, ECONOMICS)
 
     def test(stage: Output) -> None:
-        predicted = LinearEnsemble.load(spark, output.path("model")).predict(table("splits", "test"))
+        predicted = LinearEnsemble.published(spark, output.path("model")).predict(table("splits", "test"))
         renamed = predicted.withColumnsRenamed({"churn": "y_true", "probability": "prob", "uncalibrated": "prob_uncal"})
         _report_test(stage.table("holdout_scores", derive(renamed, split_name="'test'")), stage, chosen()["threshold"])
 

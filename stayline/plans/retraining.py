@@ -64,7 +64,7 @@ def retrain_on_drift(
     published under ``models``, and ``deployed.json`` names the one in service.
     """
     records, output = inputs.records(spark, data_dir), Output.for_job(spark, output_dir, "retrain_on_drift")
-    first_model = inputs.deployed_model(spark, data_dir, model_dir)
+    first_model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     serving = _Deployment(first_model, materialize(inputs.customers(spark, data_dir)), model_dir or data_dir)
     _announce(serving, output)
     months = sorted(row.batch_month for row in collect_small(records.select(*MONTHLY).distinct(), "the months"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import derive
-from stayline.models.reasons import reason_columns
+from stayline.models.linear import LinearEnsemble
+from stayline.models.reasons import Explainer, reason_columns
 from stayline.operators import campaign, serving
 from stayline.operators.ordering import rank, top_rows
 from stayline.plans import inputs
@@ -24,7 +25,7 @@ _HEADLINE = ("record_id", "customer_id", "churn_probability", "risk_tier", "cont
 
 def predict_churn_probability(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every uploaded record the deployed model's probability, beside its uncalibrated twin."""
-    predicted = inputs.deployed_model(spark, data_dir, model_dir).predict(inputs.records_to_score(spark, data_dir))
+    predicted = LinearEnsemble.deployed(spark, data_dir, model_dir).predict(inputs.records_to_score(spark, data_dir))
     return predicted.select("record_id", "probability", "uncalibrated")
 
 
@@ -42,7 +43,7 @@ def score_batch_files(
     Writes ``scored.csv``, with the input columns and in batch and rank order, and ``summary.json``, with the tier
     counts and the ``top_n`` riskiest records.
     """
-    explainer, uploads = inputs.explainer(spark, data_dir, model_dir), inputs.records(spark, data_dir, input_path)
+    explainer, uploads = Explainer.deployed(spark, data_dir, model_dir), inputs.records(spark, data_dir, input_path)
     records = derive(uploads, **{name: sql for name, sql in _UPLOAD_DEFAULTS.items() if name not in uploads.columns})
     reasons = reason_columns("sentences")
     explained = derive(explainer.score(spread(records, "record_id")), **reasons).drop("reason_groups", "sentences")
@@ -87,7 +88,7 @@ def answer_batch_requests(
     """
     log = calls_to(read_table(spark, data_dir, "score_requests"), BATCH)
     requests = spread(log.select("request_id", "endpoint", "payload"), "request_id").dropDuplicates(["request_id"])
-    explained = inputs.explainer(spark, data_dir, model_dir).score(request_records(requests))
+    explained = Explainer.deployed(spark, data_dir, model_dir).score(request_records(requests))
     answers = materialize(serving.batch_answers(explained))
 
     output = Output.for_job(spark, output_dir, "answer_batch_requests")

@@ -143,7 +143,10 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    jobs = list(jobs)
+    # Waves of equal size keep a few jobs from being left to run alone at the end.
+    waves = math.ceil(len(jobs) / MAX_CONCURRENT_JOBS)
+    with ThreadPoolExecutor(math.ceil(len(jobs) / waves) if jobs else 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         try:
             return [future.result() for future in futures]

@@ -28,6 +28,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    system, target = _open(spark, path)
+    system.create(target, True).close()
+
+
 def read_json(spark: SparkSession, path: str, what: str) -> Any:
     """Parse one JSON document."""
     system, source = _open(spark, require(spark, path, what))

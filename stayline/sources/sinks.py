@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.runtime import collect_small, concurrently, job_folder
 from stayline.sources import files
-from stayline.sources.tables import CSV_OPTIONS, table_path
+from stayline.sources.tables import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Output:
-    """Named results inside one folder. A rerun replaces results of the same name and touches nothing else."""
+    """Named results inside one folder. A rerun replaces earlier results of the same name and nothing else."""
 
     spark: SparkSession
     folder: str
@@ -36,9 +36,18 @@ class Output:
     def subfolder(self, name: str) -> Output:
         return Output(self.spark, self.path(name))
 
+    def claim(self, name: str) -> str:
+        """The path for a result that Spark will overwrite. Data that no job has claimed before is never replaced."""
+        path, marker = self.path(name), self.path(f".{name}.claimed")
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} is not an earlier result, so it is not replaced; choose another folder")
+            files.touch(self.spark, marker)
+        return path
+
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``<name>.parquet`` and return a reader of it, so that later steps do not compute it again."""
-        path = table_path(self.folder, name)
+        path = self.claim(f"{name}.parquet")
         df.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -49,11 +58,11 @@ class Output:
 
     def csv(self, name: str, df: DataFrame) -> None:
         """Write ``<name>.csv``, a folder of parts with headers. Sorted rows stay sorted across the part numbers."""
-        df.write.options(**CSV_OPTIONS).mode("overwrite").csv(self.path(f"{name}.csv"))
+        df.write.options(**CSV_OPTIONS).mode("overwrite").csv(self.claim(f"{name}.csv"))
 
     def json_lines(self, name: str, df: DataFrame) -> None:
         """Write ``<name>.jsonl``, a folder of parts with one JSON document per row."""
-        df.write.json(self.path(f"{name}.jsonl"), mode="overwrite")
+        df.write.json(self.claim(f"{name}.jsonl"), mode="overwrite")
 
     def json(self, name: str, document: Any) -> None:
         """Write ``<name>.json``, a single file."""

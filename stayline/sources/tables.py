@@ -32,16 +32,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
 def read_path(spark: SparkSession, path: str, types: Mapping[str, str], what: str = "Input") -> DataFrame:
     """Read Parquet if the suffix says so, else CSV.
 
-    CSV types are never inferred: the header gives the order of the columns and ``types`` their types.
-    Undeclared columns stay text, and a value that does not fit its type becomes null.
+    Columns are matched with ``types`` regardless of case and underscores, so 'MonthlyCharges' is read as
+    'monthly_charges'. CSV types are never inferred: undeclared columns stay text, and a value that does not fit
+    its declared type becomes null.
     """
     files.require(spark, path, what)
     prefer_compiled_code(spark)
+    declared = {_bare(name): name for name in types}
     if is_parquet(path):
-        return spark.read.parquet(path)
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns or list(types)
-    schema = ddl({name: types.get(name, "string") for name in header})
-    return spark.read.options(**CSV_OPTIONS, enforceSchema=False).schema(schema).csv(path)
+        rows = spark.read.parquet(path)
+    else:
+        header = spark.read.options(**CSV_OPTIONS).csv(path).columns or list(types)
+        schema = ddl({name: types.get(declared.get(_bare(name)), "string") for name in header})
+        rows = spark.read.options(**CSV_OPTIONS, enforceSchema=False).schema(schema).csv(path)
+    names = [declared.get(_bare(name), name) for name in rows.columns]
+    return rows if names == rows.columns or len(set(names)) < len(names) else rows.toDF(*names)
 
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str) -> DataFrame:
@@ -59,3 +64,7 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, object]]) -
         for number, record in enumerate(records, start=1)
     )
     return local_table(spark, rows, ddl({"record_id": "bigint", "customer_id": "string", **ATTRIBUTE_TYPES}))
+
+
+def _bare(name: str) -> str:
+    return name.replace("_", "").lower()

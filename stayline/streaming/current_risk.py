@@ -41,7 +41,7 @@ def upsert_current_risk(
 
     ``buckets`` sets how finely a new table is divided; an increment rewrites only the buckets that it touches.
     """
-    model = LinearEnsemble.load(spark, model_dir or data_dir)
+    model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     records = runner.read_stream(spark, data_dir, "batch_records", input_path, files_per_increment)
     output = Output.for_job(spark, output_dir, "upsert_current_risk")
     return track_current_risk(records, model, output, copies_within, buckets, poll_seconds)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import derive, lit, named
 from stayline.operators.quality import SNAPSHOT_RULES, with_violations
-from stayline.runtime import cached
+from stayline.runtime import cached, spread
 from stayline.schema import SNAPSHOT_TYPES, ddl
 from stayline.settings import MIN_SNAPSHOT_ROWS
 from stayline.sources.exports import LOADED, MALFORMED, SKIPPED, parse_export_lines
@@ -46,7 +46,8 @@ def stream_export_intake(
     counts["n_invalid"] = f"count_if(outcome = '{LOADED}' AND array_size(violations) > 0)"
 
     def load(lines: DataFrame, increment: int) -> None:
-        with cached(derive(with_violations(parse_export_lines(lines), SNAPSHOT_RULES), violations=faults)) as checked:
+        parsed = parse_export_lines(spread(lines, "line_id"))
+        with cached(derive(with_violations(parsed, SNAPSHOT_RULES), violations=faults)) as checked:
             customers.append(checked.where("array_size(violations) = 0"), increment)
             quarantine.append(checked.where("array_size(violations) > 0"), increment)
             ledger.add(checked.groupBy("file_name").agg(*named(**counts)), increment)

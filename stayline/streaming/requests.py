@@ -47,7 +47,7 @@ def stream_score_requests(
 
     Appends to the tables ``answers`` and ``quarantine`` and returns all answers so far.
     """
-    explainer = Explainer.load(spark, model_dir or data_dir, data_dir)
+    explainer = Explainer.deployed(spark, data_dir, model_dir)
     log = runner.read_stream(spark, data_dir, "score_requests", input_path, files_per_increment)
     output = Output.for_job(spark, output_dir, "stream_score_requests")
     answers, quarantine = AppendedTable(output, "answers", ANSWERS), AppendedTable(output, "quarantine", REFUSALS)
@@ -79,7 +79,7 @@ def stream_daily_tier_counts(
 
     A late request revises the day on which it was sent. The counts are kept in the table ``daily_tallies``.
     """
-    model = LinearEnsemble.load(spark, model_dir or data_dir)
+    model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     log = runner.read_stream(spark, data_dir, "score_requests", input_path, files_per_increment)
     output = Output.for_job(spark, output_dir, "stream_daily_tier_counts")
     keys = ["request_day", "caller"]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.runtime import prefer_compiled_code
+from stayline.runtime import parallelism, prefer_compiled_code
 from stayline.schema import TABLES, ddl
 from stayline.sources import files
 from stayline.sources.sinks import Output
@@ -53,7 +53,9 @@ def run(
     """Call ``handle(rows, increment)`` for each increment. After a stop, the unfinished one is offered again."""
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", output.path("progress")).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    # A stream cannot merge small shuffle partitions as a batch does, and keeps a state store for each.
+    spark = stream.sparkSession
+    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}):
         query = writer.foreachBatch(handle).start()
     try:
         query.awaitTermination()
@@ -62,11 +64,11 @@ def run(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so these need only hold for that moment."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the user has left open. A query copies them as it starts, so they need not outlast that."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -16,7 +16,7 @@ class AppendedTable:
     """A table that grows by one folder per increment. A replay rewrites its own folder and so adds nothing."""
 
     def __init__(self, output: Output, name: str, schema: str) -> None:
-        self._spark, self._folder, self._schema = output.spark, output.path(name), schema
+        self._spark, self._folder, self._schema = output.spark, output.claim(name), schema
 
     def append(self, rows: DataFrame, increment: int) -> None:
         columns = local_table(self._spark, [], self._schema).columns
@@ -37,7 +37,7 @@ class MergedTable:
     """
 
     def __init__(self, output: Output, name: str, schema: str, keys: Sequence[str], buckets: int | None = None) -> None:
-        self._spark, self._folder, self._schema, self._keys = output.spark, output.path(name), schema, keys
+        self._spark, self._folder, self._schema, self._keys = output.spark, output.claim(name), schema, keys
         manifests = files.find(self._spark, f"{self._folder}/manifests/[0-9]*.json")
         self._manifest = (
             files.read_json(self._spark, manifests[-1], "The table's manifest")
@@ -61,11 +61,12 @@ class MergedTable:
             rows.write.format("noop").mode("overwrite").save()
             return
         written_in = list(self._manifest["written_in"])
-        bucket = f"pmod(xxhash64({self._keys[0]}), {len(written_in)})"
+        bucket = f"int(pmod(xxhash64({self._keys[0]}), {len(written_in)}))"
         with cached(derive(rows, _is_new="true")) as changes:
             touched = [row[0] for row in changes.selectExpr(bucket).distinct().collect()]
             both = derive(changes.unionByName(derive(self._read_buckets(touched), _is_new="false")), bucket=bucket)
-            merged = both.repartition("bucket").groupBy("bucket", *self._keys).agg(*named(**combine))
+            per_bucket = both.repartitionById(len(written_in), "bucket")
+            merged = per_bucket.groupBy("bucket", *self._keys).agg(*named(**combine))
             merged.write.parquet(f"{self._folder}/increment={increment}", mode="overwrite", partitionBy="bucket")
         for number in touched:
             written_in[number] = increment

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from stayline.runtime import build_session
 from tests import samples
-from tests.support import configured
+from tests.support import SLICED, configured
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def sliced(spark: SparkSession) -> Iterator[SparkSession]:
     """The session, set to keep even tiny tables in several partitions, as large ones would be."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, SLICED):
         yield spark
 
 
@@ -54,3 +54,9 @@ def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The deployed model, and all other tables without rows."""
     return samples.write_empty_tables(small_dir, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def lone_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The deployed model, and one row in each other table; the uploaded record has no attributes at all."""
+    return samples.write_lone_tables(small_dir, tmp_path_factory.mktemp("lone"))

@@ -92,6 +92,19 @@ def write_empty_tables(source: str, target: Path) -> str:
     return copy_tables(source, target, **{name: [] for name in TABLES if name not in MODEL_TABLES})
 
 
+def write_lone_tables(source: str, target: Path) -> str:
+    scores = dict.fromkeys(("prob", "prob_uncal", "prob_sigmoid", "prob_isotonic", "prob_runner_up"), 0.4)
+    scored = {"customer_id": "A", "experiment": "no_gender", "fold": 1, "y_true": 1, **scores}
+    landed = {"record_id": 1, "batch_id": 1, "batch_month": date(2025, 1, 1), "received_at": datetime(2025, 1, 2)}
+    rows = {
+        "subscribers": [snapshot_row("A")],
+        "batch_records": [{**landed, "customer_id": "A"}],
+        **dict.fromkeys(("oof_scores", "holdout_scores", "experiment_scores"), [scored]),
+        **{name: rows_of(source, name)[:1] for name in ("export_lines", "score_requests", "market_series")},
+    }
+    return copy_tables(source, target, **rows)
+
+
 def write_odd_tables(source: str, target: Path) -> str:
     """Make a third of each table share one key or score, and add odd rows."""
     makers = {

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import csv
-import io
 import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -20,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline import definitions
 from stayline.schema import TABLES
 
+# Keeps even tiny tables in several partitions, as large ones would be.
+SLICED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -65,9 +67,7 @@ def assert_same_rows(found: Sequence[Sequence], expected: Sequence[Sequence]) ->
 
 def physical_plan(df: DataFrame) -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def read_json(path: Path) -> Any:

@@ -41,13 +41,14 @@ def test_dropped_rows_say_why(spark):
         snapshot_row("CLASH", tenure=99),
         snapshot_row(None, churn="Maybe"),
     ]
-    dropped = cleaning.dropped_rows(samples.snapshot(spark, rows)).select("customer_id", "tenure", "violations")
+    kept, dropped = cleaning.clean_and_quarantine(samples.snapshot(spark, rows))
     reasons = [
         ("CLASH", 12, ["customer_id:conflict"]),
         ("CLASH", 99, ["tenure:range"]),
         (None, 12, ["churn:allowed", "customer_id:not_null"]),
     ]
-    assert_same_rows(dropped.collect(), reasons)
+    assert_same_rows(dropped.select("customer_id", "tenure", "violations").collect(), reasons)
+    assert [row.customer_id for row in kept.collect()] == ["KEPT"]
 
 
 def test_every_row_is_either_kept_or_quarantined(spark, odd_dir, tmp_path):

@@ -1,27 +1,37 @@
-"""Every job with a fixed result agrees with its SQL definition."""
+"""Every job with a fixed result agrees with its SQL definition, on odd, one-row and empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stayline import definitions
 from stayline.cli import find_jobs
-from tests.support import assert_as_defined, physical_plan
+from tests.support import SLICED, assert_as_defined, configured, physical_plan
 
 JOBS = find_jobs()
+UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", definitions.names())
-def test_on_skewed_tables_with_odd_rows(sliced, odd_dir, name):
-    result = JOBS[name](sliced, odd_dir)
-    assert_as_defined(result, name, odd_dir)
-    plan = physical_plan(result)
-    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+@pytest.fixture(scope="module", params=["odd_dir", "lone_dir", "empty_dir"])
+def checks(request, spark) -> dict[str, Future]:
+    """Each job's finished check on one folder. The jobs are tiny, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def check(name: str) -> None:
+        result = JOBS[name](spark, data_dir)
+        assert_as_defined(result, name, data_dir)
+        plan = physical_plan(result)
+        assert not any(operator in plan for operator in UNWANTED_OPERATORS)
+
+    with configured(spark, SLICED if request.param == "odd_dir" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in definitions.names()}
 
 
 @pytest.mark.parametrize("name", definitions.names())
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(JOBS[name](spark, empty_dir), name, empty_dir)
+def test_a_job_gives_what_its_definition_says(checks, name):
+    checks[name].result()
 
 
 def test_a_wrong_result_is_noticed(spark, small_dir):

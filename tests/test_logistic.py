@@ -14,8 +14,10 @@ from stayline.functions.sql import derive
 from stayline.models import newton
 from stayline.models.linear import LinearEnsemble
 from stayline.models.logistic import LogisticLearner, fit_champion
+from stayline.models.reasons import Explainer
 from stayline.models.stages import AveragePrecision, churn_pipeline
 from stayline.models.validation import Holdout, calibrated_out_of_fold, training_rows, unfolded_rows
+from stayline.models.wording import STANDARD_RULES
 from stayline.operators.sampling import with_class_weights
 from stayline.plans import fairness, inputs, training
 from stayline.sources.sinks import Output
@@ -109,6 +111,9 @@ def test_the_champion_is_calibrated_fills_gaps_and_survives_saving(spark, rows,
     champion = fit_champion(rows)
     champion.save(Output(spark, str(tmp_path)))
     assert LinearEnsemble.load(spark, str(tmp_path)) == champion
+    assert {rule.term_name for rule in STANDARD_RULES} == {term.term_name for term in champion.members[0].terms}
+    reasons = Explainer.deployed(spark, str(tmp_path)).score(rows).first().sentences
+    assert len(reasons) == 3 and set(reasons) < {rule.sentence for rule in STANDARD_RULES}
 
     unseen = champion.predict(samples.customers(spark, samples.random_customers(3_000, seed=9))).toPandas()
     assert roc_auc(unseen["churn"], unseen["probability"]) > 0.75

@@ -25,6 +25,13 @@ def test_ties_at_the_cutoff_share_the_places_left(spark):
     assert (fourth.n_top, fourth.cutoff, fourth.recall_at_k, fourth.lift) == pytest.approx((2, 0.5, 5 / 9, 25 / 18))
 
 
+def test_lift_and_recall_are_known_for_any_percentage(spark):
+    scores = samples.scores(spark, [1, 1, 0, 1, 0], [0.9, 0.5, 0.5, 0.5, 0.1])
+    assert metrics.evaluate(scores, ["recall_at_33", "lift_at_100"]).first() == pytest.approx((5, 5 / 9, 1))
+    with pytest.raises(ValueError, match="lift_at_0"):
+        metrics.evaluate(scores, ["lift_at_0"])
+
+
 def test_a_tenth_of_thirty_rows_is_three(spark):
     gains = metrics.decile_gains(samples.scores(spark, [1, 0] * 15, np.linspace(0, 1, 30)))
     assert [row.n_top for row in gains.collect()] == list(range(3, 31, 3))

@@ -57,11 +57,14 @@ def test_monitoring_notices_the_scenario_and_not_the_unchanged_customers(spark,
     high = [moves[moves[tier] == "High"]["n_customers"].sum() for tier in ("tier_before", "tier_after")]
     assert moves["n_customers"].sum() == len(defined("clean_subscribers", odd_dir)) and high[0] < high[1]
 
-    def report(current: str):
-        paths = {"reference_path": str(tmp_path / "train.parquet"), "current_path": str(tmp_path / current)}
+    def report(baseline: str, current: str):
+        paths = {"reference_path": str(tmp_path / baseline), "current_path": str(tmp_path / current)}
         return monitoring.drift_report(spark, odd_dir, output_dir=str(tmp_path), **paths).first()
 
-    unchanged, shifted = report("train.csv"), report("shifted_customers.csv")
+    # In CSV an empty field is a missing one, which costs the baseline its one customer whose id is empty.
+    from_csv = report("train.csv", "train.parquet")
+    assert (from_csv.reference_rows, from_csv.n_drifted) == (from_csv.current_rows - 1, 0)
+    unchanged, shifted = report("train.parquet", "train.csv"), report("train.parquet", "shifted_customers.csv")
     assert (unchanged.n_columns, unchanged.n_drifted, unchanged.prediction_distance) == (21, 0, 0)
     assert {"monthly_charges", "tenure", "prediction"} <= set(shifted.drifted_columns)
     assert read_json(tmp_path / "drift_summary.json")[0]["drifted_columns"] == shifted.drifted_columns
@@ -88,6 +91,6 @@ def test_a_trigger_replaces_the_model_only_when_there_are_labels_to_learn_from(s
     assert log[0].model_version == log[1].model_version != log[2].model_version == log[1].next_model_version
     assert log[1].current_pr_auc < 0.6 < 0.99 < log[2].current_pr_auc
 
-    deployed = LinearEnsemble.load(spark, read_json(tmp_path / "out" / "deployed.json")["model_dir"])
+    deployed = LinearEnsemble.published(spark, read_json(tmp_path / "out" / "deployed.json")["model_dir"])
     march = deployed.predict(samples.customers(spark, records[2_000:])).toPandas()
     assert deployed.version == log[2].model_version and roc_auc(march["churn"], march["probability"]) > 0.99

@@ -8,9 +8,11 @@ import pandas as pd
 import pytest
 
 from stayline.models.linear import LinearEnsemble, Member, Term
-from stayline.models.reasons import Explainer, ReasonRule
+from stayline.models.reasons import Explainer
+from stayline.models.wording import ReasonRule
 from stayline.plans import campaign, evaluation, explanation, exploration, preparation, scoring
 from stayline.schema import TABLES
+from stayline.sources.sinks import Output
 from stayline.sources.tables import from_records
 from tests import samples
 from tests.support import assert_as_defined, defined, physical_plan, read_csv_parts, read_json
@@ -20,7 +22,7 @@ VETERAN = samples.attributes(customer_id="OLD", tenure=70, total_charges=3_500.0
 
 
 def test_records_in_memory_can_be_scored(spark, small_dir):
-    explainer = Explainer.load(spark, small_dir)
+    explainer = Explainer.deployed(spark, small_dir)
     newcomer, veteran, anonymous = explainer.score(from_records(spark, [NEWCOMER, VETERAN, {}])).collect()
     assert newcomer.churn_probability > veteran.churn_probability and anonymous.customer_id == "UNKNOWN"
     assert len(set(newcomer.reason_groups)) == len(newcomer.sentences) == 3
@@ -39,8 +41,11 @@ def test_a_model_with_few_groups_gives_fewer_reasons(spark):
         assert [row.sentences for row in explained.collect()] == expected
 
 
-def test_scoring_is_a_projection_of_the_columns_it_needs(spark, small_dir):
-    plan = physical_plan(scoring.predict_churn_probability(spark, small_dir))
+def test_scoring_a_table_of_many_files_is_a_projection_of_the_columns_it_needs(spark, small_dir, tmp_path):
+    output, records = Output(spark, str(tmp_path)), spark.read.parquet(f"{small_dir}/batch_records.parquet")
+    output.table("batch_records", records.repartition(spark.sparkContext.defaultParallelism))
+    LinearEnsemble.load(spark, small_dir).save(output)
+    plan = physical_plan(scoring.predict_churn_probability(spark, output.folder))
     assert not any(word in plan for word in ("Exchange", "Join", "Python", "received_at", "gender"))
 
 
@@ -66,7 +71,10 @@ def test_a_plain_csv_file_is_scored_as_one_batch(spark, small_dir, tmp_path, row
     assert [(row.customer_id, row.risk_rank) for row in scored.collect()] == [("NEW", 1), ("OLD", 2)][: len(rows)]
 
 
-def test_a_missing_model_is_named(spark, small_dir, tmp_path):
+def test_missing_model_files_are_named(spark, small_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="model_metadata"):
+        scoring.score_batch_files(spark, small_dir, model_dir=str(tmp_path))
+    (tmp_path / "model_metadata.json").write_text('{"threshold": 0.2}')
     with pytest.raises(FileNotFoundError, match="model_members"):
         scoring.score_batch_files(spark, small_dir, model_dir=str(tmp_path))
 

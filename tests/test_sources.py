@@ -116,6 +116,15 @@ def test_csv_is_read_by_header_with_declared_types(spark, tmp_path):
     assert rows == [(' a "b", c', 7), ("007", None)]
 
 
+def test_column_names_may_differ_in_case_and_underscores(spark, small_dir, tmp_path):
+    # A made-up export that starts with a byte order mark and spells its header in camel case.
+    rows = pd.DataFrame([samples.snapshot_row("A", total_charges=" ", churn="Yes")])
+    rows.columns = [name.title().replace("_", "") for name in rows.columns]
+    rows.to_csv(tmp_path / "export.csv", index=False, encoding="utf-8-sig")
+    (found,) = data_quality.clean_subscribers(spark, small_dir, input_path=str(tmp_path / "export.csv")).collect()
+    assert found.asDict() == {"customer_id": "A", **samples.attributes(total_charges=0.0), "churn": 1}
+
+
 def test_the_market_series_may_come_as_csv(spark, small_dir, tmp_path):
     Output(spark, str(tmp_path)).csv("series", spark.read.parquet(f"{small_dir}/market_series.parquet"))
     trend = exploration.market_trend(spark, small_dir, input_path=str(tmp_path / "series.csv"))
@@ -134,3 +143,10 @@ def test_a_report_is_replaced_whole_and_is_valid_json(spark, tmp_path):
     files.write_json(spark, str(path), {"é": (float("nan"), 1.5)})
     assert read_json(path) == files.read_json(spark, str(path), "The report") == {"é": [None, 1.5]}
     assert not list(path.parent.glob("*.draft"))
+
+
+def test_a_job_does_not_overwrite_data_that_no_job_wrote(spark, small_dir, tmp_path):
+    folder = samples.copy_tables(small_dir, tmp_path)
+    with pytest.raises(FileExistsError, match="subscribers.parquet"):
+        data_quality.load_customer_exports(spark, folder, output_dir=folder)
+    assert len(samples.rows_of(folder, "subscribers")) == len(samples.rows_of(small_dir, "subscribers"))
