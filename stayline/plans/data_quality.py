@@ -24,7 +24,7 @@ def load_customer_exports(
     folder can serve as the data folder of later jobs, and ``malformed_lines``.
     """
     lines = read_export_lines(spark, input_path) if input_path else read_table(spark, data_dir, "export_lines")
-    parsed = parse_export_lines(spread(lines, "line_no"))
+    parsed = parse_export_lines(spread(lines, "file_name", "line_no"))
     written = Output.for_job(spark, output_dir, "load_customer_exports").tables(
         subscribers=parsed.where(f"outcome = '{LOADED}'").select("file_name", *SNAPSHOT_TYPES),
         malformed_lines=parsed.where(f"outcome = '{MALFORMED}'").select("file_name", "line_no", "line_text"),
@@ -99,7 +99,7 @@ def request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way in which the logged scoring requests break the request rules."""
     log = read_table(spark, data_dir, "score_requests").select("request_id", "endpoint", "payload")
     # Log copies are removed from the few faults, which spares shuffling the many payloads.
-    return list_violations(request_records(spread(log, "request_id"))).distinct()
+    return list_violations(request_records(spread(log))).distinct()
 
 
 def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def drift_report(
         records = derive(records, batch_month="date(NULL)")
     baseline = materialize(with_prediction(model, inputs.customers(spark, data_dir, reference_path)))
     output = Output.for_job(spark, output_dir, "drift_report")
-    current = with_prediction(model, spread(records, records.columns[0]))
+    current = with_prediction(model, spread(records))
     per_column = output.table("column_drift", drift.column_drift(current, baseline, MONTHLY))
 
     summary = drift.drift_summary(per_column, MONTHLY)

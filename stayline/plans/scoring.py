@@ -87,7 +87,7 @@ def answer_batch_requests(
     Writes one JSON line per request to ``responses.jsonl``, and the refused requests' faults to ``quarantine``.
     """
     log = calls_to(read_table(spark, data_dir, "score_requests"), BATCH)
-    requests = spread(log.select("request_id", "endpoint", "payload"), "request_id").dropDuplicates(["request_id"])
+    requests = log.select("request_id", "endpoint", "payload").dropDuplicates(["request_id"])
     explained = Explainer.deployed(spark, data_dir, model_dir).score(request_records(requests))
     answers = materialize(serving.batch_answers(explained))
 

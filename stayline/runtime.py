@@ -132,13 +132,14 @@ def task_count(spark: SparkSession, units: int, least: int, most: int) -> int:
     return max(1, math.ceil(units / most), min(parallelism(spark), units // least))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with far fewer splits than cores over all cores by ``key``, ahead of costly per-row work.
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a scan with far fewer splits than cores over all cores, ahead of costly per-row work.
 
-    Large inputs already have enough splits and are left alone.
+    Large inputs already have enough splits and are left alone. Naming a unique key spares Spark the local sort
+    with which it makes dealing in turn repeatable.
     """
     cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

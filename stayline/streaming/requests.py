@@ -59,8 +59,7 @@ def stream_score_requests(
             answers.append(replies, increment)
             quarantine.append(replies.where(f"status = {serving.REFUSED}"), increment)
 
-    unseen = runner.first_sightings(calls_to(log, SINGLE), "request_id", "logged_at", copies_within)
-    runner.run(unseen, output, answer, poll_seconds)
+    runner.run(_once(calls_to(log, SINGLE), copies_within), output, answer, poll_seconds)
     return answers.read()
 
 
@@ -128,7 +127,11 @@ def stream_daily_drift(
 
 def _dated_requests(log: DataFrame, copies_within: str | None) -> DataFrame:
     dated = derive(calls_to(log, SINGLE, BATCH).where("sent_at IS NOT NULL"), request_day="date(sent_at)")
-    return runner.first_sightings(dated, "request_id", "logged_at", copies_within)
+    return _once(dated, copies_within)
+
+
+def _once(log: DataFrame, copies_within: str | None) -> DataFrame:
+    return runner.first_sightings(runner.thin_copies(log, "request_id"), "request_id", "logged_at", copies_within)
 
 
 JOBS = (stream_score_requests, stream_daily_tier_counts, stream_daily_drift)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.runtime import parallelism, prefer_compiled_code
@@ -35,6 +37,20 @@ def read_stream(
     return spark.readStream.schema(ddl(TABLES[name])).options(**limit).parquet(source)
 
 
+def thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop copies that lie near each other in the input, before they are shuffled.
+
+    A stream's de-duplication has no map-side step, so a flood of one row's copies would all reach one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def first_sightings(stream: DataFrame, key: str, time: str, copies_within: str | None = None) -> DataFrame:
     """Drop rows whose ``key`` has been seen before, in this run or an earlier one.
 

@@ -65,6 +65,12 @@ def test_a_file_that_is_delivered_again_changes_nothing(spark, small_dir, tmp_pa
         assert_as_defined(table, "upsert_current_risk", small_dir)
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    flood = spark.range(0, 30_000, 1, 1).selectExpr("if(id % 3 = 0, -1, id) AS request_id")
+    thinned = runner.thin_copies(flood, "request_id")
+    assert thinned.where("request_id > 0").count() == 20_000 and 1 <= thinned.where("request_id = -1").count() <= 3
+
+
 def test_intake_accounts_for_every_line(spark, odd_dir, tmp_path):
     ledger = intake.stream_export_intake(spark, odd_dir, output_dir=str(tmp_path)).toPandas().sum(numeric_only=True)
     assert len(pd.read_parquet(tmp_path / "customers")) == ledger["n_loaded"] - ledger["n_invalid"]
