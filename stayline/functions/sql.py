@@ -69,6 +69,12 @@ def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def only_adding(df: DataFrame, original: DataFrame, *added: str) -> DataFrame:
+    """Strip ``df`` of working columns: keep those of ``original``, whatever they are called, and then ``added``."""
+    kept = [*(name for name in original.columns if name not in added), *added]
+    return df.selectExpr(*(f"`{name.replace('`', '``')}`" for name in kept))
+
+
 def fan_out(rows: Iterable[Mapping[str, str]]) -> Column:
     """Turn each input row into a fixed list of rows, given as mappings from column name to expression."""
     return F.expr(f"inline({array(struct(**row) for row in rows)})")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import cached_property
 from itertools import count, groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from stayline.functions.features import ALL_FEATURES, level_number, with_features
 from stayline.functions.numbers import finite, sigmoid
 from stayline.functions.risk import risk_tier, rounded_probability
-from stayline.functions.sql import add_up, array, derive, lit, unfused
+from stayline.functions.sql import add_up, array, derive, lit, only_adding, unfused
 from stayline.models.wording import STANDARD_RULES, ReasonRule
 from stayline.runtime import collect_small, concurrently, local_table, prefer_compiled_code
 from stayline.schema import ATTRIBUTES, TABLES, ddl
@@ -26,6 +27,7 @@ from stayline.sources.sinks import Output
 from stayline.sources.tables import require_columns, table_path
 
 METADATA = "model_metadata"
+VERDICT = ("churn_probability", "risk_tier", "model_version")
 
 # Stands for any value of a categorical feature that none of the model's terms names.
 UNSEEN = object()
@@ -106,40 +108,39 @@ class LinearEnsemble:
         }
         output.tables(**{n: local_table(output.spark, rows[n], ddl(TABLES[n])).coalesce(1) for n in rows})
 
+    @cached_property
+    def inputs(self) -> ModelInputs:
+        return ModelInputs(self)
+
     def predict(self, records: DataFrame) -> DataFrame:
         """Add the unrounded ``probability`` and its ``uncalibrated`` twin. Gaps are filled, so neither is null."""
-        inputs = ModelInputs(self)
-        return self.add_probabilities(inputs.attach(records), inputs).select(
-            *records.columns, "probability", "uncalibrated"
-        )
+        columns = {"probability": "_probability", "uncalibrated": "_uncalibrated"}
+        return only_adding(derive(self._with_probabilities(records), **columns), records, *columns)
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add what is reported for a record: rounded ``churn_probability``, ``risk_tier`` and ``model_version``."""
-        return self.add_verdict(self.predict(records))
+        return only_adding(self.score_keeping_inputs(records), records, *VERDICT)
+
+    def score_keeping_inputs(self, records: DataFrame) -> DataFrame:
+        """``score``, with the helper columns of ``inputs`` left in place for further use."""
+        rounded = derive(self._with_probabilities(records), churn_probability=rounded_probability("_probability"))
+        tier = risk_tier("churn_probability", self.threshold)
+        return derive(rounded, risk_tier=tier, model_version=lit(self.version))
 
     def explain(self, records: DataFrame) -> DataFrame:
         """Add the first member's ``contributions``, one per term in log-odds, and its ``margin``."""
-        inputs, member = ModelInputs(self), self.members[0]
-        columns = {"contributions": inputs.contributions(member), "margin": inputs.margin(member)}
-        return derive(inputs.attach(records), **columns).select(*records.columns, *columns)
+        member = self.members[0]
+        columns = {"contributions": self.inputs.contributions(member), "margin": self.inputs.margin(member)}
+        return only_adding(derive(self.inputs.attach(records), **columns), records, *columns)
 
-    def add_probabilities(self, prepared: DataFrame, inputs: ModelInputs) -> DataFrame:
-        """``predict`` for rows to which ``inputs`` are already attached."""
-        margins = {f"_margin_{no}": inputs.margin(member) for no, member in enumerate(self.members)}
+    def _with_probabilities(self, records: DataFrame) -> DataFrame:
+        margins = {f"_margin_{no}": self.inputs.margin(member) for no, member in enumerate(self.members)}
         calibrated = [f"{lit(m.cal_slope)} * {margin} + {lit(m.cal_shift)}" for m, margin in zip(self.members, margins)]
         return derive(
-            derive(prepared, **margins),
-            probability=f"{add_up([sigmoid(z) for z in calibrated])} / {len(margins)}",
-            uncalibrated=f"{add_up([sigmoid(z) for z in margins])} / {len(margins)}",
-        )
-
-    def add_verdict(self, predicted: DataFrame) -> DataFrame:
-        """``score`` for rows that already hold the columns of ``predict``."""
-        rounded = derive(predicted, churn_probability=rounded_probability("probability"))
-        tiered = derive(
-            rounded, risk_tier=risk_tier("churn_probability", self.threshold), model_version=lit(self.version)
+            derive(self.inputs.attach(records), **margins),
+            _probability=f"{add_up([sigmoid(z) for z in calibrated])} / {len(margins)}",
+            _uncalibrated=f"{add_up([sigmoid(z) for z in margins])} / {len(margins)}",
         )
-        return tiered.drop("probability", "uncalibrated")
 
 
 class ModelInputs:

@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.sql import array, derive, lit, struct, unfused
-from stayline.models.linear import UNSEEN, LinearEnsemble, ModelInputs, Term, read_model_table
+from stayline.functions.sql import array, derive, lit, only_adding, struct, unfused
+from stayline.models.linear import UNSEEN, VERDICT, LinearEnsemble, Term, read_model_table
 from stayline.models.wording import ReasonRule
 from stayline.runtime import concurrently
 from stayline.sources import files
@@ -35,7 +35,7 @@ class Explainer:
 
     def __init__(self, model: LinearEnsemble, rules: Sequence[ReasonRule] = ()) -> None:
         self.model = model
-        self._inputs = ModelInputs(model)
+        self._inputs = model.inputs
         names = sorted({term.term_name for term in model.members[0].terms})
         self._rules = [*rules, *(ReasonRule(name, "always", 0.0, name, name) for name in names)]
         self._term_no = _numbered(names)
@@ -61,7 +61,7 @@ class Explainer:
 
         All of it is computed within the row, and columns that a caller drops are never computed.
         """
-        scored = self.model.add_verdict(self.model.add_probabilities(self._inputs.attach(records), self._inputs))
+        scored = self.model.score_keeping_inputs(records)
         ordered = f"sort_array({self._candidates(top)})"
         listed = derive(scored, _groups=f"{ordered}.group_no", _sentences=f"{ordered}.sentence_no")
         leading = derive(listed, _leading=f"slice(array_distinct(_groups), 1, {top})")
@@ -79,8 +79,7 @@ class Explainer:
                 self._sentence_no, lambda group: f"get(_sentences, int(array_position(_groups, {group})) - 1)"
             ),
         )
-        added = ("churn_probability", "risk_tier", "model_version", "reason_groups", "sentences")
-        return worded.select(*(name for name in records.columns if name not in added), *added)
+        return only_adding(worded, records, *VERDICT, "reason_groups", "sentences")
 
     def _candidates(self, top: int) -> str:
         """An array with the row's candidate of every term that stands a chance of being reported."""

@@ -13,13 +13,10 @@ SINGLE, BATCH = "/predict", "/predict/batch"
 MALFORMED_PAYLOAD = "payload:malformed"
 
 # Values are read as text, so that one of the wrong type is a fault of its field and not of the whole payload.
-_FIELDS = ("customer_id", *ATTRIBUTES)
-_RECORD = ddl(dict.fromkeys((*_FIELDS, "_seal"), "string"))
+_RECORD = ddl(dict.fromkeys(("customer_id", *ATTRIBUTES), "string"))
 _RECORD_LIST = f"array<struct<{_RECORD}>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# Where the key "customers" may stand, plainly or spelt with escapes.
-_LIST_KEY = r'"customers"|\\u00[67]'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
+_OPENS_OBJECT = r"\A\s*+\{"
 
 
 def calls_to(log: DataFrame, *endpoints: str) -> DataFrame:
@@ -40,8 +37,7 @@ def request_records(log: DataFrame) -> DataFrame:
     )
     numbers = {name: _number(name) for name, kind in ATTRIBUTE_TYPES.items() if kind != "string"}
     wholes = {name: _whole(name) for name, kind in ATTRIBUTE_TYPES.items() if kind == "int"}
-    values = (f"_record.{name}" for name in _FIELDS)
-    fields = rows.selectExpr(*context, "if(_malformed, 0, _place + 1) AS record_no", *values)
+    fields = rows.selectExpr(*context, "if(_malformed, 0, _place + 1) AS record_no", "_record.*")
     typed = derive(derive(fields, **numbers, customer_id=f"coalesce(customer_id, {lit(UNKNOWN_ID)})"), **wholes)
     violations = f"CASE WHEN record_no > 0 THEN violations WHEN record_no = 0 THEN {lit([MALFORMED_PAYLOAD])} END"
     return derive(with_violations(typed, SCORING_RULES), violations=f"coalesce({violations}, array())")
@@ -57,31 +53,32 @@ def list_violations(records: DataFrame) -> DataFrame:
 
 def _with_record_list(requests: DataFrame) -> DataFrame:
     """Add ``_records``, the payload's records with all values as text; null if the payload is malformed."""
-    # The parser stops after the first value. To expose trailing text, the payload is put in a list that must hold
-    # just one more item: a seal made from the payload's own hash, which the payload therefore cannot forge.
-    seal = "string(xxhash64(payload))"
-    wrapped = f"""concat('[', payload, ',{{"_seal":"', {seal}, '"}}]')"""
-
-    def parsed(endpoint: str, fields: str) -> str:
-        return f"if(endpoint = '{endpoint}', {_from_json(wrapped, f'array<struct<{fields}>>')}, NULL)"
-
-    def body(items: str) -> str:
-        return f"if(get({items}, 1)._seal = {seal}, get({items}, 0), NULL)"
-
-    envelope = f"customers {_RECORD_LIST}, _seal string"
-    both = derive(requests, _single=parsed(SINGLE, _RECORD), _batch=parsed(BATCH, envelope))
-    bodies = derive(both, _single=body("_single"), _batch=f"{body('_batch')}.customers")
+    envelope = _from_json("payload", f"customers {_RECORD_LIST}, _flaw string")
     # Of a repeated key the last counts, but the parser skips a value of the wrong shape, so then look again.
     last_list = _from_json(f"{_from_json('payload', 'customers string')}.customers", _RECORD_LIST)
     return derive(
-        bodies,
+        derive(requests, _batch=f"if(endpoint = '{BATCH}', {envelope}, NULL)"),
         _records=f"""CASE
-            WHEN _single IS NOT NULL THEN array(_single)
-            WHEN regexp_count(payload, {lit(_LIST_KEY)}) > 1 AND {last_list} IS NULL THEN NULL
-            WHEN forall(_batch, customer -> customer IS NOT NULL) THEN _batch END""",
+            WHEN NOT {_is_json_object("payload")} THEN NULL
+            WHEN endpoint = '{SINGLE}' THEN array({_from_json("payload", _RECORD)})
+            WHEN _batch._flaw IS NOT NULL AND {last_list} IS NULL THEN NULL
+            WHEN forall(_batch.customers, customer -> customer IS NOT NULL) THEN _batch.customers END""",
     )
 
 
+def _is_json_object(text: str) -> str:
+    """Whether ``text`` is one well-formed JSON object and nothing more.
+
+    Spark's parser forgives bad syntax inside the fields that it is asked for, and ignores whatever follows the
+    first value. So it is asked for none of them, and must go on to find a seal behind the text. The seal is the
+    text's own hash, which the text cannot forge.
+    """
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""concat('[', {text}, ',{{"_seal":"', {seal}, '"}}]')"""
+    has_seal = f"get({_from_json(sealed, 'array<struct<_seal string>>')}, 1)._seal <=> {seal}"
+    return f"({text} RLIKE {lit(_OPENS_OBJECT)} AND {has_seal})"
+
+
 def _from_json(text: str, schema: str) -> str:
     options = ", ".join(f"{lit(name)}, {lit(value)}" for name, value in _STRICT_JSON.items())
     return f"from_json({text}, {lit(schema)}, map({options}))"

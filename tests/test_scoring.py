@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pandas as pd
 import pytest
@@ -41,6 +42,26 @@ def test_a_model_with_few_groups_gives_fewer_reasons(spark):
         assert [row.sentences for row in explained.collect()] == expected
 
 
+@pytest.mark.parametrize(("seed", "groups"), [(1, 3), (2, 8), (3, 40)])
+def test_reasons_are_as_defined_for_any_weights_and_rules(spark, small_dir, tmp_path, seed, groups):
+    generator, terms = random.Random(seed), samples.rows_of(small_dir, "model_terms")
+    for term in terms:
+        term.update(weight=generator.choice([-0.5, 0.0, 0.25, 0.5]), fill_value=generator.choice([0.0, 0.5, 1.0]))
+    rules = [
+        {
+            "rule_id": number,
+            "term_name": generator.choice(terms)["term_name"],
+            "applies": generator.choice(["always", "negative", "at_most", "above"]),
+            "cutoff": generator.uniform(0, 80),
+            "reason_group": f"group {generator.randrange(groups)}",
+            "sentence": f"sentence {number}",
+        }
+        for number in range(250)
+    ]
+    folder = samples.copy_tables(small_dir, tmp_path, model_terms=terms, reason_rules=rules)
+    assert_as_defined(explanation.reason_codes(spark, folder), "reason_codes", folder)
+
+
 def test_scoring_a_table_of_many_files_is_a_projection_of_the_columns_it_needs(spark, small_dir, tmp_path):
     output, records = Output(spark, str(tmp_path)), spark.read.parquet(f"{small_dir}/batch_records.parquet")
     output.table("batch_records", records.repartition(spark.sparkContext.defaultParallelism))
@@ -66,7 +87,7 @@ def test_the_scored_export_is_in_batch_and_rank_order(sliced, odd_dir, tmp_path)
 
 @pytest.mark.parametrize("rows", [[VETERAN, NEWCOMER], []])
 def test_a_plain_csv_file_is_scored_as_one_batch(spark, small_dir, tmp_path, rows):
-    pd.DataFrame(rows, columns=list(NEWCOMER)).to_csv(tmp_path / "upload.csv", index=False)
+    pd.DataFrame(rows, columns=[*NEWCOMER, "agent no.", "probability"]).to_csv(tmp_path / "upload.csv", index=False)
     scored = scoring.score_batch_files(spark, small_dir, input_path=str(tmp_path / "upload.csv"))
     assert [(row.customer_id, row.risk_rank) for row in scored.collect()] == [("NEW", 1), ("OLD", 2)][: len(rows)]
 

@@ -110,6 +110,30 @@ def test_every_truncation_of_a_payload_is_malformed(spark):
     assert [row.violations for row in records.collect()] == MALFORMED * len(cut)
 
 
+def test_a_damaged_payload_is_malformed_exactly_when_python_cannot_read_it(spark):
+    generator = random.Random(7)
+    record = json.dumps({**samples.attributes(), "partner": [1, {"a": "b"}], "customer_id": {"n": [2]}, "note": ["x"]})
+
+    def damaged(payload: str) -> str:
+        at = generator.randrange(len(payload))
+        return payload[:at] + generator.choice(["", *'{}[]",:\\\t0-ex']) + payload[at + generator.randint(0, 2) :]
+
+    def is_malformed(endpoint: str, payload: str) -> bool:
+        try:
+            body = json.loads(payload)
+            records = [body] if endpoint == SINGLE else body["customers"]
+        except (ValueError, KeyError, TypeError):
+            return True
+        return not isinstance(records, list) or not all(isinstance(record, dict) for record in records)
+
+    whole = {SINGLE: record, BATCH: f'{{"customers": [{record}, {record}], "tags": [1]}}'}
+    calls = [(endpoint, damaged(payload)) for endpoint, payload in whole.items() for _ in range(6_000)]
+    numbered = ((number, *call) for number, call in enumerate(calls))
+    records = request_records(local_table(spark, numbered, "request_id int, endpoint string, payload string"))
+    found = {calls[row.request_id] for row in records.where("record_no = 0").collect()}
+    assert found ^ {call for call in calls if is_malformed(*call)} == set()
+
+
 def test_csv_is_read_by_header_with_declared_types(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('note,tenure\n" a ""b"", c",7\n007,many\n')
     rows = read_path(spark, str(tmp_path / "rows.csv"), {"tenure": "int"}).collect()
