@@ -73,7 +73,7 @@ class LogisticLearner:
 
     def score_withheld(self, rows: DataFrame, holdouts: Sequence[Holdout], models: Sequence[LogisticFit]) -> DataFrame:
         design = _Design(Encoding.declared(self.features))
-        scorers = array(f"if({holdout.withheld}, {no}, -1)" for no, holdout in enumerate(holdouts))
+        scorers = array(f"if({holdout.withheld}, {no}, NULL)" for no, holdout in enumerate(holdouts))
         pairs = derive(rows.select(*CARRIED, "part", *named(**design.columns)), member=f"explode({scorers})")
         numbered = ((no, model.coefficients) for no, model in enumerate(models))
         weights = local_table(rows.sparkSession, numbered, "member int, beta array<double>")

@@ -88,7 +88,7 @@ def calibrated_out_of_fold(rows: DataFrame, learner: Learner, methods: Sequence[
     that it was not fitted on. The methods share the members.
     """
     holdouts = [Holdout(outer.fold, part) for outer in EACH_FOLD for part in range(1, parts + 1)]
-    scores = materialize(learner.score_withheld(rows, holdouts, learner.fit(rows, holdouts)))
+    scores = learner.score_withheld(rows, holdouts, learner.fit(rows, holdouts))
     is_test = f"fold = {lit([holdout.fold for holdout in holdouts])}[member]"
     tested = scores.where(is_test)
     for method in methods:

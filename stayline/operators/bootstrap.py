@@ -7,7 +7,6 @@ table's size on average, and any part of the table can draw its share alone (Han
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,7 +70,7 @@ def confidence_intervals(
 
 @dataclass(frozen=True)
 class _Resampler:
-    """Draws the resamples of one block of score counts. A block draws the same counts every time it is asked."""
+    """Draws the resamples of one block of score counts, from generators seeded by the block's number."""
 
     replicates: int
     seed: int
@@ -80,29 +79,26 @@ class _Resampler:
     TOTALS = "block int, replicate int, pos bigint, neg bigint, score_sum double"
     SUMS = ("pos", "neg", "concordant", "precision", "squared_error", "top_10", "top_20", "caught", "contacted")
 
-    def draws(self, block: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per replicate: the block's scores from the highest down, and the churners and stayers drawn at each."""
-        ordered = block.sort_values("score", ascending=False)
-        score, counts = ordered["score"].to_numpy(), ordered[["pos", "neg"]].to_numpy(float).T.copy()
-        generator = np.random.default_rng([abs(self.seed), int(block["block"].iloc[0])])
-        for _ in range(self.replicates):
-            yield score, *generator.poisson(counts).astype(float)
-
     def totals(self, block: pd.DataFrame) -> pd.DataFrame:
-        """First pass: how many rows the block gives to each resample."""
-        number = block["block"].iloc[0]
-        return pd.DataFrame(
-            (number, replicate, int(pos.sum()), int(neg.sum()), score @ (pos + neg))
-            for replicate, (score, pos, neg) in enumerate(self.draws(block))
-        )
+        """How many churners and stayers the block gives to each resample, and the sum of their scores."""
+        number, score, counts = _unpack(block)
+        generator, totals = np.random.default_rng([abs(self.seed), number, 1]), []
+        for replicate in range(self.replicates):
+            pos, neg = generator.poisson(counts)
+            totals.append((number, replicate, pos.sum(), neg.sum(), score @ (pos + neg)))
+        return pd.DataFrame(totals)
 
     def sums(self, block: pd.DataFrame, offsets: pd.DataFrame) -> pd.DataFrame:
-        """Second pass: the block's part of every measure, given what each resample drew from higher blocks."""
-        parts = []
-        for at, (score, pos, neg) in zip(offsets.sort_values("replicate").itertuples(), self.draws(block)):
+        """The block's part of every measure, given how many rows each resample takes from it and from higher blocks."""
+        number, score, counts = _unpack(block)
+        generator, parts = np.random.default_rng([abs(self.seed), number, 2]), []
+        chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        contacted, error_if_churner, error_if_stayer = 1.0 * (score >= self.threshold), (1 - score) ** 2, score**2
+        for at in offsets.sort_values("replicate").itertuples():
+            pos, neg = generator.multinomial([at.pos, at.neg], chances).astype(float)
             drawn = pos + neg
             cum_pos, cum_drawn = at.pos_above + pos.cumsum(), at.drawn_above + drawn.cumsum()
-            churn_rate, contacted = pos / np.maximum(drawn, 1), score >= self.threshold
+            churn_rate = pos / np.maximum(drawn, 1)
             parts.append(
                 (
                     at.replicate,
@@ -110,7 +106,7 @@ class _Resampler:
                     neg.sum(),
                     neg @ (cum_pos - pos / 2),
                     pos @ (cum_pos / np.maximum(cum_drawn, 1)),
-                    pos @ (1 - score) ** 2 + neg @ score**2,
+                    pos @ error_if_churner + neg @ error_if_stayer,
                     churn_rate @ np.clip(at.places_10 - cum_drawn + drawn, 0, drawn),
                     churn_rate @ np.clip(at.places_20 - cum_drawn + drawn, 0, drawn),
                     pos @ contacted,
@@ -120,23 +116,32 @@ class _Resampler:
         return pd.DataFrame(parts)
 
 
+def _unpack(block: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """A block's number, its scores from the highest down, and their counts of churners and of stayers."""
+    ordered = block.sort_values("score", ascending=False)
+    return int(block["block"].iloc[0]), ordered["score"].to_numpy(), ordered[["pos", "neg"]].to_numpy(float).T.copy()
+
+
 def _resampled_measures(scores: DataFrame, resampler: _Resampler) -> DataFrame:
+    """First draw how many rows come from each block of the score curve, then, knowing the ranks above it, which."""
     curve = materialize(score_curve(scores).select("score", "pos", "neg", "cum_point"))
     points = curve.count()
     size = _block_size(points)
-    blocks = _by_block(derive(curve, block=f"int((cum_point - 1) div {size})"), points)
+    blocks = derive(curve, block=f"int((cum_point - 1) div {size})")
+    sizes = blocks.groupBy("block").agg(*named(score="max(score)", pos="sum(pos)", neg="sum(neg)"))
 
     above = "OVER (PARTITION BY replicate ORDER BY block)"
     all_drawn = "sum(pos + neg) OVER (PARTITION BY replicate)"
     offsets = derive(
-        blocks.applyInPandas(lambda block: resampler.totals(block), resampler.TOTALS),
+        _by_block(sizes, points).applyInPandas(lambda block: resampler.totals(block), resampler.TOTALS),
         pos_above=f"sum(pos) {above} - pos",
         drawn_above=f"sum(pos + neg) {above} - pos - neg",
         places_10=percent_rounded_up(all_drawn, 10),
         places_20=percent_rounded_up(all_drawn, 20),
     )
     schema = ", ".join(["replicate int", *(f"{name} double" for name in resampler.SUMS)])
-    parts = blocks.cogroup(_by_block(offsets, points)).applyInPandas(lambda a, b: resampler.sums(a, b), schema)
+    paired = _by_block(blocks, points).cogroup(_by_block(offsets, points))
+    parts = paired.applyInPandas(lambda block, drawn: resampler.sums(block, drawn), schema)
     sums = parts.groupBy("replicate").agg(*named(**{name: f"sum({name})" for name in resampler.SUMS}))
     measures = {
         "roc_auc": "concordant / (pos * neg)",

@@ -212,29 +212,29 @@ def _drifted(distance: str) -> list[Column]:
 
 
 def _place_in_baseline(current_counts: DataFrame, baseline_counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sort both sides' values together, and give each F at the value, F just below it, and I at that F."""
-    steps = baseline_counts.where("n > 0").selectExpr(
-        "column_name", "value", "false AS is_current", "n AS base", "value * n AS mass", "struct(value, n) AS step"
-    )
-    probes = current_counts.selectExpr(
-        *by, "column_name", "value", "n", "true AS is_current", "0L AS base", "0D AS mass"
-    )
-    merged = accumulate(
-        steps.unionByName(probes, allowMissingColumns=True),
-        ["column_name"],
-        ["value", "is_current", *by],
-        sums=["base", "mass"],
-        maxima=["step"],
+    """Sort both sides' values together, and give each F at the value, F just below it, and I at that F.
+
+    A baseline value is counted twice: as ``base`` ahead of the equal current values, and as ``below`` behind them.
+    """
+    both_ends = fan_out(
+        [
+            {"turn": "0", "base": "n", "mass": "value * n", "below": "0L"},
+            {"turn": "2", "base": "0L", "mass": "0D", "below": "n"},
+        ]
     )
-    tied = "if(prior_step.value = value, prior_step.n, base)"
-    return merged.select(
+    steps = baseline_counts.where("n > 0").select("column_name", "value", both_ends)
+    probes = current_counts.select(*by, "column_name", "value", "n", *named(turn="1", base="0L", mass="0D", below="0L"))
+    merged = steps.unionByName(probes, allowMissingColumns=True)
+    running = accumulate(merged, ["column_name"], ["value", "turn", *by], sums=["base", "mass", "below"])
+    return running.where("turn < 2").select(
         *by,
-        *("column_name", "value", "is_current", "n", "base"),
+        *("column_name", "value", "n", "base"),
         *named(
+            is_current="turn = 1",
             n_reference="all_base",
             mean="try_divide(all_mass, all_base)",
             f="try_divide(cum_base, all_base)",
-            f_below=f"try_divide(cum_base - {tied}, all_base)",
+            f_below="try_divide(cum_below, all_base)",
             i="try_divide(cum_mass, all_base)",
         ),
     )

@@ -16,11 +16,10 @@ CURRENT_RISK = (
     "churn_probability double, risk_tier string, model_version string, n_records bigint"
 )
 
-_OF_LATEST = ("record_id", "batch_month", "received_at", "churn_probability", "risk_tier", "model_version")
-
-# The month comes first, so a late record of an old month never displaces a newer month's.
+# The first three decide which record is the latest, so a late record of an old month never displaces a newer month's.
+_OF_LATEST = ("batch_month", "received_at", "record_id", "churn_probability", "risk_tier", "model_version")
 _KEEP_LATEST = {
-    **{name: f"max_by({name}, struct(batch_month, received_at, record_id))" for name in _OF_LATEST},
+    **{name: f"max(struct({', '.join(_OF_LATEST)})).{name}" for name in _OF_LATEST},
     "n_records": "sum(n_records)",
 }
 
