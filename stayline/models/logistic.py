@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.features import BLIND_FEATURES, FeatureSet
 from stayline.functions.numbers import sigmoid
-from stayline.functions.sql import add_up, array, derive, named
+from stayline.functions.sql import add_up, array, derive, named, unfused
 from stayline.models import newton
 from stayline.models.calibrators import SigmoidCalibrator
 from stayline.models.linear import LinearEnsemble, Member, Term
@@ -73,8 +73,9 @@ class LogisticLearner:
 
     def score_withheld(self, rows: DataFrame, holdouts: Sequence[Holdout], models: Sequence[LogisticFit]) -> DataFrame:
         design = _Design(Encoding.declared(self.features))
-        scorers = array(f"if({holdout.withheld}, {no}, NULL)" for no, holdout in enumerate(holdouts))
-        pairs = derive(rows.select(*CARRIED, "part", *named(**design.columns)), member=f"explode({scorers})")
+        scorers = array(f"if({holdout.withheld}, {no}, -1)" for no, holdout in enumerate(holdouts))
+        compact = rows.select(*CARRIED, *named(**design.columns, members=f"array_remove({scorers}, {unfused('-1')})"))
+        pairs = derive(compact, member="explode_outer(members)")
         numbered = ((no, model.coefficients) for no, model in enumerate(models))
         weights = local_table(rows.sparkSession, numbered, "member int, beta array<double>")
         probability = named(prob=sigmoid(design.margin("beta")))
