@@ -130,9 +130,7 @@ def curve_points(df: DataFrame) -> DataFrame:
 def decile_gains(df: DataFrame) -> DataFrame:
     """What contacting the top 10%, 20%, ... 100% by ``prob`` reaches."""
     deciles = range(1, 11)
-    cutoffs = {
-        f"cutoff_{no}": f"max(if(cum_pos + cum_neg >= {_places(10 * no)}, score, NULL))" for no in deciles
-    }
+    cutoffs = {f"cutoff_{no}": f"max(if(cum_pos + cum_neg >= {_places(10 * no)}, score, NULL))" for no in deciles}
     reached = {f"reached_{no}": _churners_in_top(10 * no) for no in deciles}
     totals = score_curve(df).agg(*named(n_rows="sum(pos + neg)", n_churners="sum(pos)", **cutoffs, **reached))
     per_decile = fan_out(

@@ -85,13 +85,13 @@ def drift_report(
     model, records = LinearEnsemble.deployed(spark, data_dir, model_dir), inputs.records(spark, data_dir, current_path)
     if "batch_month" not in records.columns:
         records = derive(records, batch_month="date(NULL)")
-    baseline = materialize(with_prediction(model, inputs.customers(spark, data_dir, reference_path)))
+    customers = materialize(inputs.customers(spark, data_dir, reference_path))
+    current, baseline = (with_prediction(model, spread(side)) for side in (records, customers))
     output = Output.for_job(spark, output_dir, "drift_report")
-    current = with_prediction(model, spread(records))
     per_column = output.table("column_drift", drift.column_drift(current, baseline, MONTHLY))
 
     summary = drift.drift_summary(per_column, MONTHLY)
-    report = summary.selectExpr(*MONTHLY, f"{baseline.count()}L AS reference_rows", *summary.columns[1:])
+    report = summary.selectExpr(*MONTHLY, f"{customers.count()}L AS reference_rows", *summary.columns[1:])
     output.json("drift_summary", report_rows(report.orderBy(*MONTHLY)))
     return report
 

@@ -89,12 +89,13 @@ def release_model_end_to_end(
 
     Returns every customer's probability: out of fold for 'train' and 'val', and from the published model for
     'test', which influences nothing. Each stage writes to a folder of its name. Run again with the same
-    ``output_dir`` and settings, the job reuses the stages that finished.
+    ``output_dir``, input and settings, the job reuses the stages that finished.
     """
     sampling.check_shares(shares)
     output = Output.for_job(spark, output_dir, "release_model_end_to_end")
-    source = input_path or table_path(data_dir, "subscribers")
-    stages = Stages(output, {"input": source, "shares": list(shares), "version": version, "seed": seed})
+    source = files.require(spark, input_path or table_path(data_dir, "subscribers"), "The snapshot")
+    settings = {"shares": list(shares), "version": version, "seed": seed}
+    stages = Stages(output, {"input": source, **files.fingerprint(spark, source), **settings})
 
     def table(stage: str, name: str) -> DataFrame:
         return spark.read.parquet(table_path(output.path(stage), name))

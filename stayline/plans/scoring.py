@@ -11,7 +11,7 @@ from stayline.models.reasons import Explainer, reason_columns
 from stayline.operators import campaign, serving
 from stayline.operators.ordering import rank, top_rows
 from stayline.plans import inputs
-from stayline.runtime import concurrently, materialize, spread
+from stayline.runtime import concurrently, leaves_cores_idle, materialize, parallelism, spread
 from stayline.sources.requests import BATCH, calls_to, request_records
 from stayline.sources.sinks import Output, report_rows
 from stayline.sources.tables import read_table
@@ -88,6 +88,8 @@ def answer_batch_requests(
     """
     log = calls_to(read_table(spark, data_dir, "score_requests"), BATCH)
     requests = log.select("request_id", "endpoint", "payload").dropDuplicates(["request_id"])
+    if leaves_cores_idle(log):
+        requests = requests.repartition(parallelism(spark), "request_id")
     explained = Explainer.deployed(spark, data_dir, model_dir).score(request_records(requests))
     answers = materialize(serving.batch_answers(explained))
 

@@ -132,14 +132,18 @@ def task_count(spark: SparkSession, units: int, least: int, most: int) -> int:
     return max(1, math.ceil(units / most), min(parallelism(spark), units // least))
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has so few splits that at least half the cores would have nothing to do."""
+    return scan.rdd.getNumPartitions() * 2 <= parallelism(scan.sparkSession)
+
+
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a scan with far fewer splits than cores over all cores, ahead of costly per-row work.
+    """Deal a scan that leaves cores idle over all of them, ahead of costly per-row work.
 
     Large inputs already have enough splits and are left alone. Naming a unique key spares Spark the local sort
     with which it makes dealing in turn repeatable.
     """
-    cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(parallelism(scan.sparkSession), *unique_key) if leaves_cores_idle(scan) else scan
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -28,6 +28,16 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def fingerprint(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Total size and latest change of the matching files or folders, by which to notice that they were replaced."""
+    system, path = _open(spark, pattern)
+    found = list(system.globStatus(path) or ())
+    return {
+        "bytes": sum(system.getContentSummary(status.getPath()).getLength() for status in found),
+        "modified": max((status.getModificationTime() for status in found), default=0),
+    }
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file."""
     system, target = _open(spark, path)

@@ -169,6 +169,14 @@ def test_a_report_is_replaced_whole_and_is_valid_json(spark, tmp_path):
     assert not list(path.parent.glob("*.draft"))
 
 
+def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
+    (tmp_path / "part-0").write_text("one")
+    before = files.fingerprint(spark, str(tmp_path))
+    assert files.fingerprint(spark, str(tmp_path)) == before
+    (tmp_path / "part-0").write_text("three")
+    assert files.fingerprint(spark, str(tmp_path)) != before
+
+
 def test_a_job_does_not_overwrite_data_that_no_job_wrote(spark, small_dir, tmp_path):
     folder = samples.copy_tables(small_dir, tmp_path)
     with pytest.raises(FileExistsError, match="subscribers.parquet"):
