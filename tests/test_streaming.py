@@ -65,6 +65,23 @@ def test_a_file_that_is_delivered_again_changes_nothing(spark, small_dir, tmp_pa
         assert_as_defined(table, "upsert_current_risk", small_dir)
 
 
+def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, small_dir, tmp_path):
+    land(small_dir, "export_lines", tmp_path / "in", 0, pieces=2)
+    counts = []
+
+    def count_then_land_more(lines, increment):
+        counts.append(lines.count())
+        if increment == 1:
+            raise InterruptedError("both pieces seen")
+        land(small_dir, "export_lines", tmp_path / "staged", 1, pieces=2)
+        (tmp_path / "in" / "1.parquet").hardlink_to(tmp_path / "staged" / "0.parquet")
+
+    stream = runner.read_stream(spark, small_dir, "export_lines", str(tmp_path / "in"))
+    with pytest.raises(StreamingQueryException, match="both pieces seen"):
+        runner.run(stream, Output(spark, str(tmp_path / "out")), count_then_land_more, poll_seconds=1)
+    assert sum(counts) == len(pq.read_table(f"{small_dir}/export_lines.parquet"))
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     flood = spark.range(0, 30_000, 1, 1).selectExpr("if(id % 3 = 0, -1, id) AS request_id")
     thinned = runner.thin_copies(flood, "request_id")
