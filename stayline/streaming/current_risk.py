@@ -32,37 +32,27 @@ def upsert_current_risk(
     model_dir: str | None = None,
     output_dir: str | None = None,
     files_per_increment: int | None = None,
-    copies_within: str | None = None,
-    buckets: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Merge arriving records into the table ``current_risk`` and return it.
-
-    ``buckets`` sets how finely a new table is divided; an increment rewrites only the buckets that it touches.
-    """
+    """Merge arriving records into the table ``current_risk`` and return it. An increment writes only its own rows."""
     model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     records = runner.read_stream(spark, data_dir, "batch_records", input_path, files_per_increment)
     output = Output.for_job(spark, output_dir, "upsert_current_risk")
-    return track_current_risk(records, model, output, copies_within, buckets, poll_seconds)
+    return track_current_risk(records, model, output, poll_seconds)
 
 
 def track_current_risk(
-    records: DataFrame,
-    model: LinearEnsemble,
-    output: Output,
-    copies_within: str | None = None,
-    buckets: int | None = None,
-    poll_seconds: int | None = None,
+    records: DataFrame, model: LinearEnsemble, output: Output, poll_seconds: int | None = None
 ) -> DataFrame:
     """``upsert_current_risk`` for any stream of records. A ``record_id`` that is delivered again counts once."""
-    table = MergedTable(output, "current_risk", CURRENT_RISK, ["customer_id"], buckets)
+    table = MergedTable(output, "current_risk", CURRENT_RISK, ["customer_id"], _KEEP_LATEST)
 
     def merge(scores: DataFrame, increment: int) -> None:
-        table.merge(scores.groupBy("customer_id").agg(*named(**_KEEP_LATEST)), increment, _KEEP_LATEST)
+        table.merge(scores.groupBy("customer_id").agg(*named(**_KEEP_LATEST)), increment)
 
     # Scoring comes first, so that only a few narrow columns are ever shuffled.
     scored = model.score(records.where(IDENTIFIED)).selectExpr("customer_id", *_OF_LATEST, "1L AS n_records")
-    runner.run(runner.first_sightings(scored, "record_id", "received_at", copies_within), output, merge, poll_seconds)
+    runner.run(scored, output, runner.once_per_id(merge, output, "record_id"), poll_seconds)
     return table.read().drop("received_at")
 
 

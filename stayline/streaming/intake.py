@@ -50,7 +50,7 @@ def stream_export_intake(
         with cached(derive(with_violations(parsed, SNAPSHOT_RULES), violations=faults)) as checked:
             customers.append(checked.where("array_size(violations) = 0"), increment)
             quarantine.append(checked.where("array_size(violations) > 0"), increment)
-            ledger.add(checked.groupBy("file_name").agg(*named(**counts)), increment)
+            ledger.merge(checked.groupBy("file_name").agg(*named(**counts)), increment)
 
     runner.run(stream, output, load, poll_seconds)
     return derive(ledger.read(), enough_rows=f"n_loaded >= {MIN_SNAPSHOT_ROWS}")

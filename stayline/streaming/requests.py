@@ -17,7 +17,7 @@ from stayline.sources.requests import BATCH, SINGLE, calls_to, request_records
 from stayline.sources.sinks import Output
 from stayline.sources.tables import read_table
 from stayline.streaming import runner
-from stayline.streaming.tables import AppendedTable, MergedTable
+from stayline.streaming.tables import NEWEST, AppendedTable, MergedTable
 
 ANSWERS = (
     "request_id bigint, status int, customer_id string, churn_probability double, risk_tier string, "
@@ -40,7 +40,6 @@ def stream_score_requests(
     model_dir: str | None = None,
     output_dir: str | None = None,
     files_per_increment: int | None = None,
-    copies_within: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Answer each single-customer request exactly once, or refuse it.
@@ -59,7 +58,7 @@ def stream_score_requests(
             answers.append(replies, increment)
             quarantine.append(replies.where(f"status = {serving.REFUSED}"), increment)
 
-    runner.run(_once(calls_to(log, SINGLE), copies_within), output, answer, poll_seconds)
+    _run_once(calls_to(log, SINGLE), output, answer, poll_seconds)
     return answers.read()
 
 
@@ -71,7 +70,6 @@ def stream_daily_tier_counts(
     model_dir: str | None = None,
     output_dir: str | None = None,
     files_per_increment: int | None = None,
-    copies_within: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep daily counts of requests, refusals and risk tiers for each calling system.
@@ -86,9 +84,9 @@ def stream_daily_tier_counts(
 
     def count(requests: DataFrame, increment: int) -> None:
         records = request_records(derive(requests, caller="coalesce(caller, 'unknown')"))
-        tallies.add(serving.request_tallies(model.score(records), keys), increment)
+        tallies.merge(serving.request_tallies(model.score(records), keys), increment)
 
-    runner.run(_dated_requests(log, copies_within), output, count, poll_seconds)
+    _run_once(_dated_requests(log), output, count, poll_seconds)
     mean = "try_divide(basis_points, high_count + medium_count + low_count) / 1e4D"
     return derive(tallies.read(), mean_probability=mean).drop("basis_points")
 
@@ -100,7 +98,6 @@ def stream_daily_drift(
     input_path: str | None = None,
     output_dir: str | None = None,
     files_per_increment: int | None = None,
-    copies_within: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Compare each day's mix of accepted customers with the training snapshot, category by category.
@@ -112,26 +109,26 @@ def stream_daily_drift(
     log = runner.read_stream(spark, data_dir, "score_requests", input_path, files_per_increment)
     output = Output.for_job(spark, output_dir, "stream_daily_drift")
     levels = MergedTable(output, "daily_levels", DAILY_LEVELS, ["request_day", "column_name", "value"])
-    drift = MergedTable(output, "daily_drift", DAILY_DRIFT, ["request_day", "column_name"])
+    drift = MergedTable(output, "daily_drift", DAILY_DRIFT, ["request_day", "column_name"], NEWEST)
 
     def revise(requests: DataFrame, increment: int) -> None:
         records = serving.accepted_records(request_records(requests))
-        levels.add(text_counts(records, CATEGORIES, ["request_day"]).drop("n_missing"), increment)
-        distances = level_distances(levels.read(changed_in=increment), baseline, ["request_day"])
+        levels.merge(text_counts(records, CATEGORIES, ["request_day"]).drop("n_missing"), increment)
+        touched = levels.read().join(requests.select("request_day").distinct(), "request_day", "left_semi")
+        distances = level_distances(touched, baseline, ["request_day"])
         revised = distances.selectExpr("request_day", "column_name", "n_current AS n_records", "js_distance", "drifted")
-        drift.replace(revised, increment)
+        drift.merge(revised, increment)
 
-    runner.run(_dated_requests(log, copies_within), output, revise, poll_seconds)
+    _run_once(_dated_requests(log), output, revise, poll_seconds)
     return drift.read()
 
 
-def _dated_requests(log: DataFrame, copies_within: str | None) -> DataFrame:
-    dated = derive(calls_to(log, SINGLE, BATCH).where("sent_at IS NOT NULL"), request_day="date(sent_at)")
-    return _once(dated, copies_within)
+def _dated_requests(log: DataFrame) -> DataFrame:
+    return derive(calls_to(log, SINGLE, BATCH).where("sent_at IS NOT NULL"), request_day="date(sent_at)")
 
 
-def _once(log: DataFrame, copies_within: str | None) -> DataFrame:
-    return runner.first_sightings(runner.thin_copies(log, "request_id"), "request_id", "logged_at", copies_within)
+def _run_once(log: DataFrame, output: Output, handle: runner.Handler, poll_seconds: int | None) -> None:
+    runner.run(log, output, runner.once_per_id(handle, output, "request_id"), poll_seconds)
 
 
 JOBS = (stream_score_requests, stream_daily_tier_counts, stream_daily_drift)

@@ -5,23 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayline.runtime import parallelism, prefer_compiled_code
+from stayline.functions.sql import named
+from stayline.runtime import cached, parallelism, prefer_compiled_code
 from stayline.schema import TABLES, ddl
 from stayline.sources import files
 from stayline.sources.sinks import Output
 from stayline.sources.tables import is_parquet, table_path
+from stayline.streaming.tables import MergedTable
 
-# Ids that have been seen are kept on disk and checkpointed by their changes, so they may outgrow memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+Handler = Callable[[DataFrame, int], None]
+
+# An increment's ids are described by at most this many ranges when earlier ids are looked up.
+ID_RANGES = 32
 
 
 def read_stream(
@@ -37,41 +35,35 @@ def read_stream(
     return spark.readStream.schema(ddl(TABLES[name])).options(**limit).parquet(source)
 
 
-def thin_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop copies that lie near each other in the input, before they are shuffled.
+def once_per_id(handle: Handler, output: Output, key: str) -> Handler:
+    """Wrap a handler so that it meets each integer ``key`` exactly once, however late a row or its copy arrives.
 
-    A stream's de-duplication has no map-side step, so a flood of one row's copies would all reach one task.
+    The ids are kept in the table ``seen_ids`` rather than in stream state. An increment reads only the stretches of
+    it that its own ids fall in, and adds its ids last, so that after a stop it selects the same rows again.
     """
+    seen = MergedTable(output, "seen_ids", "seen_id bigint", ["seen_id"])
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch if len(firsts) == len(batch) else batch.take(firsts)
-
-    return stream.mapInArrow(thin, stream.schema)
+    def handle_new(rows: DataFrame, increment: int) -> None:
+        if seen.covers(increment):
+            return
+        new = rows.dropDuplicates([key])
+        if not seen.is_empty:
+            earlier = seen.read().where(_near_ids(rows, key, "seen_id"))
+            new = new.join(earlier, F.col(key).eqNullSafe(F.col("seen_id")), "left_anti")
+        with cached(new):
+            handle(new, increment)
+            seen.merge(new.select(F.col(key).alias("seen_id")), increment)
 
+    return handle_new
 
-def first_sightings(stream: DataFrame, key: str, time: str, copies_within: str | None = None) -> DataFrame:
-    """Drop rows whose ``key`` has been seen before, in this run or an earlier one.
-
-    By default every key is remembered, so a row counts once however late it or its copy comes. ``copies_within``,
-    such as '30 days', bounds that memory by the column ``time``, at the price of dropping rows later than that.
-    """
-    if copies_within is None:
-        return stream.dropDuplicates([key])
-    timed = stream.withColumn("_seen_at", stream[time].cast("timestamp")).withWatermark("_seen_at", copies_within)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_seen_at")
 
-
-def run(
-    stream: DataFrame, output: Output, handle: Callable[[DataFrame, int], None], poll_seconds: int | None = None
-) -> None:
+def run(stream: DataFrame, output: Output, handle: Handler, poll_seconds: int | None = None) -> None:
     """Call ``handle(rows, increment)`` for each increment. After a stop, the unfinished one is offered again."""
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", output.path("progress")).trigger(**trigger)
-    # A stream cannot merge small shuffle partitions as a batch does, and keeps a state store for each.
+    # A cached increment keeps all its shuffle partitions, and Spark's default of 200 suits no cluster in particular.
     spark = stream.sparkSession
-    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}):
+    with _defaults(spark, {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
         query = writer.foreachBatch(handle).start()
     try:
         query.awaitTermination()
@@ -79,6 +71,15 @@ def run(
         query.stop()
 
 
+def _near_ids(rows: DataFrame, key: str, column: str) -> str:
+    """A condition on ``column`` that all ids of ``rows`` meet: a few tight ranges, which Parquet can skip by."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    width = ((high or 0) - (low or 0)) // (ID_RANGES - 1) + 1
+    ranges = rows.where(f"{key} IS NOT NULL").groupBy(*named(stretch=f"{key} div {width}")).agg(F.min(key), F.max(key))
+    within = (f"{column} BETWEEN {first}L AND {last}L" for _, first, last in ranges.collect())
+    return " OR ".join([f"{column} IS NULL", *within])
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the user has left open. A query copies them as it starts, so they need not outlast that."""

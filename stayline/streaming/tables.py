@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayline.functions.sql import derive, named
-from stayline.runtime import cached, local_table, parallelism
+from stayline.runtime import local_table
 from stayline.sources import files
 from stayline.sources.sinks import Output
 
+# Ways to combine the values that increments brought for one key; {0} stands for the column.
+SUM = "sum({0})"
+NEWEST = "max_by({0}, _increment)"
+
 
 class AppendedTable:
     """A table that grows by one folder per increment. A replay rewrites its own folder and so adds nothing."""
@@ -19,7 +25,7 @@ class AppendedTable:
         self._spark, self._folder, self._schema = output.spark, output.claim(name), schema
 
     def append(self, rows: DataFrame, increment: int) -> None:
-        columns = local_table(self._spark, [], self._schema).columns
+        columns = StructType.fromDDL(self._schema).names
         rows.select(*columns).write.parquet(f"{self._folder}/increment={increment}", mode="overwrite")
 
     def read(self) -> DataFrame:
@@ -29,63 +35,62 @@ class AppendedTable:
 
 
 class MergedTable:
-    """A table with one row per key, hashed into buckets on its first key column.
+    """A table with one row per key, stored as a few folders of changes that are combined when it is read.
+
+    An increment writes only its own rows. Newer folders are folded into an older one once they hold as many rows as
+    it does, so the number of folders, and the times a row is rewritten, grow with the logarithm of the table's size.
+    A manifest, written last, lists the folders: a stop in mid-write leaves the last complete table in place, and an
+    increment that the manifest already covers is skipped.
 
-    An increment writes the buckets that it touches to a new folder, and only then a manifest that says where
-    each bucket now lies. Readers follow the newest manifest. A stop in mid-write thus leaves the last complete
-    table in place, and an increment that the manifest already covers is skipped.
+    ``combine`` is ``SUM``, ``NEWEST``, or an aggregate per column that may be applied to its own results.
     """
 
-    def __init__(self, output: Output, name: str, schema: str, keys: Sequence[str], buckets: int | None = None) -> None:
-        self._spark, self._folder, self._schema, self._keys = output.spark, output.claim(name), schema, keys
+    def __init__(
+        self, output: Output, name: str, schema: str, keys: Sequence[str], combine: str | Mapping[str, str] = SUM
+    ) -> None:
+        self._spark, self._folder, self._keys = output.spark, output.claim(name), keys
+        self._schema, self._columns = f"{schema}, _increment bigint", StructType.fromDDL(schema).names
+        if isinstance(combine, str):
+            combine = {column: combine.format(column) for column in self._columns if column not in keys}
+        self._combine = {**combine, "_increment": "max(_increment)"}
         manifests = files.find(self._spark, f"{self._folder}/manifests/[0-9]*.json")
-        self._manifest = (
-            files.read_json(self._spark, manifests[-1], "The table's manifest")
-            if manifests
-            else {"increment": -1, "written_in": [None] * (buckets or parallelism(self._spark))}
-        )
-
-    def read(self, changed_in: int | None = None) -> DataFrame:
-        """The whole table, or only the buckets that one increment was the last to change."""
-        written = enumerate(self._manifest["written_in"])
-        return self._read_buckets(bucket for bucket, increment in written if changed_in in (None, increment))
-
-    def merge(self, rows: DataFrame, increment: int, combine: Mapping[str, str]) -> None:
-        """Insert new keys and update known ones.
-
-        ``combine`` gives each other column as an aggregate over a key's stored and new rows, which ``_is_new``
-        tells apart. ``rows`` should already be reduced to one per key.
-        """
-        if increment <= self._manifest["increment"]:
-            # Spark saves a stream's state only when the increment has been read to its end.
-            rows.write.format("noop").mode("overwrite").save()
+        empty = {"increment": -1, "folders": []}
+        self._manifest = files.read_json(self._spark, manifests[-1], "The table's manifest") if manifests else empty
+
+    @property
+    def is_empty(self) -> bool:
+        return not self._manifest["folders"]
+
+    def covers(self, increment: int) -> bool:
+        """Whether an increment has been merged."""
+        return increment <= self._manifest["increment"]
+
+    def read(self) -> DataFrame:
+        """The table. Files are sorted by key, so a filter on the first key column skips most of them."""
+        return self._combined(self._manifest["folders"]).select(*self._columns)
+
+    def merge(self, rows: DataFrame, increment: int) -> None:
+        """Insert new keys and update known ones. ``rows`` must hold each key once."""
+        if self.covers(increment):
             return
-        written_in = list(self._manifest["written_in"])
-        bucket = f"int(pmod(xxhash64({self._keys[0]}), {len(written_in)}))"
-        with cached(derive(rows, _is_new="true")) as changes:
-            touched = [row[0] for row in changes.selectExpr(bucket).distinct().collect()]
-            both = derive(changes.unionByName(derive(self._read_buckets(touched), _is_new="false")), bucket=bucket)
-            per_bucket = both.repartitionById(len(written_in), "bucket")
-            merged = per_bucket.groupBy("bucket", *self._keys).agg(*named(**combine))
-            merged.write.parquet(f"{self._folder}/increment={increment}", mode="overwrite", partitionBy="bucket")
-        for number in touched:
-            written_in[number] = increment
-        manifest = {"increment": increment, "written_in": written_in}
+        changes = self._write(derive(rows, _increment=f"{increment}L"), f"changes-{increment}")
+        folders = [folder for folder in (*self._manifest["folders"], changes) if folder["rows"]]
+        for place, folder in enumerate(folders):
+            if folder["rows"] <= sum(newer["rows"] for newer in folders[place + 1 :]):
+                folders[place:] = [self._write(self._combined(folders[place:]), f"folded-{increment}")]
+                break
+        manifest = {"increment": increment, "folders": folders}
         files.write_json(self._spark, f"{self._folder}/manifests/{increment:012d}.json", manifest)
         self._manifest = manifest
 
-    def add(self, counts: DataFrame, increment: int) -> None:
-        """``merge`` for a table whose other columns are all sums."""
-        self.merge(counts, increment, {name: f"sum({name})" for name in counts.columns if name not in self._keys})
-
-    def replace(self, rows: DataFrame, increment: int) -> None:
-        """``merge`` in which a new row takes the place of the stored one."""
-        newest = {name: f"max_by({name}, _is_new)" for name in rows.columns if name not in self._keys}
-        self.merge(rows, increment, newest)
+    def _write(self, rows: DataFrame, name: str) -> dict:
+        """Each task sorts and writes the rows that it already holds, so the number of files follows the data."""
+        counted, ordered = Observation(), rows.select(*self._columns, "_increment").sortWithinPartitions(*self._keys)
+        ordered.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self._folder}/{name}", mode="overwrite")
+        return {"name": name, "rows": counted.get["rows"]}
 
-    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        located = ((bucket, self._manifest["written_in"][bucket]) for bucket in buckets)
-        paths = [f"{self._folder}/increment={at}/bucket={bucket}" for bucket, at in located if at is not None]
-        if not paths:
+    def _combined(self, folders: Sequence[dict]) -> DataFrame:
+        if not folders:
             return local_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{f['name']}" for f in folders))
+        return rows.groupBy(*self._keys).agg(*named(**self._combine)) if len(folders) > 1 else rows

@@ -15,7 +15,7 @@ from stayline.sources import files
 from stayline.sources.sinks import Output
 from stayline.streaming import current_risk, intake, requests, runner
 from stayline.streaming.tables import MergedTable
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, physical_plan
 
 STREAMS = {
     requests.stream_score_requests: "score_requests",
@@ -56,15 +56,24 @@ def test_shuffled_pieces_and_a_crash_change_nothing(spark, odd_dir, tmp_path, mo
     assert_as_defined(job(spark, odd_dir, **options), job.__name__, odd_dir)
 
 
-@pytest.mark.parametrize("copies_within", [None, "1000 days"])
-def test_a_file_that_is_delivered_again_changes_nothing(spark, small_dir, tmp_path, copies_within):
-    options = {"input_path": str(tmp_path / "in"), "output_dir": str(tmp_path / "out"), "copies_within": copies_within}
+def test_a_file_that_is_delivered_again_changes_nothing(spark, small_dir, tmp_path):
+    options = {"input_path": str(tmp_path / "in"), "output_dir": str(tmp_path / "out")}
     for _ in range(2):
         land(small_dir, "batch_records", tmp_path / "in", 0, pieces=1)
         table = current_risk.upsert_current_risk(spark, small_dir, **options)
         assert_as_defined(table, "upsert_current_risk", small_dir)
 
 
+def test_requests_that_arrive_weeks_late_are_answered_exactly_once(spark, small_dir, tmp_path):
+    log = pq.read_table(f"{small_dir}/score_requests.parquet").sort_by("logged_at")
+    options = {"input_path": str(tmp_path / "in"), "output_dir": str(tmp_path / "out")}
+    (tmp_path / "in").mkdir()
+    for name, rows in (("last_week", log[len(log) * 3 // 4 :]), ("all_four_weeks", log)):
+        pq.write_table(rows, tmp_path / "in" / f"{name}.parquet")
+        answers = requests.stream_score_requests(spark, small_dir, **options)
+    assert_as_defined(answers, "stream_score_requests", small_dir)
+
+
 def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, small_dir, tmp_path):
     land(small_dir, "export_lines", tmp_path / "in", 0, pieces=2)
     counts = []
@@ -82,10 +91,18 @@ def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, small_dir,
     assert sum(counts) == len(pq.read_table(f"{small_dir}/export_lines.parquet"))
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
-    flood = spark.range(0, 30_000, 1, 1).selectExpr("if(id % 3 = 0, -1, id) AS request_id")
-    thinned = runner.thin_copies(flood, "request_id")
-    assert thinned.where("request_id > 0").count() == 20_000 and 1 <= thinned.where("request_id = -1").count() <= 3
+def test_floods_of_copies_are_thinned_before_the_shuffle_and_extreme_ids_are_remembered(spark, tmp_path):
+    met = []
+
+    def record(rows, increment):
+        assert "partial_first" in physical_plan(rows) and "Arrow" not in physical_plan(rows)
+        met.append({row.id for row in rows.collect()})
+        assert rows.count() == len(met[-1])
+
+    handle, extremes = runner.once_per_id(record, Output(spark, str(tmp_path)), "id"), [None, -(2**63), 2**63 - 1]
+    for increment, ids in [(0, [7] * 1000 + extremes), (0, [8]), (1, [*extremes, *range(10)])]:
+        handle(local_table(spark, ((number, "x") for number in ids), "id bigint, payload string"), increment)
+    assert met == [{7, *extremes}, set(range(10)) - {7}]
 
 
 def test_intake_accounts_for_every_line(spark, odd_dir, tmp_path):
@@ -102,23 +119,30 @@ def test_refused_requests_are_kept_with_their_violations(spark, odd_dir, tmp_pat
     assert quarantine["violations"].map(len).min() > 0
 
 
-def test_a_merge_is_all_or_nothing_and_rewrites_only_what_it_touches(spark, tmp_path, monkeypatch):
-    schema = "key int, n bigint"
-
+def test_a_merge_is_all_or_nothing_and_writes_only_what_it_brings(spark, tmp_path, monkeypatch):
     def reopened() -> MergedTable:
-        return MergedTable(Output(spark, str(tmp_path)), "counts", schema, ["key"], buckets=4)
+        return MergedTable(Output(spark, str(tmp_path)), "counts", "key bigint, n bigint", ["key"])
+
+    def every(step: int):
+        return spark.range(0, 2000, step).selectExpr("id AS key", "1L AS n")
+
+    def rows_written(pattern: str) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "counts").glob(f"{pattern}/*.parquet"))
 
     def fail(*_):
         raise OSError("stopped before the manifest was written")
 
-    first, second = local_table(spark, [(key, 1) for key in range(20)], schema), local_table(spark, [(3, 5)], schema)
-    reopened().add(first, 0)
+    reopened().merge(every(1), 0)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="manifest"):
         patch.setattr(files, "write_json", fail)
-        reopened().add(second, 1)
-    assert sorted(reopened().read().collect()) == first.collect()
+        reopened().merge(every(100), 1)
+    assert sorted(reopened().read().collect()) == every(1).collect()
 
     for _ in range(2):
-        reopened().add(second, 1)
-    assert dict(reopened().read().collect()) == {**dict(first.collect()), 3: 6}
-    assert len(list((tmp_path / "counts" / "increment=1").glob("bucket=*"))) == 1
+        reopened().merge(every(100), 1)
+    assert dict(reopened().read().collect()) == {key: 1 + (key % 100 == 0) for key in range(2000)}
+    assert rows_written("*-1") == 20
+
+    reopened().merge(every(1), 2)
+    assert dict(reopened().read().collect()) == {key: 2 + (key % 100 == 0) for key in range(2000)}
+    assert all("folded-2" in file for file in reopened().read().inputFiles())
