@@ -124,8 +124,11 @@ class LinearEnsemble:
     def score_keeping_inputs(self, records: DataFrame) -> DataFrame:
         """``score``, with the helper columns of ``inputs`` left in place for further use."""
         rounded = derive(self._with_probabilities(records), churn_probability=rounded_probability("_probability"))
-        tier = risk_tier("churn_probability", self.threshold)
-        return derive(rounded, risk_tier=tier, model_version=lit(self.version))
+        return self.with_verdict(rounded)
+
+    def with_verdict(self, scored: DataFrame) -> DataFrame:
+        """Add ``risk_tier`` and ``model_version`` to rows that have their ``churn_probability``."""
+        return derive(scored, risk_tier=risk_tier("churn_probability", self.threshold), model_version=lit(self.version))
 
     def explain(self, records: DataFrame) -> DataFrame:
         """Add the first member's ``contributions``, one per term in log-odds, and its ``margin``."""

@@ -7,6 +7,7 @@ derivatives of every fit together, and about seven such passes solve them all.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -24,11 +25,14 @@ from stayline.functions.sql import add_up, array, derive, named, unfused
 from stayline.models import newton
 from stayline.models.calibrators import SigmoidCalibrator
 from stayline.models.linear import LinearEnsemble, Member, Term
-from stayline.models.validation import CARRIED, EACH_FOLD, Holdout, require_both_classes
+from stayline.models.validation import CARRIED, Holdout, each_fold, require_both_classes
 from stayline.operators.preprocessing import Encoding
 from stayline.operators.sampling import balanced_weights
 from stayline.runtime import cached, concurrently, local_table
-from stayline.settings import MODEL_VERSION
+from stayline.settings import FOLDS, MODEL_VERSION
+
+# The Hessians of more tasks than this are added up in two levels.
+_FAN_IN = 256
 
 
 @dataclass(frozen=True)
@@ -59,20 +63,23 @@ class LogisticLearner:
     """Minimises the class-balanced log loss plus half the squared coefficients, the intercept excepted.
 
     Numbers are standardised on each model's own training rows, and one-hot entries are left as they are.
+    ``new_levels`` names, by feature, values that get a term although they are not declared.
     """
 
     features: FeatureSet = BLIND_FEATURES
+    new_levels: Mapping[str, Sequence[str]] | None = None
 
     def fit(self, rows: DataFrame, holdouts: Sequence[Holdout]) -> list[LogisticFit]:
-        design = _Design(Encoding.declared(self.features))
+        design = _Design(Encoding.declared(self.features, self.new_levels))
         with cached(rows.select("fold", "part", "y_true", *named(**design.columns))) as table:
             problems = _pose_problems(table, design, holdouts)
             starts = {no: np.zeros(design.width) for no in range(len(problems))}
-            solved = newton.minimise(lambda trials: _derivatives(table, design, problems, trials), starts)
+            tasks = rows.rdd.getNumPartitions()
+            solved = newton.minimise(lambda trials: _derivatives(table, tasks, design, problems, trials), starts)
         return [LogisticFit(problem.encoding, tuple(solved[no].tolist())) for no, problem in enumerate(problems)]
 
     def score_withheld(self, rows: DataFrame, holdouts: Sequence[Holdout], models: Sequence[LogisticFit]) -> DataFrame:
-        design = _Design(Encoding.declared(self.features))
+        design = _Design(Encoding.declared(self.features, self.new_levels))
         scorers = array(f"if({holdout.withheld}, {no}, -1)" for no, holdout in enumerate(holdouts))
         compact = rows.select(*CARRIED, *named(**design.columns, members=f"array_remove({scorers}, {unfused('-1')})"))
         pairs = derive(compact, member="explode_outer(members)")
@@ -82,18 +89,26 @@ class LogisticLearner:
         return pairs.join(F.broadcast(weights), "member").select(*CARRIED, "member", *probability)
 
 
-def fit_champion(rows: DataFrame, version: str = MODEL_VERSION) -> LinearEnsemble:
+def fit_champion(rows: DataFrame, version: str = MODEL_VERSION, folds: int = FOLDS) -> LinearEnsemble:
     """One logistic member per fold, blind to protected attributes and sigmoid-calibrated on the fold it left out."""
-    learner = LogisticLearner(BLIND_FEATURES)
+    return fit_and_validate(rows, LogisticLearner(BLIND_FEATURES), version, folds)[0]
+
+
+def fit_and_validate(
+    rows: DataFrame, learner: LogisticLearner, version: str, folds: int = FOLDS
+) -> tuple[LinearEnsemble, DataFrame]:
+    """An ensemble like the champion, and every row's calibrated ``prob`` from the member that was not fitted on it."""
+    holdouts = each_fold(folds)
     fits, fills = concurrently(
-        rows.sparkSession, [lambda: learner.fit(rows, EACH_FOLD), lambda: Encoding.fit(rows, learner.features)]
+        rows.sparkSession, [lambda: learner.fit(rows, holdouts), lambda: Encoding.fit(rows, learner.features)]
     )
-    calibrator = SigmoidCalibrator.fit(learner.score_withheld(rows, EACH_FOLD, fits), len(fits))
+    scores = learner.score_withheld(rows, holdouts, fits)
+    calibrator = SigmoidCalibrator.fit(scores, len(fits))
     members = (
         replace(fit.as_member(fills), cal_slope=slope, cal_shift=shift)
         for fit, (slope, shift) in zip(fits, calibrator.lines)
     )
-    return LinearEnsemble(version, tuple(members))
+    return LinearEnsemble(version, tuple(members)), calibrator.apply(scores, "prob")
 
 
 class _Design:
@@ -156,7 +171,7 @@ def _pose_problems(table: DataFrame, design: _Design, holdouts: Sequence[Holdout
 
 
 def _derivatives(
-    table: DataFrame, design: _Design, problems: Sequence[_Problem], trials: newton.Points
+    table: DataFrame, tasks: int, design: _Design, problems: Sequence[_Problem], trials: newton.Points
 ) -> newton.Derivatives:
     """One pass: every task sums loss, gradient and Hessian per model over its rows, and Spark adds up the tasks."""
     models = {no: (problems[no].holdout, problems[no].class_weights, point) for no, point in trials.items()}
@@ -173,7 +188,10 @@ def _derivatives(
         yield pa.record_batch({"model": list(sums), "sums": list(sums.values())})
 
     per_task = table.mapInArrow(sum_task, "model bigint, sums array<double>")
-    totals = per_task.groupBy("model").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))))
+    added = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    if tasks > _FAN_IN:
+        per_task = per_task.groupBy("model", F.spark_partition_id() % math.isqrt(tasks)).agg(added)
+    totals = per_task.groupBy("model").agg(added)
     derivatives = {}
     for no, sums in totals.collect():
         loss, gradient, hessian = np.split(np.array(sums), [1, 1 + width])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,42 +45,31 @@ class Explainer:
 
     @classmethod
     def deployed(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Explainer:
-        """``LinearEnsemble.deployed`` with the data folder's ``reason_rules``, or else those published with it."""
-        has_own_rules = files.exists(spark, table_path(data_dir, "reason_rules"))
-        rules_dir = model_dir if model_dir and not has_own_rules else data_dir
-        model, rows = concurrently(
-            spark,
-            [
-                lambda: LinearEnsemble.deployed(spark, data_dir, model_dir),
-                lambda: read_model_table(spark, rules_dir, "reason_rules"),
-            ],
-        )
-        return cls(model, [ReasonRule(*fields) for _, *fields in rows])
+        """``LinearEnsemble.deployed`` with the ``deployed_rules``."""
+        loads = [partial(load, spark, data_dir, model_dir) for load in (LinearEnsemble.deployed, deployed_rules)]
+        return cls(*concurrently(spark, loads))
 
     def score(self, records: DataFrame, top: int = REASONS_SHOWN) -> DataFrame:
         """Add the columns of ``LinearEnsemble.score`` and the ``top`` reasons as ``reason_groups`` and ``sentences``.
 
         All of it is computed within the row, and columns that a caller drops are never computed.
         """
-        scored = self.model.score_keeping_inputs(records)
+        groups = _words(self._group_no, "_group_nos", top)
+        worded = derive(self.rate(records, top), reason_groups=groups, sentences=self.sentences(top))
+        return only_adding(worded, records, *VERDICT, "reason_groups", "sentences")
+
+    def rate(self, records: DataFrame, top: int = REASONS_SHOWN) -> DataFrame:
+        """``score`` with the reasons still as numbers, in ``_group_nos`` and ``_sentence_nos``."""
         ordered = f"sort_array({self._candidates(top)})"
+        scored = self.model.score_keeping_inputs(records)
         listed = derive(scored, _groups=f"{ordered}.group_no", _sentences=f"{ordered}.sentence_no")
-        leading = derive(listed, _leading=f"slice(array_distinct(_groups), 1, {top})")
-
-        def for_leading_groups(texts: Iterable[str], number: Callable[[str], str]) -> str:
-            """Spelt out per place, since ``transform`` would run its function interpreted."""
-            known = f"cast({lit(list(texts))} AS array<string>)"
-            per_place = (f"get({known}, {number(f'get(_leading, {place})')})" for place in range(top))
-            return f"slice({array(per_place)}, 1, size(_leading))"
-
-        worded = derive(
-            leading,
-            reason_groups=for_leading_groups(self._group_no, lambda group: group),
-            sentences=for_leading_groups(
-                self._sentence_no, lambda group: f"get(_sentences, int(array_position(_groups, {group})) - 1)"
-            ),
-        )
-        return only_adding(worded, records, *VERDICT, "reason_groups", "sentences")
+        leading = derive(listed, _group_nos=f"slice(array_distinct(_groups), 1, {top})")
+        strongest = _each("_group_nos", top, lambda group: f"get(_sentences, int(array_position(_groups, {group})) - 1)")
+        return only_adding(derive(leading, _sentence_nos=strongest), records, *VERDICT, "_group_nos", "_sentence_nos")
+
+    def sentences(self, top: int = REASONS_SHOWN) -> str:
+        """The wording of the ``_sentence_nos`` that ``rate`` adds."""
+        return _words(self._sentence_no, "_sentence_nos", top)
 
     def _candidates(self, top: int) -> str:
         """An array with the row's candidate of every term that stands a chance of being reported."""
@@ -112,16 +102,7 @@ class Explainer:
 
     def _numeric_candidate(self, term: Term) -> str:
         value, contribution = self._inputs.number(term), self._inputs.numeric_contribution(term)
-        cases = []
-        for rule in self._rules:
-            if rule.term_name == term.term_name:
-                conditions = {
-                    "always": "true",
-                    "negative": f"{contribution} < 0",
-                    "at_most": f"{value} <= {lit(rule.cutoff)}",
-                    "above": f"{value} > {lit(rule.cutoff)}",
-                }
-                cases.append((conditions.get(rule.applies, "false"), rule))
+        cases = [(rule.condition(value, contribution), rule) for rule in self._rules if rule.term_name == term.term_name]
         groups = " ".join(f"WHEN {holds} THEN {self._group_no[rule.reason_group]}" for holds, rule in cases)
         sentences = " ".join(f"WHEN {holds} THEN {self._sentence_no[rule.sentence]}" for holds, rule in cases)
         return struct(
@@ -132,11 +113,28 @@ class Explainer:
         )
 
 
+def deployed_rules(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> list[ReasonRule]:
+    """The data folder's ``reason_rules`` in order, or else those published in ``model_dir``."""
+    has_own_rules = files.exists(spark, table_path(data_dir, "reason_rules"))
+    rules_dir = model_dir if model_dir and not has_own_rules else data_dir
+    return [ReasonRule(*fields) for _, *fields in read_model_table(spark, rules_dir, "reason_rules")]
+
+
 def reason_columns(sentences: str) -> dict[str, str]:
     """A list of sentences as ``reason_1``, ``reason_2``, ... for flat files; empty text where there are fewer."""
     return {f"reason_{no + 1}": f"coalesce(get({sentences}, {no}), '')" for no in range(REASONS_SHOWN)}
 
 
+def _words(texts: Iterable[str], numbers: str, top: int) -> str:
+    known = f"cast({lit(list(texts))} AS array<string>)"
+    return _each(numbers, top, lambda number: f"get({known}, {number})")
+
+
+def _each(items: str, top: int, function: Callable[[str], str]) -> str:
+    """Map an array of at most ``top`` items. Spelt out per place, since ``transform`` would run interpreted."""
+    return f"slice({array(function(f'get({items}, {place})') for place in range(top))}, 1, size({items}))"
+
+
 def _weakest_needed(best_by_feature: list[list[_Candidate]], top: int) -> _Candidate | None:
     """A candidate that no reported reason can be weaker than, if one can be proven; it keeps per-row sorts short.
 

@@ -7,110 +7,86 @@ polynomial in t (Owen, 1972). A few quadrature points evaluate it exactly, in on
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from stayline.functions.sql import derive, lit
-from stayline.runtime import job_folder, spread
+from stayline.functions.features import with_features
+from stayline.functions.sql import derive, lit, only_adding
+from stayline.models.boosting import Binning, Trees
+from stayline.models.trees import TreeEnsemble, row_function
 
-MAX_NODES = 1_000_000
+ATTRIBUTED = ("base_value", "attributions", "margin")
 
 
 class Node(NamedTuple):
-    """A leaf with its log-odds, or a split on one vector entry. One-hot entries share their feature's number."""
+    """A leaf with its log-odds, or a split on a feature."""
 
     rows: int
     log_odds: float
-    entry: int = -1
+    split: int = -1
     feature: int = -1
-    goes_left: tuple[float, ...] = ()
-    is_categorical: bool = False
     children: tuple[Node, ...] = ()
 
 
-def attributions(customers: DataFrame, model: PipelineModel, key: str = "customer_id") -> DataFrame:
-    """Per customer, the ``base_value`` and a map of ``attributions`` by feature; together they give the ``margin``."""
-    spark = customers.sparkSession
-    *preparation, encoder, boosted = model.stages
-    entries = encoder.entry_features
-    names = list(dict.fromkeys(entries))
-    trees, depth = read_trees(spark, boosted, [names.index(name) for name in entries]), boosted.getMaxDepth()
-
-    def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch["values"].flatten().to_numpy().reshape(len(batch), len(entries)).T.copy()
-            shares = np.zeros((len(names), len(batch)))
-            for tree in trees:
-                _add_shares(shares, tree, values, depth)
-            yield pa.record_batch({key: batch[key], "shares": list(shares.T)})
-
-    vectors = PipelineModel([*preparation, encoder]).transform(spread(customers, key))
-    encoded = vectors.select(key, vector_to_array("features").alias("values"))
-    shared = encoded.mapInArrow(attribute, f"{key} {dict(customers.dtypes)[key]}, shares array<double>")
-    base_value = lit(sum(map(_expected_value, trees)))
-    return derive(
-        shared,
+def attributions(records: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
+    """Add the first member's ``base_value`` and map of ``attributions`` by feature; they add up to its ``margin``."""
+    encoding, model = ensemble.encoding, ensemble.members[0]
+    names = [column.name for column in (*encoding.numeric, *encoding.categorical)]
+
+    def attribute(values: np.ndarray) -> np.ndarray:
+        shares, cells = np.zeros(values.shape[::-1]), model.binning.cells(values)
+        for tree in linked_trees(model):
+            _add_shares(shares, tree, model.binning, cells, depth=model.splits.shape[1].bit_length() - 2)
+        return shares.T
+
+    base_value = lit(model.prior + sum(map(_expected_value, linked_trees(model))))
+    shared = derive(
+        with_features(records).withColumn("_shares", row_function(attribute, encoding.indexed())),
         base_value=base_value,
-        attributions=f"map_from_arrays({lit(names)}, shares)",
-        margin=f"aggregate(shares, {base_value}, (total, share) -> total + share)",
-    ).drop("shares")
-
-
-def read_trees(spark: SparkSession, model: GBTClassificationModel, feature_of: Sequence[int]) -> list[Node]:
-    """The nodes are not exposed to Python, but a saved model holds them as a Parquet table."""
-    if model.totalNumNodes > MAX_NODES:
-        raise ValueError(f"A model of more than {MAX_NODES:,} nodes is too large to send to every task")
-    folder = job_folder(spark, None, "trees")
-    model.save(folder)
-    nodes = defaultdict(dict)
-    for tree_no, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
-        nodes[tree_no][node.id] = node
-
-    def build(tree_no: int, node_id: int, weight: float) -> Node:
-        node = nodes[tree_no][node_id]
-        if node.leftChild < 0:
-            return Node(node.rawCount, weight * node.prediction)
-        entry, goes_left, categories = node.split
-        children = tuple(build(tree_no, child, weight) for child in (node.leftChild, node.rightChild))
-        rows = sum(child.rows for child in children)
-        return Node(rows, 0.0, entry, feature_of[entry], tuple(goes_left), categories >= 0, children)
-
-    # MLlib's trees add up to half the log-odds.
-    return [build(tree_no, 0, 2 * weight) for tree_no, weight in enumerate(model.treeWeights)]
+        attributions=f"map_from_arrays({lit(names)}, _shares)",
+        margin=f"aggregate(_shares, {base_value}, (total, share) -> total + share)",
+    )
+    return only_adding(shared, records, *ATTRIBUTED)
+
+
+def linked_trees(model: Trees) -> list[Node]:
+    """The root of each tree."""
+
+    def build(tree: int, node: int) -> Node:
+        split = int(model.splits[tree, node])
+        if split < 0:
+            return Node(int(model.rows[tree, node]), float(model.log_odds[tree, node]))
+        left, right = build(tree, 2 * node), build(tree, 2 * node + 1)
+        return Node(left.rows + right.rows, 0.0, split, int(model.binning.features[split]), (left, right))
+
+    return [build(tree, 1) for tree in range(len(model.splits))]
 
 
 def _expected_value(node: Node) -> float:
     return node.log_odds + sum(child.rows / node.rows * _expected_value(child) for child in node.children)
 
 
-def _add_shares(shares: np.ndarray, root: Node, values: np.ndarray, depth: int) -> None:
-    """Add one tree's attributions to ``shares``, which like ``values`` has a column per customer."""
+def _add_shares(shares: np.ndarray, root: Node, binning: Binning, cells: np.ndarray, depth: int) -> None:
+    """Add one tree's attributions to ``shares``, which has a row per feature and a column per customer."""
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
-    t, weights = (points[:, None] + 1) / 2, weights / 2
+    t, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
 
     def walk(node: Node, arrival: np.ndarray, met: dict[int, tuple]) -> np.ndarray:
         """The expected log-odds below ``node``, given the chance of ``arrival`` and the features met on the way."""
         if not node.children:
             return node.log_odds * arrival
-        column = values[node.entry]
-        left = np.isin(column, node.goes_left) if node.is_categorical else column <= node.goes_left[0]
+        right = binning.goes_right(cells, node.split)
         followed_before, flow_before, chance_before, effect_before = met.get(node.feature, (True, 1.0, 1.0, 0.0))
         total = 0.0
-        for child, agrees in zip(node.children, (left, ~left)):
+        for child, agrees in zip(node.children, (~right, right)):
             followed, flow = followed_before & agrees, flow_before * child.rows / node.rows
             chance = flow + t * (followed - flow)
             effect = (followed - flow) / chance
             state = {**met, node.feature: (followed, flow, chance, effect)}
             below = walk(child, arrival * chance / chance_before, state)
-            shares[node.feature] += weights @ (below * (effect - effect_before))
+            shares[node.feature] += (weights * below * (effect - effect_before)).sum(axis=0)
             total = total + below
         return total
 

@@ -53,13 +53,6 @@ class FeatureEncoderModel(Model, _HasLayout, DefaultParamsReadable, DefaultParam
     def encoding(self) -> Encoding:
         return Encoding.from_json(self.getOrDefault(self.statistics))
 
-    @property
-    def entry_features(self) -> list[str]:
-        """The feature from which each entry of the vector comes."""
-        encoding, indexed = self.encoding, self.getOrDefault(self.layout) == "indexed"
-        categorical = (c.name for c in encoding.categorical for _ in range(1 if indexed else len(c.levels)))
-        return [*(column.name for column in encoding.numeric), *categorical]
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         encoding, layout = self.encoding, self.getOrDefault(self.layout)
         if layout == "indexed":

@@ -41,7 +41,14 @@ class Holdout:
         return (fold != self.fold) & (part != self.part)
 
 
-EACH_FOLD = tuple(Holdout(fold) for fold in range(1, FOLDS + 1))
+def each_fold(folds: int = FOLDS) -> list[Holdout]:
+    """The holdouts of plain cross-validation."""
+    return [Holdout(fold) for fold in range(1, folds + 1)]
+
+
+def each_part(folds: int = FOLDS, parts: int = FOLDS) -> list[Holdout]:
+    """The holdouts of nested calibration."""
+    return [Holdout(fold, part) for fold in range(1, folds + 1) for part in range(1, parts + 1)]
 
 
 class Learner(Protocol):
@@ -54,9 +61,9 @@ class Learner(Protocol):
         """Every model's withheld rows, as the ``CARRIED`` columns, the model's number ``member`` and ``prob``."""
 
 
-def training_rows(customers: DataFrame, seed: int = SEED, parts: int = FOLDS) -> DataFrame:
+def training_rows(customers: DataFrame, seed: int = SEED, parts: int = FOLDS, folds: int = FOLDS) -> DataFrame:
     """Deal clean customers into stratified folds and parts, once for all the fits that follow."""
-    return materialize(_labelled(stratified_folds(customers, FOLDS, seed, parts)))
+    return materialize(_labelled(stratified_folds(customers, folds, seed, parts)))
 
 
 def unfolded_rows(customers: DataFrame) -> DataFrame:
@@ -70,25 +77,31 @@ def require_both_classes(sizes: Sequence[float]) -> None:
         raise ValueError("A churn model needs both stayers and churners, got {:.0f} and {:.0f}".format(*sizes))
 
 
-def out_of_fold(rows: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
+def out_of_fold(rows: DataFrame, learners: Mapping[str, Learner], folds: int = FOLDS) -> DataFrame:
     """Per ``experiment``, every customer's ``prob`` from a model that never saw their fold."""
 
     def run(name: str, learner: Learner) -> DataFrame:
-        scores = learner.score_withheld(rows, EACH_FOLD, learner.fit(rows, EACH_FOLD))
+        scores = learner.score_withheld(rows, each_fold(folds), learner.fit(rows, each_fold(folds)))
         return scores.selectExpr(f"{lit(name)} AS experiment", *CARRIED, "prob")
 
     experiments = concurrently(rows.sparkSession, [partial(run, *entry) for entry in learners.items()])
     return materialize(reduce(DataFrame.union, experiments))
 
 
-def calibrated_out_of_fold(rows: DataFrame, learner: Learner, methods: Sequence[str], parts: int = FOLDS) -> DataFrame:
+def calibrated_out_of_fold(
+    rows: DataFrame, learner: Learner, methods: Sequence[str], parts: int = FOLDS, folds: int = FOLDS
+) -> DataFrame:
     """Every customer's calibrated probability by each method, in ``prob_<method>``.
 
     It is the mean of ``parts`` members. None has seen the customer's fold, and each is calibrated on the part
     that it was not fitted on. The methods share the members.
     """
-    holdouts = [Holdout(outer.fold, part) for outer in EACH_FOLD for part in range(1, parts + 1)]
-    scores = learner.score_withheld(rows, holdouts, learner.fit(rows, holdouts))
+    holdouts = each_part(folds, parts)
+    return calibrate_nested(learner.score_withheld(rows, holdouts, learner.fit(rows, holdouts)), holdouts, methods)
+
+
+def calibrate_nested(scores: DataFrame, holdouts: Sequence[Holdout], methods: Sequence[str]) -> DataFrame:
+    """``calibrated_out_of_fold``, given the withheld scores of the models of ``each_part``."""
     is_test = f"fold = {lit([holdout.fold for holdout in holdouts])}[member]"
     tested = scores.where(is_test)
     for method in methods:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from stayline.functions.features import TENURE_BUCKETS
+from stayline.functions.sql import lit
 from stayline.schema import ADD_ONS
 
 
@@ -18,6 +19,16 @@ class ReasonRule:
     reason_group: str
     sentence: str
 
+    def condition(self, number: str, contribution: str) -> str:
+        """Whether the rule applies, given expressions for the customer's own number and the term's contribution."""
+        conditions = {
+            "always": "true",
+            "negative": f"{contribution} < 0",
+            "at_most": f"{number} <= {lit(self.cutoff)}",
+            "above": f"{number} > {lit(self.cutoff)}",
+        }
+        return conditions.get(self.applies, "false")
+
 
 # Sentences that depend on the customer's own value. They come first, so they win where they apply.
 _CONDITIONAL = (

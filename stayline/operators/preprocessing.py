@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -87,11 +88,12 @@ class Encoding:
         return cls(tuple(NumericColumn(name, *fitted.get(name, ())) for name in features.numeric), tuple(categorical))
 
     @classmethod
-    def declared(cls, features: FeatureSet) -> Encoding:
-        """An encoding for clean rows that learns nothing from them: the allowed levels, and numbers as they are."""
+    def declared(cls, features: FeatureSet, new_levels: Mapping[str, Sequence[str]] | None = None) -> Encoding:
+        """An encoding that learns nothing from rows: numbers as they are, and the allowed levels plus any new ones."""
+        levels = {name: {*LEVELS[name], *(new_levels or {}).get(name, ())} for name in features.categorical}
         return cls(
             tuple(NumericColumn(name) for name in features.numeric),
-            tuple(CategoricalColumn(name, tuple(sorted(LEVELS[name]))) for name in features.categorical),
+            tuple(CategoricalColumn(name, tuple(sorted(levels[name]))) for name in features.categorical),
         )
 
     @classmethod
@@ -105,6 +107,13 @@ class Encoding:
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
+    def filled_like(self, fitted: Encoding) -> Encoding:
+        """The same levels and scaling, with the fill values of another encoding of the same features."""
+        return Encoding(
+            tuple(replace(own, fill=other.fill) for own, other in zip(self.numeric, fitted.numeric)),
+            tuple(replace(own, fill=other.fill) for own, other in zip(self.categorical, fitted.categorical)),
+        )
+
     @property
     def positions(self) -> list[str]:
         """The name of each entry of a dense vector, such as 'tenure' or 'contract=Two year'."""

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.sql import derive, lit, named
+from stayline.functions.features import DERIVED
+from stayline.functions.sql import array, derive, lit, named
 from stayline.models import shapley
 from stayline.models.linear import LinearEnsemble
-from stayline.models.reasons import Explainer
-from stayline.models.trees import BoostedTrees, TreeEnsemble, TreeLearner
+from stayline.models.reasons import REASONS_SHOWN, Explainer, deployed_rules
+from stayline.models.tree_reasons import REASON_LISTS, with_reasons
+from stayline.models.trees import TreeEnsemble, TreeLearner, load_settings
 from stayline.models.validation import unfolded_rows
 from stayline.operators.ordering import top_rows
 from stayline.plans import inputs
-from stayline.runtime import concurrently, materialize
+from stayline.runtime import concurrently, materialize, spread
+from stayline.schema import ATTRIBUTES
 from stayline.settings import SEED
 from stayline.sources.sinks import Output, report_rows
 
@@ -91,21 +94,56 @@ def boosted_tree_attributions(
     Explains the first member of the runner-up published in ``model_dir``, or else fits the model on all customers.
     Every customer's attributions, base value and margin are written to ``customer_attributions``.
     """
-    rows = unfolded_rows(inputs.customers(spark, data_dir))
-    if model_dir:
-        model = TreeEnsemble.load(spark, f"{model_dir}/runner_up")
-    else:
-        model = TreeEnsemble.fit(rows, TreeLearner(BoostedTrees.load(spark, settings_path), seed=seed))
+    model = _boosted_model(spark, data_dir, model_dir, settings_path, seed)
+    attributed = shapley.attributions(spread(materialize(inputs.customers(spark, data_dir)), "customer_id"), model)
     output = Output.for_job(spark, output_dir, "boosted_tree_attributions")
-    written = output.table("customer_attributions", shapley.attributions(rows, model.members[0]))
+    written = output.table("customer_attributions", attributed.select("customer_id", *shapley.ATTRIBUTED))
     per_feature = written.selectExpr("explode(attributions) AS (feature, attribution)")
     means = _mean_effects(per_feature, "feature", "attribution")
     return derive(means, importance_rank="row_number() OVER (ORDER BY mean_abs_attribution DESC, feature)")
 
 
+def boosted_reason_codes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    settings_path: str | None = None,
+    reasons: int = REASONS_SHOWN,
+    seed: int = SEED,
+) -> DataFrame:
+    """Give agents each record's strongest distinct reasons by the boosted model, quoting its own tenure or bill.
+
+    The model is that of ``boosted_tree_attributions``. ``attributions`` lists the 19 attributes in table order and
+    then the eight retention features; with ``base_value`` they add up to ``margin``.
+    """
+    rules, records = deployed_rules(spark, data_dir, model_dir), inputs.records_to_score(spark, data_dir)
+    attributed = shapley.attributions(records, _boosted_model(spark, data_dir, model_dir, settings_path, seed))
+    in_order = array(f"attributions[{lit(name)}]" for name in (*ATTRIBUTES, *DERIVED))
+    return with_reasons(attributed, rules, reasons).selectExpr(
+        "record_id", "margin", "base_value", f"{in_order} AS attributions", *REASON_LISTS
+    )
+
+
+def _boosted_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, settings_path: str | None, seed: int
+) -> TreeEnsemble:
+    if model_dir:
+        return TreeEnsemble.load(spark, f"{model_dir}/runner_up")
+    learner = TreeLearner(load_settings(spark, settings_path), seed=seed)
+    return TreeEnsemble.fit(unfolded_rows(inputs.customers(spark, data_dir)), learner)
+
+
 def _mean_effects(effects: DataFrame, key: str, effect: str) -> DataFrame:
     means = {f"mean_abs_{effect}": f"avg(abs({effect}))", f"mean_{effect}": f"avg({effect})"}
     return effects.groupBy(key).agg(*named(**means))
 
 
-JOBS = (feature_contributions, reason_codes, reason_mix_by_tier, explain_model_report, boosted_tree_attributions)
+JOBS = (
+    feature_contributions,
+    reason_codes,
+    reason_mix_by_tier,
+    explain_model_report,
+    boosted_tree_attributions,
+    boosted_reason_codes,
+)

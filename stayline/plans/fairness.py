@@ -10,7 +10,7 @@ from stayline.functions.features import ALL_FEATURES, BLIND_FEATURES
 from stayline.functions.sql import derive, lit, named, one_of
 from stayline.models.linear import LinearEnsemble
 from stayline.models.logistic import LogisticLearner
-from stayline.models.trees import BoostedTrees, TreeLearner
+from stayline.models.trees import TreeLearner, load_settings
 from stayline.models.validation import calibrated_out_of_fold, out_of_fold, training_rows
 from stayline.operators import fairness
 from stayline.plans import inputs
@@ -59,7 +59,7 @@ def ablate_protected_attributes(
 
     Both runs' measures are written to ``fold_measures`` and ``cv_summary``.
     """
-    settings = BoostedTrees.load(spark, settings_path)
+    settings = load_settings(spark, settings_path)
     learners = {
         "full": TreeLearner(settings, ALL_FEATURES, seed=seed),
         "blind": TreeLearner(settings, BLIND_FEATURES, seed=seed),
