@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stayline.functions.numbers import decimal_number, matches
 from stayline.functions.risk import IDENTIFIED
 from stayline.functions.sql import add_up, derive, lit, named, one_of
 from stayline.operators.ordering import top_rows
@@ -63,6 +64,20 @@ def require_cleanable(snapshot: DataFrame) -> None:
     require_complete(raw, "The snapshot")
 
 
+def with_numbers(records: DataFrame) -> DataFrame:
+    """Read a total and a label that came as text.
+
+    A total of only white space is a new customer's 0, as in training. Labels may be 'Yes' and 'No' or numbers.
+    Anything else is a missing value.
+    """
+    readings = {
+        "total_charges": f"if({matches('total_charges', r'\s+')}, 0D, {decimal_number('total_charges', padded=True)})",
+        "churn": "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 ELSE try_cast(churn AS int) END",
+    }
+    changes = {name: sql for name, sql in readings.items() if (name, "string") in records.dtypes}
+    return derive(records, **changes) if changes else records
+
+
 def latest_records(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each identified customer's newest record within each group. Older ones are shed before the shuffle."""
     newest_first = [f"{name} DESC" for name in ("batch_month", "received_at", "record_id") if name not in by]

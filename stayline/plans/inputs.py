@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline.functions.sql import one_of
 from stayline.models.linear import LinearEnsemble
 from stayline.models.reasons import Explainer
-from stayline.operators.cleaning import clean_customers
+from stayline.operators.cleaning import clean_customers, with_numbers
 from stayline.operators.metrics import usable
 from stayline.runtime import spread
-from stayline.schema import CUSTOMER_TYPES, SNAPSHOT_TYPES, YES_NO
-from stayline.sources.tables import is_parquet, read_path, read_table, require_columns
+from stayline.schema import CUSTOMER_TYPES, SNAPSHOT_TYPES, TABLES, YES_NO
+from stayline.sources.tables import is_parquet, read_path, read_table, require_columns, table_path
 
 
 def snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -29,8 +29,14 @@ def customers(spark: SparkSession, data_dir: str, path: str | None = None) -> Da
 
 
 def records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """All uploaded records, valid or not."""
-    return read_table(spark, data_dir, "batch_records", path)
+    """All uploaded records, valid or not, with the total and the label as numbers."""
+    return with_numbers(uploads(spark, data_dir, path))
+
+
+def uploads(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The uploaded records as they were sent. In a file at ``path`` the total and the label may be raw text."""
+    as_sent = {**TABLES["batch_records"], **SNAPSHOT_TYPES}
+    return read_path(spark, path or table_path(data_dir, "batch_records"), as_sent, "Input for 'batch_records'")
 
 
 def records_to_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.functions.sql import derive
-from stayline.models.linear import LinearEnsemble
+from stayline.functions.sql import derive, only_adding
+from stayline.models.linear import VERDICT, LinearEnsemble
 from stayline.models.reasons import Explainer, reason_columns
 from stayline.operators import campaign, serving
+from stayline.operators.cleaning import with_numbers
 from stayline.operators.ordering import rank, top_rows
 from stayline.plans import inputs
-from stayline.runtime import concurrently, leaves_cores_idle, materialize, parallelism, spread
+from stayline.runtime import concurrently, leaves_cores_idle, lookup_side, materialize, parallelism, spread
 from stayline.sources.requests import BATCH, calls_to, request_records
 from stayline.sources.sinks import Output, report_rows
 from stayline.sources.tables import read_table
 
 RISKIEST_FIRST = ("churn_probability DESC", "record_id")
 
-# A plain customer file is taken as one batch, whose records are numbered in file order.
-_UPLOAD_DEFAULTS = {"record_id": "monotonically_increasing_id() + 1", "batch_id": "1L", "customer_id": "string(NULL)"}
+# The records of a plain customer file are numbered in file order.
+_UPLOAD_DEFAULTS = {"record_id": "monotonically_increasing_id() + 1", "customer_id": "string(NULL)"}
 _HEADLINE = ("record_id", "customer_id", "churn_probability", "risk_tier", "contract", "monthly_charges")
 
 
@@ -40,14 +41,20 @@ def score_batch_files(
 ) -> DataFrame:
     """Score uploaded customer files, and rank each file's records with their tiers and reasons.
 
-    Writes ``scored.csv``, with the input columns and in batch and rank order, and ``summary.json``, with the tier
-    counts and the ``top_n`` riskiest records.
+    Files without a ``batch_id`` are one batch each, numbered in the order of their paths. Writes ``scored.csv``, with
+    the input columns and in batch and rank order, and ``summary.json``, with the tier counts and the ``top_n``
+    riskiest records.
     """
-    explainer, uploads = Explainer.deployed(spark, data_dir, model_dir), inputs.records(spark, data_dir, input_path)
-    records = derive(uploads, **{name: sql for name, sql in _UPLOAD_DEFAULTS.items() if name not in uploads.columns})
+    explainer = Explainer.deployed(spark, data_dir, model_dir)
+    sent = spread(_with_ids(inputs.uploads(spark, data_dir, input_path)), "record_id")
+    # The model reads the total and the label as numbers, while the export shows them as they were sent.
+    scored = explainer.rate(with_numbers(sent.select("*", F.struct("*").alias("_sent"))))
+    # Only numbers cross the shuffle; tiers and sentences are put into words afterwards.
+    narrow = materialize(scored.select(*_input_columns(sent), "churn_probability", "_sentence_nos"))
+    ranked = rank(narrow, ["batch_id"], RISKIEST_FIRST, "risk_rank")
     reasons = reason_columns("sentences")
-    explained = derive(explainer.score(spread(records, "record_id")), **reasons).drop("reason_groups", "sentences")
-    ranked = rank(materialize(explained), ["batch_id"], RISKIEST_FIRST, "risk_rank")
+    worded = derive(explainer.model.with_verdict(ranked), sentences=explainer.sentences())
+    ranked = only_adding(derive(worded, **reasons), sent, *VERDICT, *reasons, "risk_rank")
 
     output = Output.for_job(spark, output_dir, "score_batch_files")
     riskiest = ranked.select("batch_id", *_HEADLINE, *reasons).orderBy(F.desc("churn_probability"), "record_id")
@@ -100,4 +107,17 @@ def answer_batch_requests(
     return listed.drop("predictions", "faults")
 
 
+def _with_ids(uploads: DataFrame) -> DataFrame:
+    records = derive(uploads, **{name: sql for name, sql in _UPLOAD_DEFAULTS.items() if name not in uploads.columns})
+    if "batch_id" in uploads.columns:
+        return records
+    file = F.col("_metadata.file_path").alias("_file")
+    batches = rank(uploads.select(file).distinct(), [], ["_file"], "batch_id")
+    return records.select("*", file).join(lookup_side(batches), "_file").drop("_file")
+
+
+def _input_columns(sent: DataFrame) -> list[Column]:
+    return [F.col("_sent")[name].alias(name) for name in sent.columns if name != "churn_probability"]
+
+
 JOBS = (predict_churn_probability, score_batch_files, risk_tier_summary, top_risk_per_batch, answer_batch_requests)

@@ -17,6 +17,7 @@ _RECORD = ddl(dict.fromkeys(("customer_id", *ATTRIBUTES), "string"))
 _RECORD_LIST = f"array<struct<{_RECORD}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
 _OPENS_OBJECT = r"\A\s*+\{"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def calls_to(log: DataFrame, *endpoints: str) -> DataFrame:
@@ -56,12 +57,15 @@ def _with_record_list(requests: DataFrame) -> DataFrame:
     envelope = _from_json("payload", f"customers {_RECORD_LIST}, _flaw string")
     # Of a repeated key the last counts, but the parser skips a value of the wrong shape, so then look again.
     last_list = _from_json(f"{_from_json('payload', 'customers string')}.customers", _RECORD_LIST)
+    # The parser also takes an object or a quoted list for a list. With every string marked, only a list begins with [.
+    marked = f"""regexp_replace(payload, {lit(_STRING)}, {lit('"_$1"')})"""
+    is_list = f"startswith({_from_json(marked, '_customers string')}._customers, '[')"
     return derive(
         derive(requests, _batch=f"if(endpoint = '{BATCH}', {envelope}, NULL)"),
         _records=f"""CASE
             WHEN NOT {_is_json_object("payload")} THEN NULL
             WHEN endpoint = '{SINGLE}' THEN array({_from_json("payload", _RECORD)})
-            WHEN _batch._flaw IS NOT NULL AND {last_list} IS NULL THEN NULL
+            WHEN _batch._flaw IS NOT NULL AND ({last_list} IS NULL OR NOT {is_list}) THEN NULL
             WHEN forall(_batch.customers, customer -> customer IS NOT NULL) THEN _batch.customers END""",
     )
 
