@@ -39,24 +39,29 @@ OUTCOME = (
 )
 
 
-def contact_totals(scores: DataFrame, thresholds: Sequence[float], economics: Economics = ECONOMICS) -> DataFrame:
+def contact_totals(
+    scores: DataFrame, thresholds: Sequence[float], economics: Economics = ECONOMICS, by: Sequence[str] = ()
+) -> DataFrame:
     """Who is reached at each distinct threshold, from rows with ``y_true``, ``prob`` and ``monthly_charges``.
 
     One scan counts the rows into the bands between thresholds, and a threshold reaches the bands above it.
     Cost and success rate come in afterwards, so any number of scenarios can share these totals.
     """
-    edges = sorted(set(map(float, thresholds)))
-    bands = scores.groupBy(*named(band=edges_passed("prob", edges))).agg(
-        *named(n="count(*)", churners="sum(y_true)", value=f"sum(if(y_true = 1, {customer_value(economics)}, 0))")
-    )
-    per_threshold = bands.agg(*named(bands="sort_array(collect_list(struct(*)), false)")).selectExpr(
-        "bands", f"posexplode({lit(edges)}) AS (edge, threshold)"
+    edges, value = sorted(set(map(float, thresholds))), customer_value(economics)
+    values = named(value=f"sum(if(y_true = 1, {value}, 0))", expected=f"sum(prob * {value})")
+    bands = scores.groupBy(*by, *named(band=edges_passed("prob", edges)))
+    bands = bands.agg(*named(n="count(*)", churners="sum(y_true)"), *values)
+    per_threshold = (
+        bands.groupBy(*by)
+        .agg(*named(bands="sort_array(collect_list(struct(band, n, churners, value, expected)), false)"))
+        .selectExpr(*by, "bands", f"posexplode({lit(edges)}) AS (edge, threshold)")
     )
 
     def above(edge: str, field: str, zero: str = "0L") -> str:
         return f"aggregate(filter(bands, b -> b.band > {edge}), {zero}, (total, b) -> total + b.{field})"
 
     return per_threshold.select(
+        *by,
         "threshold",
         *named(
             n_rows=above("-1", "n"),
@@ -64,6 +69,7 @@ def contact_totals(scores: DataFrame, thresholds: Sequence[float], economics: Ec
             n_contacted=above("edge", "n"),
             churners_contacted=above("edge", "churners"),
             value_contacted=above("edge", "value", "0D"),
+            value_expected=above("edge", "expected", "0D"),
         ),
     )
 
@@ -105,6 +111,30 @@ def sensitivity_table(scenarios: DataFrame, success_percents: Sequence[int] = SU
     return table.toDF("offer_cost", *(f"success_{percent}" for percent in success_percents))
 
 
+def backtest(scores: DataFrame, by: str, scenarios: Sequence[Mapping], economics: Economics = ECONOMICS) -> DataFrame:
+    """Per group and scenario, the profit that the scores promised, the one realised, and the best of the grid.
+
+    A scenario gives ``success_percent``, ``offer_cost`` and its ``threshold``, which lies on the grid.
+    """
+    totals = contact_totals(scores, [0.0, *THRESHOLD_GRID], economics, [by]).withColumnRenamed("threshold", "cutoff")
+    priced = derive(
+        totals.selectExpr("*", f"inline({lit(scenarios)})"),
+        expected_profit="success_percent / 100 * value_expected - offer_cost * n_contacted",
+        realised_profit="success_percent / 100 * value_contacted - offer_cost * n_contacted",
+    )
+    outcome = ("n_contacted", "churners_contacted", "expected_profit", "realised_profit")
+    best = "min(if(cutoff > 0, struct(0D - round(realised_profit, 2), cutoff, realised_profit), NULL))"
+    return priced.groupBy(by, "success_percent", "offer_cost", "threshold").agg(
+        *named(
+            n_customers="max(n_rows)",
+            **{name: f"max(if(cutoff = threshold, {name}, NULL))" for name in outcome},
+            contact_all_profit="max(if(cutoff = 0, realised_profit, NULL))",
+            best_threshold=f"{best}.cutoff",
+            best_profit=f"{best}.realised_profit",
+        )
+    )
+
+
 def budget_cutoffs(scores: DataFrame) -> dict[str, float]:
     """The exact ``prob`` percentiles from which each budget contacts; empty without rows."""
     return percentiles(scores, "prob", BUDGET_PERCENTILES)
@@ -118,9 +148,11 @@ def strategy_outcomes(totals: DataFrame, cutoffs: Mapping[str, float], economics
     return _priced(chosen, economics).select("strategy", *OUTCOME, *precision)
 
 
-def compare_strategies(scores: DataFrame, threshold: float, economics: Economics = ECONOMICS) -> DataFrame:
-    """The campaign at ``threshold`` beside the budget-capped ones, all on the same rows."""
-    cutoffs = {"profit_optimal": threshold, **budget_cutoffs(scores)}
+def compare_strategies(
+    scores: DataFrame, threshold: float, economics: Economics = ECONOMICS, budgets: Mapping[str, float] | None = None
+) -> DataFrame:
+    """The campaign at ``threshold`` beside the budget-capped ones on the same rows; pass ``budgets`` if known."""
+    cutoffs = {"profit_optimal": threshold, **(budget_cutoffs(scores) if budgets is None else budgets)}
     outcomes = strategy_outcomes(contact_totals(scores, list(cutoffs.values()), economics), cutoffs, economics)
     return outcomes.select(
         "strategy", "threshold", "n_contacted", "contact_rate", "capture_rate", "precision_at_tau", "profit_per_1k"

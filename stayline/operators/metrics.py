@@ -67,8 +67,8 @@ def evaluate(
 ) -> DataFrame:
     """The named measures of ``prob`` against ``y_true``: one row per group that has rows, with ``n_rows``.
 
-    Rows are contacted from ``threshold`` on. Besides the names in ``formulas``, 'lift_at_<k>' and 'recall_at_<k>' are
-    known for any whole percentage k. Only 'profit_per_1k' needs ``monthly_charges``.
+    Rows are contacted from ``threshold`` on. Besides the names in ``formulas``, 'lift_at_<k>', 'recall_at_<k>' and
+    'percentile_<k>' are known for any whole percentage k. Only 'profit_per_1k' needs ``monthly_charges``.
     """
     known = formulas(threshold, economics)
     wanted = {name: known.get(name) or _top_measure(name) for name in ("n_rows", *names)}
@@ -159,11 +159,23 @@ def _churners_in_top(percent: int) -> str:
     return f"sum(pos * {clamp(ratio(places_left, 'pos + neg'), '0D', '1D')})"
 
 
+def _percentile(percent: int) -> str:
+    """The score's percentile, interpolated linearly between neighbouring rows. The curve counts from the top."""
+    rows = "(all_pos + all_neg)"
+    low, high = (
+        f"max(if(cum_pos + cum_neg >= {rows} - (({rows} - 1) * {percent} + {carry}) div 100, score, NULL))"
+        for carry in (0, 99)
+    )
+    return f"({low} + ({high} - {low}) * ((sum(pos + neg) - 1) * {percent} % 100 / 100))"
+
+
 def _top_measure(name: str) -> str:
-    asked = re.fullmatch(r"(lift|recall)_at_([1-9][0-9]?|100)", name)
+    asked = re.fullmatch(r"(lift_at|recall_at|percentile)_([1-9][0-9]?|100)", name)
     if not asked:
         raise ValueError(f"Unknown measure {name!r}")
     kind, percent = asked[1], int(asked[2])
+    if kind == "percentile":
+        return _percentile(percent)
     recall = ratio(_churners_in_top(percent), "sum(pos)")
     share_contacted = ratio(percent_rounded_up("sum(pos + neg)", percent), "sum(pos + neg)")
-    return recall if kind == "recall" else ratio(recall, share_contacted)
+    return recall if kind == "recall_at" else ratio(recall, share_contacted)

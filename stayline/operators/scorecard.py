@@ -29,24 +29,33 @@ def check_objectives(
     economics: Economics = ECONOMICS,
 ) -> DataFrame:
     """One row per objective with what was ``achieved`` and its ``status``. What cannot be computed has failed."""
-    spark, scores = holdout.sparkSession, usable(holdout, "prob")
-    checks = concurrently(
-        spark,
-        [
-            lambda: _ranking(scores),
-            lambda: _lead_over_baseline(usable(experiments, "prob")),
-            lambda: calibration.brier_verdict(holdout).select(*named(**_row("calibration", "gain", "verdict"))),
-            lambda: _profit(scores, threshold, economics),
-            lambda: _parity(scores, threshold),
-        ],
-    )
-    every_objective = local_table(spark, zip(OBJECTIVES), "objective string")
-    return every_objective.join(reduce(DataFrame.union, checks), "objective", "left").fillna({"status": "failed"})
-
-
-def _ranking(scores: DataFrame) -> DataFrame:
+    parts = [
+        lambda: evaluate(usable(holdout, "prob"), list(TARGETS)),
+        lambda: checks_beyond_ranking(holdout, experiments, threshold, economics),
+    ]
+    return complete_scorecard(*concurrently(holdout.sparkSession, parts))
+
+
+def checks_beyond_ranking(
+    holdout: DataFrame, experiments: DataFrame, threshold: float, economics: Economics
+) -> DataFrame:
+    """The rows of the objectives that are not among the ``TARGETS``."""
+    scores = usable(holdout, "prob")
+    checks = [
+        lambda: _lead_over_baseline(usable(experiments, "prob")),
+        lambda: calibration.brier_verdict(holdout).select(*named(**_row("calibration", "gain", "verdict"))),
+        lambda: _profit(scores, threshold, economics),
+        lambda: _parity(scores, threshold),
+    ]
+    return reduce(DataFrame.union, concurrently(holdout.sparkSession, checks))
+
+
+def complete_scorecard(measures: DataFrame, other_checks: DataFrame) -> DataFrame:
+    """All objectives, from the held-out measures named in ``TARGETS`` and the ``checks_beyond_ranking``."""
     rows = (_row(name, name, _status(f"bround({name}, 4) >= {lit(least)}")) for name, least in TARGETS.items())
-    return evaluate(scores, list(TARGETS)).select(fan_out(rows))
+    checks = measures.select(fan_out(rows)).union(other_checks)
+    every_objective = local_table(measures.sparkSession, zip(OBJECTIVES), "objective string")
+    return every_objective.join(checks, "objective", "left").fillna({"status": "failed"})
 
 
 def _lead_over_baseline(experiments: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.risk import TIERS, next_action, tier_floors
-from stayline.functions.sql import derive, lit, one_of
+from stayline.functions.sql import derive, lit, named, one_of
 from stayline.models.linear import LinearEnsemble
 from stayline.models.reasons import Explainer, reason_columns
 from stayline.operators import campaign, sketches
 from stayline.operators.cleaning import latest_records
+from stayline.operators.offers import apply_offers
 from stayline.operators.ordering import rank
 from stayline.plans import inputs
 from stayline.runtime import concurrently, materialize
+from stayline.schema import ATTRIBUTES
 from stayline.settings import ECONOMICS, OPERATING_THRESHOLD, STRATEGY_CUTOFFS, Economics
 from stayline.sources.sinks import Output, report_rows
 
@@ -23,9 +25,15 @@ _LIST_COLUMNS = ("customer_id", "risk_rank", "record_id", "churn_probability", "
 _LIST_DETAILS = ("tenure", "contract", "monthly_charges")
 
 
-def profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
+) -> DataFrame:
     """Compute campaign cost, preserved revenue and profit at 100 contact thresholds, on out-of-fold scores."""
-    return campaign.grid_curve(_grid_totals(spark, data_dir))
+    return campaign.grid_curve(_grid_totals(spark, data_dir), Economics(offer_cost, success_rate))
 
 
 def profit_sensitivity(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -88,16 +96,30 @@ def write_threshold(scores: DataFrame, output: Output, economics: Economics) ->
     return outcomes.drop("precision_at_tau")
 
 
-def targeting_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+def targeting_strategies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
+) -> DataFrame:
     """Compare the profit-optimal campaign with 30% and 20% budget caps on held-out customers."""
-    threshold = campaign.find_threshold(inputs.threshold_scores(spark, data_dir)) or OPERATING_THRESHOLD
-    return campaign.compare_strategies(inputs.holdout_scores(spark, data_dir), threshold)
+    economics = Economics(offer_cost, success_rate)
+    threshold = campaign.find_threshold(inputs.threshold_scores(spark, data_dir), economics) or OPERATING_THRESHOLD
+    return campaign.compare_strategies(inputs.holdout_scores(spark, data_dir), threshold, economics)
 
 
-def campaign_projection(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def campaign_projection(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
+) -> DataFrame:
     """Project each month's outlay and profit under the three strategies, before outcomes are known."""
     scored = inputs.scored_records(spark, data_dir, model_dir)
-    return campaign.project_campaigns(scored, ["batch_month"], STRATEGY_CUTOFFS)
+    return campaign.project_campaigns(scored, ["batch_month"], STRATEGY_CUTOFFS, Economics(offer_cost, success_rate))
 
 
 def approx_capacity_cutoffs(
@@ -109,12 +131,59 @@ def approx_capacity_cutoffs(
 
 
 def budget_contact_list(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, capacity_percent: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    capacity_percent: int = 20,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
 ) -> DataFrame:
     """Choose whom to call each month, by expected profit, when agents can reach only a part of the customers."""
     latest = latest_records(inputs.scored_records(spark, data_dir, model_dir), ["batch_month"])
     narrow = latest.select("batch_month", "customer_id", "record_id", "churn_probability", "monthly_charges")
-    return campaign.contacts_within_capacity(narrow, ["batch_month"], capacity_percent).drop("monthly_charges")
+    economics = Economics(offer_cost, success_rate)
+    return campaign.contacts_within_capacity(narrow, ["batch_month"], capacity_percent, economics).drop("monthly_charges")
+
+
+def backtest_campaign_profit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    success_percents: Sequence[int] = campaign.SUCCESS_PERCENTS,
+    offer_costs: Sequence[int] = campaign.OFFER_COSTS,
+    months_retained: int = ECONOMICS.months_retained,
+) -> DataFrame:
+    """Compare what each month's campaign promised with what the known outcomes would have paid.
+
+    For every pair of success rate and offer cost, the threshold is chosen on the out-of-fold scores and applied to
+    each customer's latest record of the month, if its outcome is known. Beside it stands the best one in hindsight.
+    """
+    if not success_percents or not offer_costs:
+        raise ValueError("A backtest needs at least one success rate and one offer cost")
+    economics = Economics(months_retained=months_retained)
+    totals = campaign.contact_totals(inputs.threshold_scores(spark, data_dir), campaign.THRESHOLD_GRID, economics)
+    chosen = campaign.sensitivity(totals, success_percents, offer_costs)
+    scenarios = report_rows(chosen.select("success_percent", "offer_cost", "threshold"))
+    latest = latest_records(inputs.scored_records(spark, data_dir, model_dir), ["batch_month"]).where("churn IN (0, 1)")
+    return campaign.backtest(derive(latest, y_true="churn", prob="churn_probability"), "batch_month", scenarios, economics)
+
+
+def rank_retention_offers(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Rescore every high-risk customer under each offer that fits them, and rank the offers by the risk that is left.
+
+    The model knows what goes with churn and not what causes it, so the ranking suggests what to try first.
+    """
+    model = LinearEnsemble.deployed(spark, data_dir, model_dir)
+    scored = model.score(latest_records(inputs.records(spark, data_dir)))
+    current = materialize(scored.select("customer_id", "record_id", *ATTRIBUTES, "churn_probability", "risk_tier"))
+    at_risk = current.where("risk_tier = 'High'").withColumnRenamed("churn_probability", "unaltered")
+    rescored = model.score(apply_offers(at_risk)).select(
+        *("customer_id", "offer", "record_id"),
+        *named(churn_probability="unaltered", offer_probability="churn_probability", offer_tier="risk_tier"),
+    )
+    return derive(rescored, offer_rank="row_number() OVER (PARTITION BY customer_id ORDER BY offer_probability, offer)")
 
 
 def export_campaign_list(
@@ -161,5 +230,7 @@ JOBS = (
     campaign_projection,
     approx_capacity_cutoffs,
     budget_contact_list,
+    backtest_campaign_profit,
+    rank_retention_offers,
     export_campaign_list,
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.risk import risk_tier, rounded_probability
@@ -9,8 +11,8 @@ from stayline.functions.sql import derive, fan_out, lit, named
 from stayline.operators import bootstrap, campaign, errors, metrics, scorecard, sketches
 from stayline.operators.ordering import rank
 from stayline.plans import inputs
-from stayline.runtime import concurrently, materialize
-from stayline.settings import OPERATING_THRESHOLD, SEED
+from stayline.runtime import concurrently, local_table, materialize
+from stayline.settings import ECONOMICS, OPERATING_THRESHOLD, SEED, Economics
 from stayline.sources.sinks import Output, report_rows
 from stayline.sources.tables import read_table
 
@@ -19,10 +21,17 @@ _ERROR_DETAILS = ("customer_id", "prob", "tenure", "contract", "internet_service
 
 
 def metric_bundle(
-    spark: SparkSession, data_dir: str, *, input_path: str | None = None, threshold: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_path: str | None = None,
+    threshold: float = 0.5,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
 ) -> DataFrame:
     """Compute the ten standard ranking, calibration, classification and profit measures, exactly."""
-    return metrics.evaluate(inputs.holdout_scores(spark, data_dir, input_path), threshold=threshold)
+    scores = inputs.holdout_scores(spark, data_dir, input_path)
+    return metrics.evaluate(scores, threshold=threshold, economics=Economics(offer_cost, success_rate))
 
 
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +73,29 @@ def error_analysis_report(
     return errors.worst_errors(written, top_n).select("error_type", "error_rank", *_ERROR_DETAILS)
 
 
-def champion_vs_runner_up(spark: SparkSession, data_dir: str, *, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
+def champion_vs_runner_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = OPERATING_THRESHOLD,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
+) -> DataFrame:
     """Measure champion and runner-up side by side, on the same held-out rows and at the same threshold."""
-    return _side_by_side(read_table(spark, data_dir, "holdout_scores"), threshold)
+    return _side_by_side(read_table(spark, data_dir, "holdout_scores"), threshold, Economics(offer_cost, success_rate))
 
 
-def objective_scorecard(spark: SparkSession, data_dir: str, *, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
+def objective_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = OPERATING_THRESHOLD,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
+) -> DataFrame:
     """Check the model against its eight release objectives."""
     holdout, experiments = (read_table(spark, data_dir, name) for name in ("holdout_scores", "experiment_scores"))
-    return scorecard.check_objectives(holdout, experiments, threshold)
+    return scorecard.check_objectives(holdout, experiments, threshold, Economics(offer_cost, success_rate))
 
 
 def export_holdout_scores(
@@ -122,38 +145,65 @@ def final_holdout_report(
     output_dir: str | None = None,
     replicates: int = bootstrap.REPLICATES,
     seed: int = SEED,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
 ) -> DataFrame:
     """Judge the model once on held-out customers: nine measures with 95% bootstrap intervals.
 
     The threshold comes from the out-of-fold scores, so the held-out rows decide nothing. Writes
     ``final_report.json``, which adds strategies, runner-up and scorecard, and ``scored_holdout.csv``.
     """
-    holdout = read_table(spark, data_dir, "holdout_scores", input_path)
-    scores, experiments = metrics.usable(holdout, "prob"), read_table(spark, data_dir, "experiment_scores")
-    threshold = campaign.find_threshold(inputs.threshold_scores(spark, data_dir)) or OPERATING_THRESHOLD
+    economics, holdout = Economics(offer_cost, success_rate), read_table(spark, data_dir, "holdout_scores", input_path)
+    experiments = read_table(spark, data_dir, "experiment_scores")
+    threshold = campaign.find_threshold(inputs.threshold_scores(spark, data_dir), economics) or OPERATING_THRESHOLD
     output = Output.for_job(spark, output_dir, "final_holdout_report")
-    names = ("n_churners", *metrics.RELEASE_MEASURES)
-    estimates, intervals, strategies, contenders, objectives, _ = concurrently(
+    return write_final_report(holdout, experiments, output, threshold, economics, replicates, seed)
+
+
+def write_final_report(
+    holdout: DataFrame,
+    experiments: DataFrame,
+    output: Output,
+    threshold: float,
+    economics: Economics,
+    replicates: int = bootstrap.REPLICATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """The work of ``final_holdout_report`` at a given threshold."""
+    spark, scores = output.spark, metrics.usable(holdout, "prob")
+    cutoffs = {name: f"percentile_{percent}" for name, percent in campaign.BUDGET_PERCENTILES.items()}
+
+    def from_one_curve() -> tuple:
+        """The estimates, the budget cutoffs and the ranking objectives share one sort of the scores."""
+        names = ("n_churners", *metrics.RELEASE_MEASURES, *cutoffs.values())
+        measured = metrics.evaluate(scores, names, threshold=threshold, economics=economics)
+        found = measured.first()
+        estimates = local_table(spark, [found] if found else [], measured.schema)
+        budgets = {name: found[measure] for name, measure in cutoffs.items()} if found else {}
+        strategies = campaign.compare_strategies(scores, threshold, economics, budgets)
+        return found, estimates, report_rows(strategies, "threshold")
+
+    (found, estimates, strategies), intervals, contenders, checks, _ = concurrently(
         spark,
         [
-            lambda: materialize(metrics.evaluate(scores, names, threshold=threshold)),
-            lambda: materialize(bootstrap.confidence_intervals(scores, threshold, replicates=replicates, seed=seed)),
-            lambda: report_rows(campaign.compare_strategies(scores, threshold), "threshold"),
-            lambda: report_rows(_side_by_side(holdout, threshold), "model_name"),
-            lambda: report_rows(scorecard.check_objectives(holdout, experiments, threshold), "objective"),
+            from_one_curve,
+            lambda: materialize(bootstrap.confidence_intervals(scores, threshold, economics, replicates, seed)),
+            lambda: report_rows(_side_by_side(holdout, threshold, economics), "model_name"),
+            lambda: materialize(scorecard.checks_beyond_ranking(holdout, experiments, threshold, economics)),
             lambda: write_ranked_holdout(holdout, output, threshold),
         ],
     )
+    objectives = report_rows(scorecard.complete_scorecard(estimates, checks), "objective")
     per_metric = fan_out(
         {"metric": lit(name), "threshold": lit(threshold), "estimate": name} for name in metrics.RELEASE_MEASURES
     )
     report = estimates.select(per_metric).join(intervals, "metric", "left")
-    counts = estimates.select("n_rows", "n_churners").first() or (0, 0)
     output.json(
         "final_report",
         {
             "threshold": threshold,
-            "counts": dict(zip(("n_rows", "n_churners"), counts)),
+            "costs": asdict(economics),
+            "counts": {name: found[name] if found else 0 for name in ("n_rows", "n_churners")},
             "bootstrap": {"replicates": replicates, "seed": seed},
             "metrics": {row.pop("metric"): row for row in report_rows(report.drop("threshold"), "metric")},
             "targeting_strategies": strategies,
@@ -164,9 +214,9 @@ def final_holdout_report(
     return report
 
 
-def _side_by_side(holdout: DataFrame, threshold: float) -> DataFrame:
+def _side_by_side(holdout: DataFrame, threshold: float, economics: Economics) -> DataFrame:
     stacked = metrics.stack_scores(metrics.usable(holdout, *_CONTENDERS.values()), _CONTENDERS, "model_name")
-    return metrics.evaluate(stacked, metrics.RELEASE_MEASURES, ["model_name"], threshold)
+    return metrics.evaluate(stacked, metrics.RELEASE_MEASURES, ["model_name"], threshold, economics)
 
 
 JOBS = (

@@ -10,28 +10,33 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.features import ALL_FEATURES, BLIND_FEATURES
+from stayline.functions.features import ALL_FEATURES, BLIND_FEATURES, RAW_FEATURES
 from stayline.functions.risk import risk_tier, rounded_probability
 from stayline.functions.sql import derive, lit
-from stayline.models.linear import LinearEnsemble
+from stayline.models.boosting import BoostedTrees
+from stayline.models.linear import METADATA, LinearEnsemble
 from stayline.models.logistic import LogisticLearner, fit_champion
 from stayline.models.publishing import publish
-from stayline.models.trees import BoostedTrees, TreeEnsemble, TreeLearner
-from stayline.models.validation import calibrated_out_of_fold, training_rows
-from stayline.operators import metrics, sampling
+from stayline.models.trees import TreeEnsemble, TreeLearner, load_settings
+from stayline.models.validation import CARRIED, calibrated_out_of_fold, each_fold, out_of_fold, training_rows
+from stayline.operators import metrics, sampling, scorecard
 from stayline.plans import inputs
 from stayline.plans.campaign import write_threshold
 from stayline.plans.data_quality import validate_subscribers
-from stayline.plans.evaluation import write_ranked_holdout
+from stayline.plans.evaluation import write_final_report, write_ranked_holdout
 from stayline.plans.preparation import write_splits
+from stayline.plans.training import record_experiments
 from stayline.runtime import concurrently
-from stayline.settings import ECONOMICS, MODEL_VERSION, OPERATING_THRESHOLD, SEED, SPLIT_SHARES, Economics
+from stayline.schema import TABLES
+from stayline.settings import ECONOMICS, FOLDS, MODEL_VERSION, OPERATING_THRESHOLD, SEED, SPLIT_SHARES, Economics
 from stayline.sources import files
 from stayline.sources.sinks import Output, report_rows
 from stayline.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+_HEADLINE_MEASURES = ("pr_auc", "profit_per_1k")
+
 
 def publish_champion_model(
     spark: SparkSession,
@@ -42,6 +47,7 @@ def publish_champion_model(
     settings_path: str | None = None,
     report_path: str | None = None,
     version: str = MODEL_VERSION,
+    folds: int = FOLDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit and save the calibrated champion and runner-up, and score all uploaded records from the saved files.
@@ -54,20 +60,19 @@ def publish_champion_model(
         chosen = files.read_json(spark, threshold_path, "The threshold file")
         threshold, economics = chosen["risk_tiers"]["High"], Economics(**chosen["costs"])
     report = files.read_json(spark, report_path, "The test report") if report_path else None
-    settings, records = BoostedTrees.load(spark, settings_path), inputs.records_to_score(spark, data_dir)
+    settings, records = load_settings(spark, settings_path), inputs.records_to_score(spark, data_dir)
 
-    rows = training_rows(inputs.customers(spark, data_dir), seed)
+    rows = training_rows(inputs.customers(spark, data_dir), seed, folds=folds)
     champion, runner_up = concurrently(
         spark,
         [
-            lambda: replace(fit_champion(rows, version), threshold=threshold),
-            lambda: TreeEnsemble.fit(rows, TreeLearner(settings, seed=seed).for_records(rows), "isotonic"),
+            lambda: replace(fit_champion(rows, version, folds), threshold=threshold),
+            lambda: TreeEnsemble.fit(rows, TreeLearner(settings, seed=seed), "isotonic", folds),
         ],
     )
     output = Output.for_job(spark, output_dir, "publish_champion_model")
     runner_up.save(output.subfolder("runner_up"))
-    about = {"model": "boosted", "calibration": runner_up.method, **asdict(settings), "features": asdict(ALL_FEATURES)}
-    publish(champion, output, seed, economics, runner_up=about, test_report=report)
+    publish(champion, output, seed, economics, runner_up=_about_runner_up(settings), test_report=report)
 
     scored = LinearEnsemble.published(spark, output.folder).score(records)
     both = TreeEnsemble.load(spark, output.path("runner_up")).predict(scored, "runner_up")
@@ -83,7 +88,10 @@ def release_model_end_to_end(
     output_dir: str | None = None,
     shares: Sequence[float] = SPLIT_SHARES,
     version: str = MODEL_VERSION,
+    folds: int = FOLDS,
     seed: int = SEED,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
 ) -> DataFrame:
     """Validate, split, cross-validate, choose the threshold, fit, publish and test the champion, in one run.
 
@@ -91,55 +99,73 @@ def release_model_end_to_end(
     'test', which influences nothing. Each stage writes to a folder of its name. Run again with the same
     ``output_dir``, input and settings, the job reuses the stages that finished.
     """
-    sampling.check_shares(shares)
     output = Output.for_job(spark, output_dir, "release_model_end_to_end")
-    source = files.require(spark, input_path or table_path(data_dir, "subscribers"), "The snapshot")
-    settings = {"shares": list(shares), "version": version, "seed": seed}
-    stages = Stages(output, {"input": source, **files.fingerprint(spark, source), **settings})
-
-    def table(stage: str, name: str) -> DataFrame:
-        return spark.read.parquet(table_path(output.path(stage), name))
-
-    def chosen() -> dict[str, Any]:
-        return files.read_json(spark, output.path("threshold/threshold.json"), "The threshold file")
-
-    def validate(stage: Output) -> None:
-        stage.json("validation_report", report_rows(validate_subscribers(spark, data_dir, input_path=input_path)))
-
-    def split(stage: Output) -> None:
-        write_splits(inputs.snapshot(spark, data_dir, input_path), stage, shares, seed)
-
-    def cross_validate(stage: Output) -> None:
-        train, val = (derive(table("splits", name), split_name=lit(name)) for name in ("train", "val"))
-        rows = stage.table("training_rows", training_rows(train.union(val), seed))
-        scores = calibrated_out_of_fold(rows, LogisticLearner(BLIND_FEATURES), ["sigmoid"])
-        named_splits = scores.join(rows.select("customer_id", "split_name"), "customer_id")
-        stage.table("oof_scores", named_splits.withColumnRenamed("prob_sigmoid", "prob"))
-
-    def choose_threshold(stage: Output) -> None:
-        write_threshold(table("out_of_fold", "oof_scores"), stage, ECONOMICS)
+    stages = _release(output, data_dir, input_path, shares, version, folds, seed, Economics(offer_cost, success_rate))
+    threshold = stages.document("threshold", "threshold")["threshold"]
+    shown = ("customer_id", "split_name", "y_true AS churn", "monthly_charges", "prob")
+    seen, unseen = stages.table("out_of_fold", "oof_scores"), stages.table("test", "holdout_scores")
+    everyone = seen.selectExpr(*shown).union(unseen.selectExpr(*shown))
+    return derive(everyone, threshold=lit(threshold), risk_tier=risk_tier("prob", threshold))
 
-    def fit(stage: Output) -> None:
-        champion = fit_champion(table("out_of_fold", "training_rows"), version)
-        publish(replace(champion, threshold=chosen()["risk_tiers"]["High"]), stage, seed, ECONOMICS)
 
-    def test(stage: Output) -> None:
-        predicted = LinearEnsemble.published(spark, output.path("model")).predict(table("splits", "test"))
-        renamed = predicted.withColumnsRenamed({"churn": "y_true", "probability": "prob", "uncalibrated": "prob_uncal"})
-        _report_test(stage.table("holdout_scores", derive(renamed, split_name="'test'")), stage, chosen()["threshold"])
+def evaluate_released_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    input_path: str | None = None,
+    output_dir: str | None = None,
+    settings_path: str | None = None,
+    shares: Sequence[float] = SPLIT_SHARES,
+    version: str = MODEL_VERSION,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
+) -> DataFrame:
+    """Carry a release on to its final report: add the runner-up, and judge both models on the test customers.
 
-    stages.run("validation", validate)
-    stages.run("splits", split)
-    stages.run("out_of_fold", cross_validate)
-    stages.run("threshold", choose_threshold)
-    stages.run("model", fit)
-    stages.run("test", test)
+    Given the ``output_dir`` of ``release_model_end_to_end`` and the same settings, the job reuses that work. It adds
+    the runner-up and the test measures to ``model``, ``experiment_scores`` to ``contenders``, and the held-out scores
+    with all that ``final_holdout_report`` writes to ``report``. The costs govern the threshold and every profit.
 
-    threshold = chosen()["threshold"]
-    shown = ("customer_id", "split_name", "y_true AS churn", "monthly_charges", "prob")
-    seen, unseen = table("out_of_fold", "oof_scores"), table("test", "holdout_scores")
-    everyone = seen.selectExpr(*shown).union(unseen.selectExpr(*shown))
-    return derive(everyone, threshold=lit(threshold), risk_tier=risk_tier("prob", threshold))
+    Returns the test customers with the scores of both models, and the headline measures on every row.
+    """
+    output = Output.for_job(spark, output_dir, "evaluate_released_models")
+    economics, settings = Economics(offer_cost, success_rate), load_settings(spark, settings_path)
+    stages = _release(output, data_dir, input_path, shares, version, folds, seed, economics)
+    threshold, model = stages.document("threshold", "threshold")["threshold"], output.subfolder("model")
+
+    def fit_contenders(stage: Output) -> None:
+        rows, holdouts = stages.table("out_of_fold", "training_rows"), each_fold(folds)
+        boosted, plain = TreeLearner(settings, seed=seed), {scorecard.BASELINE: LogisticLearner(RAW_FEATURES)}
+        fits = [lambda: boosted.fit(rows, holdouts), lambda: out_of_fold(rows, plain, folds)]
+        members, baseline = concurrently(spark, fits)
+        # The runner-up's members are the very models that cross-validation needs.
+        TreeEnsemble.assemble(rows, boosted, members, "isotonic").save(model.subfolder("runner_up"))
+        scores = boosted.score_withheld(rows, holdouts, members)
+        challenger = scores.selectExpr(f"'{scorecard.CHALLENGER}' AS experiment", *CARRIED, "prob")
+        record_experiments(stage, baseline.union(challenger), {**plain, scorecard.CHALLENGER: boosted})
+
+    def report(stage: Output) -> None:
+        runner_up = TreeEnsemble.load(spark, model.path("runner_up"))
+        both = runner_up.predict(stages.table("test", "holdout_scores"), "prob_runner_up")
+        holdout = stage.table("holdout_scores", both.select(*TABLES["holdout_scores"]))
+        experiments = stages.table("contenders", "experiment_scores")
+        write_final_report(holdout, experiments, stage, threshold, economics, seed=seed)
+        added = {"runner_up": _about_runner_up(settings), "test_report": stages.document("report", "final_report")}
+        model.json(METADATA, stages.document("model", METADATA) | added)
+
+    stages.run("contenders", fit_contenders, asdict(settings))
+    stages.run("report", report)
+
+    final, headline = stages.document("report", "final_report"), {"threshold": threshold}
+    second = next((row for row in final["champion_vs_runner_up"] if row["model_name"] == "runner_up"), {})
+    for name in _HEADLINE_MEASURES:
+        for suffix, field in {"": "estimate", "_lower": "ci_lower", "_upper": "ci_upper"}.items():
+            headline[name + suffix] = final["metrics"].get(name, {}).get(field)
+    headline |= {f"runner_up_{name}": second.get(name) for name in _HEADLINE_MEASURES}
+    constants = {name: f"double({lit(value)})" for name, value in headline.items()}
+    return derive(stages.table("report", "holdout_scores"), **constants)
 
 
 class Stages:
@@ -153,7 +179,9 @@ class Stages:
         self._output = output
         self._built_on: Any = settings
 
-    def run(self, name: str, work: Callable[[Output], None]) -> None:
+    def run(self, name: str, work: Callable[[Output], None], own_settings: dict[str, Any] | None = None) -> None:
+        if own_settings:
+            self._built_on = [self._built_on, own_settings]
         spark, stage = self._output.spark, self._output.subfolder(name)
         path = stage.path("finished.json")
         marker = files.read_json(spark, path, "A stage marker") if files.exists(spark, path) else {}
@@ -167,13 +195,78 @@ class Stages:
             files.write_json(spark, path, marker)
         self._built_on = marker["run"]
 
+    def table(self, stage: str, name: str) -> DataFrame:
+        """A table that a stage has written."""
+        return self._output.spark.read.parquet(table_path(self._output.path(stage), name))
+
+    def document(self, stage: str, name: str) -> Any:
+        """A JSON file that a stage has written."""
+        return files.read_json(self._output.spark, self._output.path(f"{stage}/{name}.json"), f"The file '{name}'")
+
+
+def _release(
+    output: Output,
+    data_dir: str,
+    input_path: str | None,
+    shares: Sequence[float],
+    version: str,
+    folds: int,
+    seed: int,
+    economics: Economics,
+) -> Stages:
+    """Run, or reuse, the stages from the raw snapshot to the tested champion."""
+    sampling.check_shares(shares)
+    spark = output.spark
+    source = files.require(spark, input_path or table_path(data_dir, "subscribers"), "The snapshot")
+    settings = {"shares": list(shares), "version": version, "folds": folds, "seed": seed}
+    stages = Stages(output, {"input": source, **files.fingerprint(spark, source), **settings})
+
+    def validate(stage: Output) -> None:
+        stage.json("validation_report", report_rows(validate_subscribers(spark, data_dir, input_path=input_path)))
+
+    def split(stage: Output) -> None:
+        write_splits(inputs.snapshot(spark, data_dir, input_path), stage, shares, seed)
+
+    def cross_validate(stage: Output) -> None:
+        train, val = (derive(stages.table("splits", name), split_name=lit(name)) for name in ("train", "val"))
+        rows = stage.table("training_rows", training_rows(train.union(val), seed, folds=folds))
+        scores = calibrated_out_of_fold(rows, LogisticLearner(BLIND_FEATURES), ["sigmoid"], folds=folds)
+        named_splits = scores.join(rows.select("customer_id", "split_name"), "customer_id")
+        stage.table("oof_scores", named_splits.withColumnRenamed("prob_sigmoid", "prob"))
+
+    def choose_threshold(stage: Output) -> None:
+        write_threshold(stages.table("out_of_fold", "oof_scores"), stage, economics)
+
+    def fit(stage: Output) -> None:
+        champion = fit_champion(stages.table("out_of_fold", "training_rows"), version, folds)
+        high_from = stages.document("threshold", "threshold")["risk_tiers"]["High"]
+        publish(replace(champion, threshold=high_from), stage, seed, economics)
+
+    def test(stage: Output) -> None:
+        predicted = LinearEnsemble.published(spark, output.path("model")).predict(stages.table("splits", "test"))
+        renamed = predicted.withColumnsRenamed({"churn": "y_true", "probability": "prob", "uncalibrated": "prob_uncal"})
+        scores = stage.table("holdout_scores", derive(renamed, split_name="'test'"))
+        _report_test(scores, stage, stages.document("threshold", "threshold")["threshold"], economics)
 
-def _report_test(scores: DataFrame, output: Output, threshold: float) -> None:
+    stages.run("validation", validate)
+    stages.run("splits", split)
+    stages.run("out_of_fold", cross_validate)
+    stages.run("threshold", choose_threshold, asdict(economics))
+    stages.run("model", fit)
+    stages.run("test", test)
+    return stages
+
+
+def _report_test(scores: DataFrame, output: Output, threshold: float, economics: Economics) -> None:
     def measure() -> None:
-        measured = report_rows(metrics.evaluate(scores, metrics.RELEASE_MEASURES, threshold=threshold))
+        measured = report_rows(metrics.evaluate(scores, metrics.RELEASE_MEASURES, (), threshold, economics))
         output.json("test_measures", {"threshold": threshold, **(measured[0] if measured else {"n_rows": 0})})
 
     concurrently(output.spark, [measure, lambda: write_ranked_holdout(scores, output, threshold)])
 
 
-JOBS = (publish_champion_model, release_model_end_to_end)
+def _about_runner_up(settings: BoostedTrees) -> dict[str, Any]:
+    return {"model": "boosted", "calibration": "isotonic", **asdict(settings), "features": asdict(ALL_FEATURES)}
+
+
+JOBS = (publish_champion_model, release_model_end_to_end, evaluate_released_models)

@@ -16,7 +16,8 @@ UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 @pytest.fixture(scope="module", params=["odd_dir", "lone_dir", "empty_dir"])
 def checks(request, spark) -> dict[str, Future]:
-    """Each job's finished check on one folder. The jobs are tiny, so several run at once."""
+    """Each selected job's finished check on one folder. The jobs are tiny, so several run at once."""
+    selected = {item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames}
     data_dir = request.getfixturevalue(request.param)
 
     def check(name: str) -> None:
@@ -26,7 +27,7 @@ def checks(request, spark) -> dict[str, Future]:
         assert not any(operator in plan for operator in UNWANTED_OPERATORS)
 
     with configured(spark, SLICED if request.param == "odd_dir" else {}), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, name) for name in definitions.names()}
+        return {name: pool.submit(check, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", definitions.names())
