@@ -2,40 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.functions.features import BLIND_FEATURES, LEVELS
+from stayline.functions.sql import derive, named, one_of
 from stayline.models.linear import LinearEnsemble
-from stayline.models.logistic import fit_champion
+from stayline.models.logistic import LogisticLearner, fit_and_validate
 from stayline.models.publishing import publish
 from stayline.models.validation import training_rows
-from stayline.operators import drift, quality
+from stayline.operators import campaign, drift, quality
 from stayline.operators.cleaning import latest_records
-from stayline.operators.sampling import class_sizes
+from stayline.operators.metrics import evaluate
+from stayline.operators.quantiles import text_counts
 from stayline.plans import inputs
 from stayline.plans.monitoring import MONTHLY, with_outcome, with_prediction
 from stayline.runtime import collect_small, concurrently, local_table, materialize, spread
-from stayline.schema import CUSTOMER_TYPES
-from stayline.settings import ECONOMICS, SEED
+from stayline.schema import CATEGORIES, CUSTOMER_TYPES
+from stayline.settings import ECONOMICS, FOLDS, SEED, Economics
 from stayline.sources.sinks import Output
 
-# With fewer stayers or churners than this, a trigger is noted but the deployed model stays.
-MIN_CLASS_ROWS = 50
-
 # Months checked together. More means fewer jobs, but more wasted work when an early one replaces the model.
 _MONTHS_AT_ONCE = 6
 
 _LOG = (
     "batch_month date, model_version string, n_records bigint, n_labelled bigint, share_drifted double, "
     "reference_pr_auc double, current_pr_auc double, drift_trigger boolean, performance_trigger boolean, "
-    "action string, n_training_rows bigint, next_model_version string"
+    "action string, n_training_rows bigint, n_invalid_rows bigint, n_late_records bigint, new_levels array<string>, "
+    "incumbent_pr_auc double, candidate_pr_auc double, next_model_version string, next_threshold double"
 )
 
 
+class _Attempt(NamedTuple):
+    """What came of a month's triggers, as the log shows it."""
+
+    action: str
+    n_training_rows: int | None = None
+    n_invalid_rows: int | None = None
+    n_late_records: int | None = None
+    new_levels: list[str] | None = None
+    incumbent_pr_auc: float | None = None
+    candidate_pr_auc: float | None = None
+
+
 @dataclass(frozen=True)
 class _Deployment:
     """A model in service, the customers it was trained on, and where it is stored."""
@@ -52,17 +67,27 @@ def retrain_on_drift(
     model_dir: str | None = None,
     output_dir: str | None = None,
     window_months: int = 3,
+    new_level_share: float = 0.005,
     seed: int = SEED,
+    offer_cost: float = ECONOMICS.offer_cost,
+    success_rate: float = ECONOMICS.success_rate,
 ) -> DataFrame:
     """Walk through the months, replacing the model whenever drift or a fall in PR-AUC calls for it.
 
-    Each month is judged by the model then in service, against that model's own training customers. On a trigger,
-    a new champion is fitted on the latest valid, labelled record of each customer in the last ``window_months``
-    months, and serves from the next month on; no model sees a month that it is later judged on.
+    Each month is judged by the model then in service, against that model's own training customers. On a trigger, a
+    candidate is fitted on each customer's latest labelled record of the last ``window_months`` months, as far as the
+    records had arrived by the end of the month. A category value that is not declared becomes a level of its own if
+    at least ``new_level_share`` of those customers have it; other invalid records are left out and counted.
 
-    Returns the log, one row per month, whose ``action`` is 'kept', 'retrained' or 'too_few_labels'. New models are
-    published under ``models``, and ``deployed.json`` names the one in service.
+    The candidate gets its own threshold, and serves from the next month on unless, out of fold, it ranks the month's
+    customers worse than the incumbent does. No model sees a month that it is later judged on.
+
+    Returns the log, one row per month, whose ``action`` is 'kept', 'retrained', 'rejected', or 'too_few_labels' if
+    a fold would lack a class. New models are published under ``models``; ``deployed.json`` names the one in service.
     """
+    if window_months < 1 or not 0 < new_level_share <= 1:
+        raise ValueError("The window needs at least one month, and the share of a new level must lie in (0, 1]")
+    economics = Economics(offer_cost, success_rate)
     records, output = inputs.records(spark, data_dir), Output.for_job(spark, output_dir, "retrain_on_drift")
     first_model = LinearEnsemble.deployed(spark, data_dir, model_dir)
     serving = _Deployment(first_model, materialize(inputs.customers(spark, data_dir)), model_dir or data_dir)
@@ -73,16 +98,14 @@ def retrain_on_drift(
     while len(log) < len(months):
         judged = serving
         for check in _check_months(judged, _in_months(records, months[len(log) :][:_MONTHS_AT_ONCE])):
-            action, training_size = "kept", None
+            attempt, (month, *findings) = _Attempt("kept"), check
             if check.drift_trigger or check.performance_trigger:
-                customers = _training_customers(_in_months(records, months[: len(log) + 1][-window_months:]))
-                sizes = class_sizes(customers)
-                action, training_size = "too_few_labels", sum(sizes)
-                if min(sizes) >= MIN_CLASS_ROWS:
-                    version = f"{first_model.version}-{check.batch_month:%Y%m}"
-                    action, serving = "retrained", _deploy(customers, version, first_model.threshold, output, seed)
-            month, *findings = check
-            log.append((month, judged.model.version, *findings, action, training_size, serving.model.version))
+                window = _in_months(records, months[: len(log) + 1][-window_months:])
+                attempt, model, customers = _retrain(window, month, judged.model, new_level_share, economics, seed)
+                if model:
+                    version = f"{first_model.version}-{month:%Y%m}"
+                    serving = _deploy(replace(model, version=version), customers, output, economics, seed)
+            log.append((month, judged.model.version, *findings, *attempt, serving.model.version, serving.model.threshold))
             if serving is not judged:
                 break
     return output.table("retraining_log", local_table(spark, log, _LOG).coalesce(1))
@@ -110,16 +133,59 @@ def _check_months(deployment: _Deployment, records: DataFrame) -> list[Row]:
     return sorted(checks.collect())
 
 
-def _training_customers(records: DataFrame) -> DataFrame:
-    sound = records.where(f"churn IN (0, 1) AND {quality.passes(quality.SCORING_RULES)}")
-    return materialize(latest_records(sound).select(*CUSTOMER_TYPES))
-
-
-def _deploy(customers: DataFrame, version: str, threshold: float, output: Output, seed: int) -> _Deployment:
-    model = replace(fit_champion(training_rows(customers, seed), version), threshold=threshold)
-    folder = output.subfolder(f"models/{version}")
-    publish(model, folder, seed, ECONOMICS)
-    deployment = _Deployment(model, customers, folder.folder)
+def _retrain(
+    window: DataFrame, month: date, incumbent: LinearEnsemble, new_level_share: float, economics: Economics, seed: int
+) -> tuple[_Attempt, LinearEnsemble | None, DataFrame]:
+    """Try a candidate at the end of ``month``: what happened, the model if it is to serve, and its customers."""
+    spark, labelled = window.sparkSession, window.where("churn IN (0, 1)")
+    arrived = F.col("received_at").cast("date") <= F.last_day(F.lit(month))
+    latest = materialize(latest_records(labelled.where(arrived)).select("batch_month", *CUSTOMER_TYPES))
+    levels, late = concurrently(spark, [lambda: _new_levels(latest, new_level_share), labelled.where(~arrived).count])
+    sound = quality.passes([_tolerating(rule, levels.get(rule.column)) for rule in quality.SCORING_RULES])
+    counts = dict(latest.groupBy(*named(label=f"if({sound}, churn, NULL)")).count().collect())
+    sizes, customers = [counts.get(label, 0) for label in (0, 1)], latest.where(sound)
+    terms = sorted(f"{name}={value}" for name, values in levels.items() for value in values)
+    facts = (sum(sizes), counts.get(None, 0), late, terms)
+    if min(sizes) < FOLDS:
+        return _Attempt("too_few_labels", *facts), None, customers
+
+    learner = LogisticLearner(BLIND_FEATURES, levels)
+    candidate, scores = fit_and_validate(training_rows(customers, seed), learner, incumbent.version)
+    newest = _in_months(customers, [month])
+    contenders = {
+        "incumbent": with_outcome(incumbent, newest),
+        "candidate": scores.join(newest.select("customer_id").hint("merge"), "customer_id"),
+    }
+    areas, threshold = concurrently(spark, [lambda: _areas(contenders), lambda: campaign.find_threshold(scores, economics)])
+    if None not in areas and areas[1] < areas[0]:
+        return _Attempt("rejected", *facts, *areas), None, customers
+    return _Attempt("retrained", *facts, *areas), replace(candidate, threshold=round(threshold, 4)), customers
+
+
+def _new_levels(customers: DataFrame, share: float) -> dict[str, list[str]]:
+    """Undeclared category values that enough customers have, and one per fold at least. The share bounds their number."""
+    least, found = max(share * customers.count(), FOLDS), defaultdict(list)
+    for row in collect_small(text_counts(customers, CATEGORIES).where(F.col("n") >= least), "the common levels"):
+        if row.value not in LEVELS[row.column_name]:
+            found[row.column_name].append(row.value)
+    return dict(found)
+
+
+def _tolerating(rule: quality.Rule, values: Sequence[str] | None) -> quality.Rule:
+    return replace(rule, broken=f"{rule.broken} AND NOT {one_of(f'string({rule.column})', values)}") if values else rule
+
+
+def _areas(contenders: Mapping[str, DataFrame]) -> list[float | None]:
+    """The PR-AUC of each table of scores; ``None`` where it lacks a class."""
+    first, second = (derive(rows.select("y_true", "prob"), model=f"'{name}'") for name, rows in contenders.items())
+    found = dict(evaluate(first.union(second), ["pr_auc"], ["model"]).select("model", "pr_auc").collect())
+    return [found.get(name) for name in contenders]
+
+
+def _deploy(model: LinearEnsemble, customers: DataFrame, output: Output, economics: Economics, seed: int) -> _Deployment:
+    folder = output.subfolder(f"models/{model.version}")
+    publish(model, folder, seed, economics)
+    deployment = _Deployment(model, customers.select(*CUSTOMER_TYPES), folder.folder)
     _announce(deployment, output)
     return deployment
 

@@ -94,3 +94,24 @@ def test_a_trigger_replaces_the_model_only_when_there_are_labels_to_learn_from(s
     deployed = LinearEnsemble.published(spark, read_json(tmp_path / "out" / "deployed.json")["model_dir"])
     march = deployed.predict(samples.customers(spark, records[2_000:])).toPandas()
     assert deployed.version == log[2].model_version and roc_auc(march["churn"], march["probability"]) > 0.99
+
+
+def test_a_retrained_model_learns_a_new_payment_method_from_the_records_that_had_arrived(spark, small_dir, tmp_path):
+    # In this made-up market, exactly those who pay with a new method leave. Only 30 do, and 7 have a stray contract.
+    def record(number: int, row: dict, received_at: datetime) -> dict:
+        changes = {"payment_method": "Wallet", "churn": 1} if number % 20 == 0 else {"churn": 0}
+        stray = {"contract": f"typo {number}"} if 0 < number < 8 else {}
+        landed = {"record_id": number, "batch_id": 1, "batch_month": date(2025, 1, 1), "received_at": received_at}
+        return {**row, **changes, **stray, **landed}
+
+    arrivals = [datetime(2025, 1, 31, 23)] * 600 + [datetime(2025, 2, 1)] * 50
+    records = list(map(record, range(650), samples.random_customers(650), arrivals))
+    folder = samples.copy_tables(small_dir, tmp_path / "in", batch_records=records)
+    (month,) = retraining.retrain_on_drift(spark, folder, output_dir=str(tmp_path / "out")).collect()
+    assert (month.action, month.new_levels) == ("retrained", ["payment_method=Wallet"])
+    assert (month.n_training_rows, month.n_invalid_rows, month.n_late_records) == (593, 7, 50)
+    assert month.incumbent_pr_auc < 0.3 < 0.99 < month.candidate_pr_auc
+
+    deployed = LinearEnsemble.published(spark, read_json(tmp_path / "out" / "deployed.json")["model_dir"])
+    assert max(deployed.members[0].terms, key=lambda term: term.weight).term_name == "payment_method=Wallet"
+    assert deployed.threshold == month.next_threshold != 0.1882
