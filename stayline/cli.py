@@ -11,7 +11,7 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -32,11 +32,11 @@ def find_jobs() -> dict[str, Job]:
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one sub-command per job; by default, those of ``find_jobs``."""
     parser = argparse.ArgumentParser(prog="stayline", description="Customer-retention analytics on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -50,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job and return the exit status: 0, or 1 after a plain message if the inputs are at fault."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, show, result_path = (options.pop(name) for name in ("job", "data_dir", "show", "result_path"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stayline").setLevel(logging.INFO)
