@@ -122,3 +122,17 @@ def licenses_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+JOBS = (
+    embedding_neighbours,
+    repeated_bytes_report,
+    secrets_report,
+    token_counts_report,
+    contamination_report,
+    packing_layout,
+    near_duplicates_report,
+    repeated_passages_report,
+    languages_report,
+    licenses_report,
+)
