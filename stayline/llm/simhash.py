@@ -1,17 +1,17 @@
 """Near-duplicate detection by SimHash fingerprints and sharded BK-trees.
 
 Fingerprints within ``r`` bits of each other agree in one of ``r + 1`` blocks of bits. Each distinct fingerprint
-therefore joins one shard per block, and searches only the trees of its own shards. A shard that a large group of
-near copies overfills gets several trees of bounded size. What a search finds is reduced to a spanning forest
-before it leaves the task, so neither copies nor near copies are expanded into all their pairs.
+therefore joins one group per block, and searches only the trees of the shards that hold its groups. A group that a
+crowd of near copies overfills is divided again in the same way, by blocks of its remaining bits. What a search finds
+is reduced to a spanning forest before it leaves the task, so no crowd is expanded into all its pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise, repeat
+from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from stayline.runtime import materialize
 
 HASH_SEED = 42
 PROBES_AT_ONCE = 256
+# A group is divided again if it fills more trees than this, as long as no fingerprint can get into more groups than that.
+MAX_GROUP_TREES, MAX_MEMBERSHIPS = 4, 256
 
 
 def near_duplicate_groups(
@@ -112,14 +114,34 @@ def _group(
     )
 
 
+def _memberships(distinct: DataFrame, radius: int, group_size: int) -> DataFrame:
+    """Each fingerprint with each ``group`` that it joins. Any two fingerprints within the radius share a group."""
+    blocks, masks, settled = radius + 1, [0], []
+    crowded = distinct.withColumn("mask_no", F.lit(0))
+    while True:
+        masks = [finer for mask in masks for finer in _finer_masks(mask, blocks)]
+        choices = F.sequence(F.col("mask_no") * blocks, F.col("mask_no") * blocks + radius)
+        bits = F.col("fingerprint").bitwiseAND(F.lit(np.array(masks, np.uint64).view(np.int64))[F.col("mask_no")])
+        entries = crowded.select("fingerprint", F.explode(choices).alias("mask_no"))
+        entries = entries.withColumn("group", F.xxhash64("mask_no", bits))
+        full = materialize(entries.groupBy("group").count().where(F.col("count") > group_size))
+        if len(masks) * blocks > MAX_MEMBERSHIPS or not full.count():
+            return reduce(DataFrame.unionByName, settled, entries)
+        settled.append(entries.join(full, "group", "left_anti"))
+        crowded = materialize(entries.join(full, "group", "left_semi"))
+
+
+def _finer_masks(mask: int, blocks: int) -> list[int]:
+    """The mask, extended in turn by each block of the bits outside it."""
+    free = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
+    return [mask + sum(free[block::blocks]) for block in range(blocks)]
+
+
 def _links(distinct: DataFrame, radius: int, tree_size: int, broadcast_bytes: int) -> DataFrame:
     """Links ``(a, b)`` that connect whatever fingerprints within the radius connect."""
-    edges = [BITS * block // (radius + 1) for block in range(radius + 2)]
-    blocks = [F.shiftrightunsigned(F.shiftleft("fingerprint", low), BITS - high + low) for low, high in pairwise(edges)]
-    by_size = math.ceil(2 * len(blocks) * distinct.count() / tree_size)
-    shards = max(by_size, 4 * shuffle_partitions(distinct.sparkSession))
-    homes = F.array_distinct(F.array(*(F.pmod(F.xxhash64(F.lit(i), block), shards) for i, block in enumerate(blocks))))
-    entries = distinct.select("fingerprint", F.explode(homes).alias("shard"))
+    memberships = _memberships(distinct, radius, MAX_GROUP_TREES * tree_size)
+    shards = max(math.ceil(2 * memberships.count() / tree_size), 4 * shuffle_partitions(distinct.sparkSession))
+    entries = memberships.select("fingerprint", F.pmod("group", shards).alias("shard"))
 
     parts = summarised(entries, ["shard"], F.ceil(F.count("*") / tree_size).alias("parts"))
     dealt = entries.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
@@ -133,7 +155,7 @@ def _links(distinct: DataFrame, radius: int, tree_size: int, broadcast_bytes: in
 
 
 def _plant(entries: pa.Table) -> pa.Table:
-    tree = build_tree(np.sort(entries["fingerprint"].to_numpy()).view(np.uint64))
+    tree = build_tree(np.unique(entries["fingerprint"].to_numpy()).view(np.uint64))
     return entries.select(["shard", "part"]).slice(0, 1).append_column("tree", pa.array([tree]))
 
 

@@ -15,8 +15,8 @@ from stayline.llm.queries import secrets_report
 from stayline.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, tally
 
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", re.I | re.A)
-FRAGMENTS = [*"\"'`=:+ \n<>/($é😀", "TOKEN", "ſecret", "api_key", "pwd", "AKIA", "0123456789abcdef", "Q7Q7Q7", "${a}", "a"]
+ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
+FRAGMENTS = [*"\"'`=:+ \n<>/($é😀", *"TOKEN ſecret api_key pwd AKIA 0123456789abcdef Q7Q7Q7 ${a} a".split()]
 
 
 def fixed_matches(text):
@@ -98,7 +98,9 @@ def test_harmless_assignments_are_left_alone(text):
     assert find_secrets(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a=", "a:", 'a="', "a = a + a\n", "a += 'x'\n", "<a>", "--a", "(", "a.", "name=a ", "set"])
+@pytest.mark.parametrize(
+    "unit", ["a=", "a:", 'a="', "a = a + a\n", "a += 'x'\n", "<a>", "--a", "(", "a.", "name=a ", "set", "a:'+'", "x://"]
+)
 def test_repetitive_text_takes_linear_time(unit):
     start = time.process_time()
     find_secrets(unit * 30_000)
@@ -107,7 +109,8 @@ def test_repetitive_text_takes_linear_time(unit):
 
 def test_odd_rows_are_scanned_to_their_ends(spark):
     rows = [*odd_rows(), *[(None, f"😀 {prose(1, 30_000)} AKIA{'Z' * 12}")] * 2]
-    found = [(doc_id, *(secret[:3] for secret in secrets)) for doc_id, secrets in scan_secrets(documents(spark, rows)).collect()]
+    scanned = scan_secrets(documents(spark, rows)).collect()
+    found = [(doc_id, *(secret[:3] for secret in secrets)) for doc_id, secrets in scanned]
     assert tally(found) == tally((doc_id, *fixed_matches(text or "")) for doc_id, text in rows)
     assert scan_secrets(documents(spark, [])).collect() == []
 

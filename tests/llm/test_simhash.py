@@ -60,7 +60,7 @@ def test_components_of_a_chain_a_hub_and_loops(sliced):
     assert tally(connected_components(local_table(sliced, links, "a long, b long"))) == tally(expected)
 
 
-@pytest.mark.parametrize("options", [{}, {"tree_size": 4, "broadcast_bytes": 0}])
+@pytest.mark.parametrize("options", [{}, {"tree_size": 2, "broadcast_bytes": 0}])
 def test_groups_of_odd_rows_and_of_a_crowd_of_near_copies(spark, options):
     rows = [*odd_rows(), *near_copies(150)]
     result = near_duplicate_groups(documents(spark, rows), **options).collect()
