@@ -135,13 +135,13 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], method: Method, buckets: int)
     """Cut documents into blocks. Two of a task's identical rows say as much as all of them, so the rest stay here."""
     seen: Counter = Counter()
     for batch in batches:
-        needed = []
-        for key in zip(*(batch[name].to_pylist() for name in KEY)):
-            seen[key] += 1
-            needed.append(seen[key] <= 2)
-        batch = batch if all(needed) else batch.filter(pa.array(needed))
-        for part in portions(byte_lengths(batch["text"]), method.chunk_bytes):
-            docs = batch[part]
+        sizes, needed = byte_lengths(batch["text"]), []
+        for row, key in enumerate(zip(*(batch[name].to_pylist() for name in KEY))):
+            if sizes[row] >= method.width and seen[key] < 2:
+                seen[key] += 1
+                needed.append(row)
+        for part in portions(sizes[needed], method.chunk_bytes):
+            docs = batch.take(needed[part])
             rows, starts, anchors, strings = method.cut(docs)
             keys = [docs[name].to_numpy()[rows] for name in KEY]
             labels = np.rec.fromarrays([*keys, starts, np.diff(strings.offsets)], dtype=_LABEL).view(np.ndarray)
