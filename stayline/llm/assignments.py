@@ -6,6 +6,7 @@ nothing beyond its line.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -33,6 +34,10 @@ TARGET = re.compile(
     ),
     re.ASCII,
 )
+# Values whose place implies their name: the password in a URL, and what follows the scheme in an HTTP header.
+IMPLIED = re.compile(
+    r"""://[^\s/:@]*+:(?P<password>[^\s/@]++)@|:[ "']*+(?:Bearer|Basic) (?P<authorization>[\w.~+/=${}-]{16,})"""
+)
 # A cheap test that every text with a target passes.
 TARGET_HINT = r"[:=(<]|#define|ENV[ \t]|--[A-Za-z_]"
 
@@ -59,17 +64,27 @@ class Term(NamedTuple):
 
 
 class Assignment(NamedTuple):
+    position: int
     name: str
     terms: list[Term]
-    appends: bool
+    appends: bool = False
 
 
 def lex_assignments(text: str) -> Iterator[Assignment]:
     """The assignments of a text in order, those inside string literals (such as connection strings) included."""
+    return heapq.merge(_named(text), _implied(text), key=lambda assignment: assignment.position)
+
+
+def _named(text: str) -> Iterator[Assignment]:
     position = 0
     while target := TARGET.search(text, position):
         terms, position = _lex_value(text, target.end())
-        yield Assignment(target[target.lastgroup], terms, target[0].endswith("+="))
+        yield Assignment(target.start(), target[target.lastgroup], terms, target[0].endswith("+="))
+
+
+def _implied(text: str) -> Iterator[Assignment]:
+    for found in IMPLIED.finditer(text):
+        yield Assignment(found.start(), found.lastgroup, list(_interpolate(text, *found.span(found.lastgroup), True)))
 
 
 def _lex_value(text: str, position: int) -> tuple[list[Term], int]:
@@ -88,7 +103,8 @@ def _lex_value(text: str, position: int) -> tuple[list[Term], int]:
         position = joint.end()
     # A lone bare word may be a target itself, as in "note: pin = 1" or "a = b = 1".
     if len(terms) == 1 and not terms[0].is_quoted and (inner := TARGET.match(text, terms[0].start)):
-        if inner.end() >= terms[0].end and not text[terms[0].end - 1] == "=" or _QUOTED.match(text, inner.end()):
+        is_padding_or_data = inner.end() < terms[0].end or text[terms[0].end - 1] == "="
+        if not is_padding_or_data or _QUOTED.match(text, inner.end()):
             return [], terms[0].start
     return terms, position if resume is None else resume
 

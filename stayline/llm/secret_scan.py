@@ -168,7 +168,7 @@ def _scored_literals(text: str) -> Iterator[Secret]:
     """Propagate constants forwards through the text, then scores backwards, each in one pass."""
     scope: dict[str, _Constant] = {}
     constants = []
-    for name, terms, appends in lex_assignments(text):
+    for _, name, terms, appends in lex_assignments(text):
         constant = _Constant()
         if appends and name in scope:
             constant.use(scope[name])

@@ -59,10 +59,11 @@ def test_lexing_only_adds_to_the_fixed_patterns(text):
         "login --password %s --verbose",
         'pwd = os.environ.get("PWD_VAR", "%s")',
         'url = "Server=db;Uid=bob;Pwd=%s;"',
+        "see postgres://bob:%s@db.invalid/shop",
     ],
 )
 def test_a_literal_is_found_in_each_syntax(template):
-    assert lexed(template % "k9!Zq#7xW2@m") == [("literal", "k9!Zq#7xW2@m")]
+    assert lexed(template % "k9!Zq#7xW2~m") == [("literal", "k9!Zq#7xW2~m")]
 
 
 @pytest.mark.parametrize(
@@ -71,6 +72,7 @@ def test_a_literal_is_found_in_each_syntax(template):
         ('a = "k9!Zq#7xW2"\nb = a\nunused = "j8!Yp#6wV1"\npwd = b', ["k9!Zq#7xW2"]),
         ('x = "k9!Zq"\ny = "#7xW2"\npwd = x + y', ["k9!Zq", "#7xW2"]),
         ('x = "k9!Zq"\nx += "#7xW2"\npwd = f"{x}"', ["k9!Zq", "#7xW2"]),
+        ('THE_LONG_NAMED_ONE=k9!Zq#7xW2\ncurl -H "Authorization: Bearer $THE_LONG_NAMED_ONE"', ["k9!Zq#7xW2"]),
         ("PART=k9!Zq#7xW2\nDB_PASS=${PART}", ["k9!Zq#7xW2"]),
         ('a = "j8!Yp#6wV1"\na = "k9!Zq#7xW2"\npwd = a\na = "h7!Xo#5vU0"', ["k9!Zq#7xW2"]),
     ],
