@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.llm.corpus import KEY, boxed, keyed, row_key, summarised, whole_text
-from stayline.runtime import lookup_side, materialize
+from stayline.runtime import fits_broadcast, lookup_side, materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 SIZE_CLASSES = 32
@@ -31,6 +31,7 @@ SPARE_VALUES = 2
 TEMPLATE_ITEMS = 16
 # A document is verified against about this many of its candidates at a time, at most.
 ITEMS_AT_ONCE = 256
+BITMAP_WORDS = 1 << 21
 
 
 def find_contamination(
@@ -125,10 +126,20 @@ def _candidates(docs: DataFrame, signatures: DataFrame, width: int, threshold: f
         .select(*KEY, "ceiling", F.explode(F.array(F.xxhash64(_shingle(F.col("start"), width)))).alias("value"))
         .where("value <= ceiling")
     )
-    shared = sketches.join(lookup_side(signatures), "value").groupBy(*KEY, "item", "needed")
+    shared = _matches(sketches, signatures).groupBy(*KEY, "item", "needed")
     return shared.agg(F.count_distinct("place").alias("shared")).where("shared >= needed").select(*KEY, "item")
 
 
+def _matches(sketches: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Join on ``value``. If the signatures are too many to broadcast, a bitmap of them thins what must be shuffled."""
+    if fits_broadcast(signatures):
+        return sketches.join(F.broadcast(signatures), "value")
+    word, bit = F.expr(f"pmod(shiftright(value, 6), {BITMAP_WORDS}) AS word"), F.expr("shiftleft(1L, int(value & 63))")
+    bitmap = signatures.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    likely = sketches.select("*", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.join(signatures.hint("merge"), "value")
+
+
 def _verify(docs: DataFrame, candidates: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """The exact containment of each candidate pair."""
     lots = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))

@@ -28,8 +28,10 @@ from stayline.runtime import materialize
 
 HASH_SEED = 42
 PROBES_AT_ONCE = 256
-# A group is divided again if it fills more trees than this, as long as no fingerprint can get into more groups than that.
-MAX_GROUP_TREES, MAX_MEMBERSHIPS = 4, 256
+# A group is divided again if it fills more trees than this ...
+MAX_GROUP_TREES = 4
+# ... as long as that cannot put a fingerprint into more groups than this.
+MAX_MEMBERSHIPS = 256
 
 
 def near_duplicate_groups(

@@ -7,6 +7,7 @@ import random
 import pytest
 import regex
 
+from stayline import runtime
 from stayline.llm.decontamination import drop_contaminated, find_contamination
 from stayline.llm.queries import contamination_report
 from stayline.runtime import local_table
@@ -31,8 +32,9 @@ def benchmark(spark, items):
     return with_clashes(local_table(spark, items, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.3])
-def test_parts_of_items_of_all_sizes_in_documents_of_all_sizes(spark, threshold):
+@pytest.mark.parametrize(("threshold", "broadcast_rows"), [(0.8, 10_000), (0.3, 10_000), (0.8, 0)])
+def test_parts_of_items_of_all_sizes_in_documents_of_all_sizes(spark, monkeypatch, threshold, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(0)
     template = "which of the following statements is true"
     items = [(n, f"{template * (n % 2)} {prose(n, draw.choice([5, 9, 14, 30, 200]))}") for n in range(50)]
