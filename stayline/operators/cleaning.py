@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayline.functions.numbers import decimal_number, matches
 from stayline.functions.risk import IDENTIFIED
@@ -19,7 +20,7 @@ from stayline.operators.quality import (
     require_complete,
     with_violations,
 )
-from stayline.runtime import lookup_side, materialize
+from stayline.runtime import fits_broadcast, materialize
 from stayline.schema import ALLOWED_VALUES, CUSTOMER_TYPES, MEASURES, SNAPSHOT_TYPES, YES_NO
 
 CLEANING_RULES = (*SNAPSHOT_RULES, Rule("monthly_charges", "finite", "monthly_charges = double('inf')"))
@@ -32,6 +33,9 @@ _BITS = max(len(values) - 1 for values in _CODED.values()).bit_length()
 
 _IS_KEPT = "_all_valid AND _all_same"
 
+# Any id beyond the hottest this many holds less than a thousandth of the rows.
+HOT_IDS = 1_000
+
 
 def clean_customers(snapshot: DataFrame) -> DataFrame:
     """Keep the customers whose rows are all valid and all the same, once each, with numeric total and label.
@@ -48,8 +52,7 @@ def clean_and_quarantine(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     A valid row whose id also has a different row is marked 'customer_id:conflict'. Both tables share one shuffle.
     """
     per_customer = materialize(_per_customer(snapshot).where("_any_valid"))
-    conflicts = per_customer.where(f"NOT ({_IS_KEPT})").selectExpr("customer_id", "true AS _conflict")
-    marked = _as_raw(snapshot).join(lookup_side(conflicts), "customer_id", "left")
+    marked = _mark_conflicts(_as_raw(snapshot), derive(per_customer, _conflict=f"NOT ({_IS_KEPT})"))
     dropped = with_violations(marked.where(f"_conflict OR NOT {passes(CLEANING_RULES)}"), CLEANING_RULES)
     reasons = f"if(size(violations) > 0, violations, {lit([CONFLICT])})"
     return _kept(per_customer), derive(dropped, violations=reasons).drop("_conflict")
@@ -84,6 +87,18 @@ def latest_records(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return top_rows(records.where(IDENTIFIED), ["customer_id", *by], newest_first, 1, "_age").drop("_age")
 
 
+def _mark_conflicts(rows: DataFrame, per_customer: DataFrame) -> DataFrame:
+    """Give the valid rows their id's ``_conflict``. The hottest ids and the invalid rows are never shuffled."""
+    conflicts = materialize(per_customer.where("_conflict").select("customer_id", "_conflict"))
+    if fits_broadcast(conflicts):
+        return rows.join(F.broadcast(conflicts), "customer_id", "left")
+    hottest = per_customer.orderBy(F.desc("_rows"), "customer_id").limit(HOT_IDS).select(*conflicts.columns)
+    marked = rows.join(F.broadcast(hottest), "customer_id", "left")
+    is_open = f"_conflict IS NULL AND {passes(CLEANING_RULES)}"
+    others = marked.where(is_open).drop("_conflict").join(conflicts.hint("merge"), "customer_id", "left")
+    return marked.where(f"NOT ({is_open})").unionByName(others)
+
+
 def _as_raw(snapshot: DataFrame) -> DataFrame:
     types = dict(snapshot.dtypes)
     as_text = {
@@ -108,6 +123,7 @@ def _per_customer(snapshot: DataFrame) -> DataFrame:
     return typed.groupBy("customer_id").agg(
         *named(
             **{name: f"min({name})" for name in ("_codes", *MEASURES)},
+            _rows="count(*)",
             _all_valid="bool_and(_valid)",
             _any_valid="bool_or(_valid)",
             _all_same="min(_version) = max(_version)",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from stayline import runtime
 from stayline.operators import cleaning, quality
 from stayline.operators.quality import DataQualityError
 from stayline.plans import data_quality
@@ -86,3 +87,11 @@ def test_shared_keys_fail_the_disjointness_check(spark):
     quality.require_disjoint({"train": first.union(first), "test": second})
     with pytest.raises(DataQualityError, match="3 values"):
         quality.require_disjoint({"train": first.union(second), "test": second})
+
+
+def test_quarantine_is_the_same_when_the_conflicts_outgrow_a_broadcast(spark, odd_dir, monkeypatch):
+    snapshot = spark.read.parquet(f"{odd_dir}/subscribers.parquet")
+    expected = cleaning.clean_and_quarantine(snapshot)[1].collect()
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(cleaning, "HOT_IDS", 2)
+    assert_same_rows(cleaning.clean_and_quarantine(snapshot)[1].collect(), expected)
