@@ -6,8 +6,9 @@ the sum of the two sides and not with their product.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,24 @@ MIN_BIN_SHARE = 0.0001
 # The outcome where it is known.
 KNOWN_CHURN = "if(churn IN (0, 1), churn, NULL)"
 
+# Shares find their baseline step on a grid with a cell for every so many baseline rows, up to so many cells.
+_ROWS_PER_CELL, _MAX_CELLS = 16, 1 << 22
+
+
+class Counts(NamedTuple):
+    """The value counts of a table's numeric and of its categorical columns: all that drift needs to know of it."""
+
+    numbers: DataFrame
+    levels: DataFrame
+
 
 def numeric_distances(current: DataFrame, baseline: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Exact Kolmogorov-Smirnov and Wasserstein distances per group and column, the latter in baseline deviations.
+    """Exact Kolmogorov-Smirnov and Wasserstein distances per group and column, the latter in baseline deviations."""
+    return value_distances(number_counts(current, columns, by), number_counts(baseline, columns), by)
+
+
+def value_distances(current_counts: DataFrame, baseline_counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``numeric_distances`` from counts given as ``column_name, value, n``.
 
     Let F be the baseline's distribution function, Q its inverse and I the integral of Q. A group's value x that
     covers the group's shares from u to v adds the integral of |Q - x| from u to v, which is
@@ -48,7 +64,7 @@ def numeric_distances(current: DataFrame, baseline: DataFrame, columns: Sequence
     I terms cancel unless the two distribution functions cross there, so I is looked up only at crossings.
     """
     group = [*by, "column_name"]
-    placed = materialize(_place_in_baseline(number_counts(current, columns, by), number_counts(baseline, columns), by))
+    placed = materialize(_place_in_baseline(current_counts, baseline_counts, by))
     steps = placed.where("NOT is_current")
     values = placed.where("is_current").select(*group, "value", "n", "n_reference", "f", "f_below", "i")
     shares = derive(
@@ -141,20 +157,30 @@ def stability_index(current: DataFrame, baseline: DataFrame, columns: Sequence[s
 def column_drift(current: DataFrame, baseline: DataFrame, by: Sequence[str]) -> DataFrame:
     """``distance`` and ``drifted`` per group for every attribute, label and prediction that both sides hold."""
     shared = set(current.columns) & set(baseline.columns)
-    numeric = [name for name in (*MEASURES, PREDICTION) if name in shared]
-    categorical = [name for name in (*CATEGORIES, "churn") if name in shared]
-    if "churn" in shared:
-        current = derive(current, churn=KNOWN_CHURN)
+    return counted_drift(column_counts(current, shared, by), column_counts(baseline, shared), by)
+
+
+def column_counts(df: DataFrame, columns: Collection[str], by: Sequence[str] = ()) -> Counts:
+    """The counts of the attributes, label and prediction that are among ``columns``."""
+    labelled = derive(df, churn=KNOWN_CHURN) if "churn" in columns else df
+    return Counts(
+        number_counts(df, [name for name in (*MEASURES, PREDICTION) if name in columns], by),
+        text_counts(labelled, [name for name in (*CATEGORIES, "churn") if name in columns], by),
+    )
+
+
+def counted_drift(current: Counts, baseline: Counts, by: Sequence[str]) -> DataFrame:
+    """``column_drift`` from counts."""
 
     def measured(distances: DataFrame, statistic: str) -> DataFrame:
         described = named(statistic=lit(statistic), distance=statistic)
         return distances.select(*by, "column_name", "n_current", *described, "drifted")
 
     numbers, categories = concurrently(
-        current.sparkSession,
+        current.numbers.sparkSession,
         [
-            lambda: measured(numeric_distances(current, baseline, numeric, by), "wasserstein"),
-            lambda: measured(categorical_distances(current, baseline, categorical, by), "js_distance"),
+            lambda: measured(value_distances(current.numbers, baseline.numbers, by), "wasserstein"),
+            lambda: materialize(measured(level_distances(current.levels, baseline.levels, by), "js_distance")),
         ],
     )
     return numbers.union(categories)
@@ -241,16 +267,19 @@ def _place_in_baseline(current_counts: DataFrame, baseline_counts: DataFrame, by
 
 
 def _crossing_areas(pieces: DataFrame, steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``2 I(u)`` for every crossing share u, from the baseline step that begins last at or before it."""
-    starts = steps.selectExpr("column_name", "f_below AS share", "false AS is_crossing", "struct(value, f, i) AS step")
-    crossings = pieces.where("crossing IS NOT NULL").selectExpr(
-        *by, "column_name", "crossing AS share", "true AS is_crossing"
-    )
-    merged = starts.unionByName(crossings, allowMissingColumns=True)
-    found = accumulate(merged, ["column_name"], ["share", "is_crossing", *by], maxima=["step"]).where("is_crossing")
-    return found.selectExpr(
-        *by, "column_name", "2 * (prior_step.i - (prior_step.f - share) * prior_step.value) AS area"
-    )
+    """``2 I(u)`` for every crossing share u, from the baseline step that covers it.
+
+    Listing each step under the grid cells that it spans turns this range join into an equi-join.
+    """
+
+    def cell(share: str) -> str:
+        return f"floor({share} * least(n_reference div {_ROWS_PER_CELL}, {_MAX_CELLS}))"
+
+    spanned = f"explode(sequence({cell('f_below')}, {cell('f')})) AS cell"
+    listed = steps.selectExpr("column_name", "value", "f_below", "f", "i", spanned)
+    crossings = derive(pieces.where("crossing IS NOT NULL"), cell=cell("crossing"))
+    found = crossings.join(listed, ["column_name", "cell"]).where("f_below <= crossing AND crossing < f")
+    return found.selectExpr(*by, "column_name", "2 * (i - (f - crossing) * value) AS area")
 
 
 def _decile_bins(baseline: DataFrame, columns: Sequence[str]) -> dict[str, tuple[list[float], list[float]]]:

@@ -61,6 +61,16 @@ def accumulate(
     """
     rows = materialize(derive(df.repartitionByRange(*_sort_columns([*by, *order])), _slice="spark_partition_id()"))
 
+    piece = _partition([*by, "_slice"]) + f" ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    running = {
+        **{f"cum_{c}": f"sum({c}) OVER ({piece} CURRENT ROW)" for c in sums},
+        **{f"all_{c}": f"sum({c}) OVER ({piece} UNBOUNDED FOLLOWING)" for c in sums},
+        **{f"prior_{c}": f"max({c}) OVER ({piece} 1 PRECEDING)" for c in maxima},
+    }
+    # Where adaptive execution has made a single slice, there is nothing to shuffle again or to shift.
+    if (slice_count := rows.rdd.getNumPartitions()) <= 1:
+        return derive(rows.coalesce(1), **running).drop("_slice")
+
     slices = rows.groupBy(*by, "_slice").agg(
         *named(**{c: f"sum({c})" for c in sums}, **{c: f"max({c})" for c in maxima})
     )
@@ -74,14 +84,8 @@ def accumulate(
     # Only a slice's first and last group can reach into another slice: at most two rows per slice remain.
     straddling = slices.select(*by, "_slice", *named(**outside)).where("_slices > 1")
 
-    piece = _partition([*by, "_slice"]) + f" ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     # Each slice keeps a task of its own; hashing slice numbers would give some tasks several and others none.
-    inside = derive(
-        rows.repartitionById(max(rows.rdd.getNumPartitions(), 2), "_slice"),
-        **{f"cum_{c}": f"sum({c}) OVER ({piece} CURRENT ROW)" for c in sums},
-        **{f"all_{c}": f"sum({c}) OVER ({piece} UNBOUNDED FOLLOWING)" for c in sums},
-        **{f"prior_{c}": f"max({c}) OVER ({piece} 1 PRECEDING)" for c in maxima},
-    )
+    inside = derive(rows.repartitionById(slice_count, "_slice"), **running)
     return derive(
         _attach(inside, F.broadcast(straddling), by),
         **{f"cum_{c}": f"cum_{c} + coalesce(_before_{c}, 0)" for c in sums},

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,7 +21,7 @@ from stayline.models.validation import training_rows
 from stayline.operators import campaign, drift, quality
 from stayline.operators.cleaning import latest_records
 from stayline.operators.metrics import evaluate
-from stayline.operators.quantiles import text_counts
+from stayline.operators.quantiles import number_counts, text_counts
 from stayline.plans import inputs
 from stayline.plans.monitoring import MONTHLY, with_outcome, with_prediction
 from stayline.runtime import collect_small, concurrently, local_table, materialize, spread
@@ -94,10 +95,14 @@ def retrain_on_drift(
     _announce(serving, output)
     months = sorted(row.batch_month for row in collect_small(records.select(*MONTHLY).distinct(), "the months"))
 
+    # Only the predictions depend on the model, so all else is counted once for all months.
+    counts = drift.column_counts(records, CUSTOMER_TYPES, MONTHLY)
+    counts = drift.Counts(*concurrently(spark, [partial(materialize, table) for table in counts]))
+
     log = []
     while len(log) < len(months):
         judged = serving
-        for check in _check_months(judged, _in_months(records, months[len(log) :][:_MONTHS_AT_ONCE])):
+        for check in _check_months(judged, records, counts, months[len(log) :][:_MONTHS_AT_ONCE]):
             attempt, (month, *findings) = _Attempt("kept"), check
             if check.drift_trigger or check.performance_trigger:
                 window = _in_months(records, months[: len(log) + 1][-window_months:])
@@ -105,7 +110,8 @@ def retrain_on_drift(
                 if model:
                     version = f"{first_model.version}-{month:%Y%m}"
                     serving = _deploy(replace(model, version=version), customers, output, economics, seed)
-            log.append((month, judged.model.version, *findings, *attempt, serving.model.version, serving.model.threshold))
+            successor = serving.model
+            log.append((month, judged.model.version, *findings, *attempt, successor.version, successor.threshold))
             if serving is not judged:
                 break
     return output.table("retraining_log", local_table(spark, log, _LOG).coalesce(1))
@@ -115,13 +121,19 @@ def _in_months(records: DataFrame, months: Sequence[date]) -> DataFrame:
     return records.where(F.col("batch_month").between(months[0], months[-1]))
 
 
-def _check_months(deployment: _Deployment, records: DataFrame) -> list[Row]:
-    """Both triggers for each month of ``records``, in order."""
-    model, sides = deployment.model, (spread(records, "record_id"), spread(deployment.baseline, "customer_id"))
+def _check_months(
+    deployment: _Deployment, records: DataFrame, counts: drift.Counts, months: Sequence[date]
+) -> list[Row]:
+    """Both triggers for each of the months, in order."""
+    model = deployment.model
+    sides = spread(_in_months(records, months), "record_id"), spread(deployment.baseline, "customer_id")
+    current, baseline = (with_prediction(model, side) for side in sides)
+    numbers, levels = (_in_months(table, months) for table in counts)
+    now = drift.Counts(numbers.union(number_counts(current, [drift.PREDICTION], MONTHLY)), levels)
     per_column, performance = concurrently(
         records.sparkSession,
         [
-            lambda: drift.column_drift(*(with_prediction(model, side) for side in sides), MONTHLY),
+            lambda: drift.counted_drift(now, drift.column_counts(baseline, baseline.columns), MONTHLY),
             lambda: materialize(drift.performance_drop(*(with_outcome(model, side) for side in sides), MONTHLY)),
         ],
     )
@@ -156,14 +168,15 @@ def _retrain(
         "incumbent": with_outcome(incumbent, newest),
         "candidate": scores.join(newest.select("customer_id").hint("merge"), "customer_id"),
     }
-    areas, threshold = concurrently(spark, [lambda: _areas(contenders), lambda: campaign.find_threshold(scores, economics)])
+    verdicts = [lambda: _areas(contenders), lambda: campaign.find_threshold(scores, economics)]
+    areas, threshold = concurrently(spark, verdicts)
     if None not in areas and areas[1] < areas[0]:
         return _Attempt("rejected", *facts, *areas), None, customers
     return _Attempt("retrained", *facts, *areas), replace(candidate, threshold=round(threshold, 4)), customers
 
 
 def _new_levels(customers: DataFrame, share: float) -> dict[str, list[str]]:
-    """Undeclared category values that enough customers have, and one per fold at least. The share bounds their number."""
+    """Undeclared values that enough customers have, and one per fold at least. The share bounds their number."""
     least, found = max(share * customers.count(), FOLDS), defaultdict(list)
     for row in collect_small(text_counts(customers, CATEGORIES).where(F.col("n") >= least), "the common levels"):
         if row.value not in LEVELS[row.column_name]:
@@ -182,7 +195,9 @@ def _areas(contenders: Mapping[str, DataFrame]) -> list[float | None]:
     return [found.get(name) for name in contenders]
 
 
-def _deploy(model: LinearEnsemble, customers: DataFrame, output: Output, economics: Economics, seed: int) -> _Deployment:
+def _deploy(
+    model: LinearEnsemble, customers: DataFrame, output: Output, economics: Economics, seed: int
+) -> _Deployment:
     folder = output.subfolder(f"models/{model.version}")
     publish(model, folder, seed, economics)
     deployment = _Deployment(model, customers.select(*CUSTOMER_TYPES), folder.folder)

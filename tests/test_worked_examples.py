@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stayline.functions.features import FeatureSet
+from stayline.models.linear import LinearEnsemble
 from stayline.operators import calibration, campaign, drift, errors, experiments, exploration, fairness, quality
 from stayline.operators.metrics import evaluate
 from stayline.operators.offers import apply_offers
 from stayline.operators.preprocessing import feature_statistics
 from stayline.operators.scorecard import check_objectives
-from stayline.plans import evaluation, explanation, inputs
+from stayline.plans import evaluation, explanation, inputs, monitoring
 from stayline.runtime import local_table
 from stayline.schema import TABLES
 from stayline.settings import Economics
@@ -37,7 +38,8 @@ def test_a_score_of_three_tenths_lies_below_the_third_bin_edge(spark):
     # 3 * 0.1 is a hair above 0.3, so 0.3 shares a bin with 0.25; 0.5 is an edge exactly.
     labels, scores = [1, 0, 0, 1], [0.25, 0.3, 0.5, 1.0]
     forms = local_table(spark, zip(labels, scores, scores, scores), FORMS)
-    curve, bins = (f(forms).where("method = 'sigmoid'").drop("method") for f in (calibration.reliability, calibration.histogram))
+    tables = calibration.reliability(forms), calibration.histogram(forms)
+    curve, bins = (table.where("method = 'sigmoid'").drop("method") for table in tables)
     expect(curve, (2, 2, 0.275, 0.5), (4, 1, 0.5, 0.0), (9, 1, 1.0, 1.0))
     expect(bins.where("n_rows > 0"), (2, 2, 5.0), (5, 1, 2.5), (9, 1, 2.5))
     measured = evaluate(samples.scores(spark, labels, scores), ["ece", "log_loss", "percentile_70"])
@@ -47,7 +49,8 @@ def test_a_score_of_three_tenths_lies_below_the_third_bin_edge(spark):
 @pytest.mark.parametrize(("distinct", "selected"), [(200, "isotonic"), (199, "uncalibrated")])
 def test_a_calibrated_form_needs_200_scores_and_its_ranking(spark, distinct, selected):
     # The sigmoid form has the lowest Brier score but puts one stayer on top; the isotonic form keeps the order.
-    rows = [(y := no % 2, 0.4 + 0.2 * y, 0.99 * y + no * 1e-6 if no else 1.0, 0.1 + 0.8 * y + no * 1e-6) for no in range(distinct)]
+    cases = [(no % 2, no * 1e-6) for no in range(distinct)]
+    rows = [(y, 0.4 + 0.2 * y, 0.99 * y + nudge if nudge else 1.0, 0.1 + 0.8 * y + nudge) for y, nudge in cases]
     chosen = calibration.choose_method(local_table(spark, rows, FORMS))
     expect(chosen.where("selected").select("method"), (selected,))
 
@@ -129,7 +132,8 @@ def test_sensitivity_and_backtest_take_the_lowest_of_the_best_thresholds(spark):
 
 
 def test_a_projection_takes_every_contact_for_a_churner_and_an_expectation_does_not(spark):
-    rows = local_table(spark, [(0.5, 100.0), (0.8, None), (0.4, 9.0)], "churn_probability double, monthly_charges double")
+    cases = [(0.5, 100.0), (0.8, None), (0.4, 9.0)]
+    rows = local_table(spark, cases, "churn_probability double, monthly_charges double")
     projected = campaign.project_campaigns(rows, [], {"half": 0.5}, Economics(offer_cost=10, success_rate=0.5))
     expect(projected, ("half", 0.5, 3, 2, 20.0, 2 * (390.0 - 10), 0.5 * 0.5 * 1200 - 20))
 
@@ -151,7 +155,8 @@ def test_categorical_drift_with_a_new_and_a_vanished_level(spark):
     counts = np.array([4 * p, 2 * q])
     even = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / 6
     chi_square = float(((counts - even) ** 2 / even).sum())
-    expect(drift.categorical_distances(now, then, ["level"], []), ("level", 2, 1, math.sqrt(divergence), chi_square, True))
+    distances = drift.categorical_distances(now, then, ["level"], [])
+    expect(distances, ("level", 2, 1, math.sqrt(divergence), chi_square, True))
 
 
 def test_the_stability_index_closes_bins_on_the_right_and_floors_empty_ones(spark):
@@ -220,7 +225,8 @@ def test_fold_summaries_and_the_paired_rule(spark):
     ]
     scores = local_table(spark, rows, "experiment string, fold int, y_true int, prob double")
     summary = experiments.summarise_folds(experiments.fold_measures(scores))
-    expect(summary.where("experiment = 'erratic' AND metric = 'pr_auc'"), ("erratic", "pr_auc", 2, 2 / 3, 1 / 3, 5 / 12))
+    erratic = summary.where("experiment = 'erratic' AND metric = 'pr_auc'")
+    expect(erratic, ("erratic", "pr_auc", 2, 2 / 3, 1 / 3, 5 / 12))
     expect(
         experiments.paired_comparison(scores, "base"),
         ("steady", 2, 0.5, 1.0, 0.5, 0.0, "steady"),
@@ -237,6 +243,20 @@ def test_repeated_ids_and_gaps(spark):
     expect(gaps, ("gender", 10, 10, 1.0, True), ("monthly_charges", 3, 10, 0.3, False))
 
 
+def test_each_files_predictions_are_held_against_those_of_the_training_customers(spark, small_dir):
+    model = LinearEnsemble.load(spark, small_dir)
+    then, now = (model.predict(read(spark, small_dir)).toPandas() for read in (inputs.customers, inputs.records))
+    baseline, expected = np.sort(then["probability"]), []
+    for batch_id, rows in now.groupby("batch_id"):
+        values = np.sort(rows["probability"])
+        points = np.union1d(baseline, values)
+        gaps = abs(np.subtract(*(side.searchsorted(points, "right") / len(side) for side in (baseline, values))))
+        distance = float(gaps[:-1] @ np.diff(points) / baseline.std())
+        expected.append((batch_id, len(rows), distance, distance >= 0.1, int(rows["churn"].isin([0, 1]).sum())))
+    found = monitoring.prediction_drift_by_batch(spark, small_dir)
+    expect(found.select("batch_id", "n_records", "prediction_distance", "prediction_drifted", "n_labelled"), *expected)
+
+
 def test_the_reason_mix_counts_each_records_reasons(spark, small_dir):
     records, cell = inputs.explained_records(spark, small_dir).toPandas(), ["batch_month", "risk_tier"]
     expected = []
