@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.sql import lit
+from stayline.functions.sql import derive, lit
 from stayline.operators import cleaning, quality
 from stayline.plans import inputs
-from stayline.runtime import materialize, spread
+from stayline.runtime import cached, materialize, spread
 from stayline.schema import ATTRIBUTES, SNAPSHOT_TYPES, UNKNOWN_ID
 from stayline.sources.exports import LOADED, MALFORMED, parse_export_lines, read_export_lines
 from stayline.sources.requests import list_violations, request_records
@@ -25,10 +25,12 @@ def load_customer_exports(
     """
     lines = read_export_lines(spark, input_path) if input_path else read_table(spark, data_dir, "export_lines")
     parsed = parse_export_lines(spread(lines, "file_name", "line_no"))
-    written = Output.for_job(spark, output_dir, "load_customer_exports").tables(
-        subscribers=parsed.where(f"outcome = '{LOADED}'").select("file_name", *SNAPSHOT_TYPES),
-        malformed_lines=parsed.where(f"outcome = '{MALFORMED}'").select("file_name", "line_no", "line_text"),
-    )
+    # Each line is parsed once for both tables, and only a malformed one keeps its text in between.
+    with cached(derive(parsed, line_text=f"if(outcome = '{MALFORMED}', line_text, NULL)")) as kept:
+        written = Output.for_job(spark, output_dir, "load_customer_exports").tables(
+            subscribers=kept.where(f"outcome = '{LOADED}'").select("file_name", *SNAPSHOT_TYPES),
+            malformed_lines=kept.where(f"outcome = '{MALFORMED}'").select("file_name", "line_no", "line_text"),
+        )
     return written["subscribers"]
 
 

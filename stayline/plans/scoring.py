@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import derive, only_adding
@@ -48,10 +48,11 @@ def score_batch_files(
     explainer = Explainer.deployed(spark, data_dir, model_dir)
     sent = spread(_with_ids(inputs.uploads(spark, data_dir, input_path)), "record_id")
     # The model reads the total and the label as numbers, while the export shows them as they were sent.
-    scored = explainer.rate(with_numbers(sent.select("*", F.struct("*").alias("_sent"))))
+    originals = {name: f"_sent_{name}" for name in ("total_charges", "churn") if name in sent.columns}
+    scored = explainer.rate(with_numbers(sent.selectExpr("*", *(f"{name} AS {to}" for name, to in originals.items()))))
     # Only numbers cross the shuffle; tiers and sentences are put into words afterwards.
-    narrow = materialize(scored.select(*_input_columns(sent), "churn_probability", "_sentence_nos"))
-    ranked = rank(narrow, ["batch_id"], RISKIEST_FIRST, "risk_rank")
+    narrow = derive(scored, **originals).drop(*originals.values(), "risk_tier", "model_version", "_group_nos")
+    ranked = rank(materialize(narrow), ["batch_id"], RISKIEST_FIRST, "risk_rank")
     reasons = reason_columns("sentences")
     worded = derive(explainer.model.with_verdict(ranked), sentences=explainer.sentences())
     ranked = only_adding(derive(worded, **reasons), sent, *VERDICT, *reasons, "risk_rank")
@@ -116,8 +117,4 @@ def _with_ids(uploads: DataFrame) -> DataFrame:
     return records.select("*", file).join(lookup_side(batches), "_file").drop("_file")
 
 
-def _input_columns(sent: DataFrame) -> list[Column]:
-    return [F.col("_sent")[name].alias(name) for name in sent.columns if name != "churn_probability"]
-
-
 JOBS = (predict_churn_probability, score_batch_files, risk_tier_summary, top_risk_per_batch, answer_batch_requests)
