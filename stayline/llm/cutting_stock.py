@@ -10,15 +10,16 @@ There is one row per length, so time and memory depend on the capacity and not o
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 
 Pattern = tuple[int, ...]
 
-OPTIMALITY_GAP = 1e-4
-MAX_PRICING_ROUNDS = 200
+# Pricing ends with a round that saves less than this share of all sequences plus this part of one sequence.
+LEAST_SHARE_SAVED, LEAST_SAVED = 1e-4, 0.25
 ROUNDING_PASSES = 3
 _EPSILON = 1e-7
 _PENDING_PIVOTS = 48
@@ -44,23 +45,25 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, cut_cost: float)
 
 
 def solve_relaxation(histogram: Mapping[int, int], capacity: int, cut_cost: float) -> dict[Pattern, float]:
-    """The fractional uses of patterns at the optimum, within ``OPTIMALITY_GAP``."""
+    """The fractional uses of patterns, once a round of pricing saves next to nothing."""
     if not histogram:
         return {}
     lengths = np.array(sorted(histogram))
     demand = np.array([histogram[length] for length in lengths], float)
     loose_costs = lengths / capacity + cut_cost
-    basis, bound = _Basis(demand, loose_costs), demand @ lengths / capacity
-    for _ in range(MAX_PRICING_ROUNDS):
-        patterns = best_patterns(lengths, basis.prices, capacity)
-        # Scaled down until no column is worth more than it costs, the prices bound the optimum from below.
-        excess = max(max(basis.prices[rows].sum() for rows in patterns), (basis.prices / loose_costs).max(), 1)
-        cost = basis.prices @ demand
-        bound = max(bound, cost / excess)
-        if cost <= bound * (1 + OPTIMALITY_GAP):
-            break
+    basis, cost = _Basis(demand, loose_costs), math.inf
+
+    def offer(patterns: Iterable[list[int]]) -> None:
         for rows in patterns:
             basis.offer(rows, 1.0, tuple(sorted(lengths[rows].tolist(), reverse=True)))
+
+    # Pairing each length with the longest one that fits beside it is a good start.
+    partners = np.searchsorted(lengths, capacity - lengths, "right") - 1
+    offer([row, partners[row]] for row in reversed(range(len(lengths))) if partners[row] >= 0)
+    while basis.prices @ demand < cost * (1 - LEAST_SHARE_SAVED) - LEAST_SAVED:
+        cost = basis.prices @ demand
+        offer(short_patterns(lengths, basis.prices, capacity))
+        offer(best_patterns(lengths, basis.prices, capacity))
         for row in np.flatnonzero(basis.prices > loose_costs):
             basis.offer([row], loose_costs[row], None)
     return {pattern: amount for pattern, amount in zip(basis.columns, basis.amounts) if pattern and amount > _EPSILON}
@@ -86,6 +89,22 @@ def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> lis
     return patterns
 
 
+def short_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[list[int]]:
+    """``best_patterns`` among those of up to three pieces, each at the prices that hold when it is asked for.
+
+    The columns of one full knapsack all lean on the same few lengths, so one pivot spoils the rest. Two layers of
+    the recursion are cheap enough to redo after every pivot.
+    """
+    for row in reversed(range(len(lengths))):
+        room = capacity - lengths[row]
+        by_length = np.zeros(capacity + 1)
+        by_length[lengths] = prices
+        single = np.maximum.accumulate(by_length[: room + 1])
+        share = int(np.argmax(single + single[::-1]))
+        chosen = (int(np.argmax(by_length[: part + 1])) for part in (share, room - share))
+        yield [row, *np.searchsorted(lengths, [length for length in chosen if length]).tolist()]
+
+
 class _Basis:
     """A feasible basis, at first with every piece loose. Updates of its inverse are gathered and applied together."""
 
