@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from stayline.llm.arrays import Strings, byte_lengths, members, portions
 from stayline.llm.corpus import CHUNK_BYTES, KEY, KEY_SCHEMA, keyed, shipped, stored
 from stayline.llm.cutting_stock import plan_patterns
-from stayline.llm.vocabulary import Memo, TokenizerFile
+from stayline.llm.vocabulary import FragmentEncoder, Memo, TokenizerFile
 from stayline.operators.ordering import rank
 from stayline.runtime import local_table, lookup_side
 
 ID_TYPE = np.dtype("<u4")
 # The linear program keeps a square matrix with a row per length: 128 MB at this capacity.
 MAX_CAPACITY = 4096
-FRAGMENTS_AT_ONCE = 4096
 
 _PIECES = f"{KEY_SCHEMA}, doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "length long, first_rank long, last_rank long, origin long, copies long, stride long"
@@ -47,9 +46,9 @@ def pack_documents(
     if not 1 <= capacity <= MAX_CAPACITY or cut_cost <= 0:
         raise ValueError(f"The capacity must lie between 1 and {MAX_CAPACITY}, and the cost of a cut above 0")
     spark = docs.sparkSession
-    file = shipped(spark, TokenizerFile.read(tokenizer_path))
+    encoder = shipped(spark, FragmentEncoder(TokenizerFile.read(tokenizer_path)))
     texts = keyed(docs).withColumn("text", F.make_valid_utf8("text"))
-    pieces = texts.mapInArrow(lambda batches: _tokenize(batches, file(), capacity, end_id), _PIECES)
+    pieces = texts.mapInArrow(lambda batches: _tokenize(batches, encoder(), capacity, end_id), _PIECES)
     numbered = pieces.withColumns({"piece": F.monotonically_increasing_id(), "ids_crc32": F.crc32("ids")})
     pieces = stored(numbered, "token-pieces")
 
@@ -90,21 +89,13 @@ def assemble_sequences(pieces: DataFrame, *, capacity: int = 1024, pad_id: int =
 
 
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], file: TokenizerFile, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: FragmentEncoder, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Encode documents and cut them every ``capacity`` ids."""
-    tokenizer = file.load()
-
-    def encode(fragments: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(fragments), FRAGMENTS_AT_ONCE):
-            some = fragments[first : first + FRAGMENTS_AT_ONCE]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
-
-    memo = Memo(encode)
+    memo = Memo(encoder.prepare())
     for batch in batches:
         for part in portions(byte_lengths(batch["text"]), CHUNK_BYTES):
-            fragments, codes, offsets = file.fragments(batch["text"][part])
+            fragments, codes, offsets = encoder.file.fragments(batch["text"][part])
             encoded = Strings.of(pa.array(memo(fragments), pa.large_binary()).take(codes))
             ends = encoded.offsets[offsets] // ID_TYPE.itemsize
             ids = np.insert(encoded.data.view(ID_TYPE), ends[1:], end_id)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable
+import re
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from stayline.llm.arrays import Strings, is_space
@@ -17,6 +20,8 @@ from stayline.llm.arrays import Strings, is_space
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The split pattern of word-level vocabularies that drop white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The split pattern of byte-level vocabularies.
+BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Normalisers that never look across white space or from a letter to a punctuation mark.
 LOCAL_NORMALIZERS = (
     {"type": "NFC"},
@@ -70,6 +75,39 @@ class TokenizerFile:
         return distinct, codes, np.searchsorted(edges, offsets)
 
 
+class FragmentEncoder:
+    """Gives the ids of fragments, as little-endian unsigned 32-bit integers, exactly as the file's tokenizer does.
+
+    Short Latin fragments go through tiktoken, which is several times faster on them, if the file allows it. That
+    library joins any neighbours that together are a token, in the order of ids. This equals merging by the listed
+    pairs if their results are numbered in order and each encodes alone as itself, which is checked here.
+    """
+
+    def __init__(self, file: TokenizerFile) -> None:
+        self.file, self.ranks = file, None
+        spec = json.loads(file.content)
+        model, added = spec["model"], (re.escape(token["content"]) for token in spec["added_tokens"])
+        self.is_plain = re.compile("".join(f"(?!.*{token})" for token in added) + r"[\t-\r -\u024f]{1,64}", re.DOTALL)
+        is_bare = not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        if file.is_divisible and spec["pre_tokenizer"]["type"] == "ByteLevel" and model["type"] == "BPE" and is_bare:
+            self.ranks = _proven_ranks(model, file.load())
+
+    def prepare(self) -> Callable[[list[str]], Iterator[bytes]]:
+        """The encoding function, for one task."""
+        tokenizer, ranks = self.file.load(), self.ranks
+        quick = ranks and tiktoken.Encoding("", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+        def encode(fragments: list[str]) -> Iterator[bytes]:
+            for fragment in fragments:
+                if quick and self.is_plain.fullmatch(fragment):
+                    ids = quick.encode_ordinary(fragment)
+                else:
+                    ids = tokenizer.encode(fragment, add_special_tokens=False).ids
+                yield struct.pack(f"<{len(ids)}I", *ids)
+
+        return encode
+
+
 class Memo:
     """Remembers what ``compute`` gives for fragments, and starts afresh when they take ``max_bytes`` or so."""
 
@@ -120,5 +158,18 @@ def _is_divisible(spec: dict) -> bool:
     return False
 
 
+def _proven_ranks(model: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token of a byte-level BPE model by its bytes, if ids can stand in for the order of merges."""
+    # Printable bytes stand for themselves, and the others for the code points from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = dict(zip(printable, printable)) | dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids, tokens = [model["vocab"][token] for token in merged], [*map(chr, byte_of), *merged]
+    is_whole = all([piece.value for piece in tokenizer.model.tokenize(token)] == [token] for token in tokens)
+    if model.get("ignore_merges") or ids != sorted(set(ids)) or not is_whole:
+        return None
+    return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
 def _steps(stage: dict | None, field: str) -> list[dict]:
     return stage.get(field, [stage]) if stage else []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,8 +11,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stayline.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, token_counts_report
 from stayline.llm.token_counts import TokenCounter, count_tokens, whole_tokens
-from stayline.llm.vocabulary import Memo, TokenizerFile, tokenizer_file
-from tests.llm.corpora import documents, odd_rows, read_rows, tally
+from stayline.llm.vocabulary import FragmentEncoder, Memo, TokenizerFile, tokenizer_file
+from tests.llm.corpora import documents, odd_rows, prose, read_rows, tally
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0   　́.,'!1éİΣ漢😀sA", "  ", "the", "'ll", "<|endoftext|>", "</w>"]
 
@@ -41,6 +42,14 @@ def test_fragments_encode_and_count_like_the_whole_text(counter, texts):
     assert counter(pa.array(texts))["n_tokens"].tolist() == [len(encode(text)) for text in texts]
 
 
+def test_the_quick_encoder_agrees_with_the_library_on_every_latin_character():
+    encoder = FragmentEncoder(TokenizerFile.read(tokenizer_file(PACKING_TOKENIZER)))
+    fragments = [f"a{c}1{c}{c}!{c} {c}'s  {c}" for c in map(chr, range(0x260))] + ["x<|endoftext|>", "\n<|endoftext|>"]
+    fragments += prose(0, 5000).split()
+    expected = [encoding.ids for encoding in encoder.file.load().encode_batch(fragments, add_special_tokens=False)]
+    assert encoder.ranks and [np.frombuffer(ids, "<u4").tolist() for ids in encoder.prepare()(fragments)] == expected
+
+
 def test_a_vocabulary_string_that_the_merges_never_reach_gets_no_shortcut(spark, tmp_path):
     vocabulary = {entry: number for number, entry in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
