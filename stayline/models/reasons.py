@@ -64,7 +64,7 @@ class Explainer:
         scored = self.model.score_keeping_inputs(records)
         listed = derive(scored, _groups=f"{ordered}.group_no", _sentences=f"{ordered}.sentence_no")
         leading = derive(listed, _group_nos=f"slice(array_distinct(_groups), 1, {top})")
-        strongest = _each("_group_nos", top, lambda group: f"get(_sentences, int(array_position(_groups, {group})) - 1)")
+        strongest = _each("_group_nos", top, lambda no: f"get(_sentences, int(array_position(_groups, {no})) - 1)")
         return only_adding(derive(leading, _sentence_nos=strongest), records, *VERDICT, "_group_nos", "_sentence_nos")
 
     def sentences(self, top: int = REASONS_SHOWN) -> str:
@@ -102,7 +102,8 @@ class Explainer:
 
     def _numeric_candidate(self, term: Term) -> str:
         value, contribution = self._inputs.number(term), self._inputs.numeric_contribution(term)
-        cases = [(rule.condition(value, contribution), rule) for rule in self._rules if rule.term_name == term.term_name]
+        rules = (rule for rule in self._rules if rule.term_name == term.term_name)
+        cases = [(rule.condition(value, contribution), rule) for rule in rules]
         groups = " ".join(f"WHEN {holds} THEN {self._group_no[rule.reason_group]}" for holds, rule in cases)
         sentences = " ".join(f"WHEN {holds} THEN {self._sentence_no[rule.sentence]}" for holds, rule in cases)
         return struct(

@@ -143,7 +143,8 @@ def budget_contact_list(
     latest = latest_records(inputs.scored_records(spark, data_dir, model_dir), ["batch_month"])
     narrow = latest.select("batch_month", "customer_id", "record_id", "churn_probability", "monthly_charges")
     economics = Economics(offer_cost, success_rate)
-    return campaign.contacts_within_capacity(narrow, ["batch_month"], capacity_percent, economics).drop("monthly_charges")
+    contacts = campaign.contacts_within_capacity(narrow, ["batch_month"], capacity_percent, economics)
+    return contacts.drop("monthly_charges")
 
 
 def backtest_campaign_profit(
@@ -167,7 +168,8 @@ def backtest_campaign_profit(
     chosen = campaign.sensitivity(totals, success_percents, offer_costs)
     scenarios = report_rows(chosen.select("success_percent", "offer_cost", "threshold"))
     latest = latest_records(inputs.scored_records(spark, data_dir, model_dir), ["batch_month"]).where("churn IN (0, 1)")
-    return campaign.backtest(derive(latest, y_true="churn", prob="churn_probability"), "batch_month", scenarios, economics)
+    outcomes = derive(latest, y_true="churn", prob="churn_probability")
+    return campaign.backtest(outcomes, "batch_month", scenarios, economics)
 
 
 def rank_retention_offers(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
