@@ -11,7 +11,6 @@ passes on only what it could not settle, as 128-bit digests, so a hot window is
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -19,6 +18,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +33,7 @@ MAX_PIECE_WINDOWS = 1 << 14
 MAX_SLICED_BUCKETS = 1_000_000
 
 _LABEL = np.dtype([("id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("size", "<i4")])
-# Slices count from 1; slice 0 is a whole bucket.
-_BLOCKS = "bucket long, slice long, pieces long, size long, payload binary"
+_BLOCKS = "bucket long, serial long, pieces long, size long, payload binary"
 _FINDINGS = f"{KEY_SCHEMA}, start long, end long, digest binary"
 
 
@@ -89,17 +88,21 @@ def repeated_spans(docs: DataFrame, method: Method, total_bytes: int, *, keep_fi
     else at all.
     """
     buckets = max(math.ceil(OVERLAP * total_bytes / method.bucket_bytes), 4 * shuffle_partitions(docs.sparkSession))
-    blocks = docs.mapInArrow(partial(_cut_blocks, method=method, buckets=buckets), _BLOCKS)
+    cut = partial(_cut_blocks, method=method, buckets=buckets)
     overfull = (
-        blocks.groupBy("bucket")
+        docs.mapInArrow(cut, _BLOCKS)
+        .groupBy("bucket")
         .agg(F.ceil(F.sum("size") / method.bucket_bytes).alias("slices"))
         .where("slices > 2")
         .orderBy(F.desc("slices"), "bucket")
         .limit(min(buckets, MAX_SLICED_BUCKETS))
     )
+    # Rows are put in order, so that a task that is run again cuts the same blocks and deals them to the same slices.
     findings = (
-        blocks.join(F.broadcast(overfull), "bucket", "left")
-        .mapInArrow(_slice_blocks, _BLOCKS)
+        docs.sortWithinPartitions(*KEY)
+        .mapInArrow(cut, _BLOCKS)
+        .join(F.broadcast(overfull), "bucket", "left")
+        .withColumn("slice", F.pmod(F.xxhash64("serial"), "slices"))
         .groupBy("bucket", "slice")
         .applyInArrow(lambda table: _judge(table, method, keep_first), _FINDINGS)
     )
@@ -132,49 +135,37 @@ def span_lists(spans: list[list[tuple[int, int]]]) -> pa.Array:
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], method: Method, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Cut documents into blocks. Two of a task's identical rows say as much as all of them, so the rest stay here."""
-    seen: Counter = Counter()
+    """Cut documents into blocks, each with a serial number of its own."""
+    serial = TaskContext.get().partitionId() << 32
     for batch in batches:
-        sizes, needed = byte_lengths(batch["text"]), []
-        for row, key in enumerate(zip(*(batch[name].to_pylist() for name in KEY))):
-            if sizes[row] >= method.width and seen[key] < 2:
-                seen[key] += 1
-                needed.append(row)
-        for part in portions(sizes[needed], method.chunk_bytes):
-            docs = batch.take(needed[part])
-            rows, starts, anchors, strings = method.cut(docs)
-            keys = [docs[name].to_numpy()[rows] for name in KEY]
+        for part in portions(byte_lengths(batch["text"]), method.chunk_bytes):
+            rows, starts, anchors, strings = method.cut(batch[part])
+            keys = [batch[name][part].to_numpy()[rows] for name in KEY]
             labels = np.rec.fromarrays([*keys, starts, np.diff(strings.offsets)], dtype=_LABEL).view(np.ndarray)
-            yield _pack(labels, strings, scramble(anchors) % buckets, np.zeros(len(labels), np.int64))
+            blocks = _pack(labels, strings, (scramble(anchors) % buckets).astype(np.int64), method.bucket_bytes, serial)
+            serial += len(blocks)
+            yield blocks
 
 
-def _slice_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Deal the pieces of overfull buckets into slices, by a hash of their origin so that a retry deals alike."""
-    for batch in batches:
-        overfull = batch["slices"].is_valid()
-        yield _blocks(*batch.filter(batch["slices"].is_null()).drop_columns("slices").columns)
-        for block in batch.filter(overfull).to_pylist():
-            labels, strings = _unpack([block])
-            slices = 1 + scramble(labels["variant"] ^ labels["start"]) % block["slices"]
-            yield _pack(labels, strings, np.full(len(labels), block["bucket"]), slices)
-
-
-def _pack(labels: np.ndarray, strings: Strings, buckets: np.ndarray, slices: np.ndarray) -> pa.RecordBatch:
-    """One compressed block for each bucket and slice: the labels of its pieces, then their bytes."""
-    order = np.lexsort((slices, buckets))
-    labels, buckets, slices, (data, offsets) = labels[order], buckets[order], slices[order], strings.take(order)
-    firsts, counts = runs(buckets, slices)
+def _pack(labels: np.ndarray, strings: Strings, buckets: np.ndarray, bucket_bytes: int, serial: int) -> pa.RecordBatch:
+    """Compressed blocks of about a quarter of a bucket at most: the labels of some of its pieces, then their bytes."""
+    order = np.argsort(buckets, kind="stable")
+    labels, buckets, (data, offsets) = labels[order], buckets[order], strings.take(order)
+    firsts, counts = runs(buckets, 4 * offsets[:-1] // bucket_bytes)
     codec = pa.Codec("zstd", 1)
     payloads = [
         codec.compress(labels[first:end].tobytes() + data[offsets[first] : offsets[end]].tobytes(), asbytes=True)
         for first, end in zip(firsts, firsts + counts)
     ]
-    return _blocks(buckets[firsts], slices[firsts], counts, offsets[firsts + counts] - offsets[firsts], payloads)
-
-
-def _blocks(*columns: Iterable) -> pa.RecordBatch:
-    kinds = dict.fromkeys(("bucket", "slice", "pieces", "size"), pa.int64()) | {"payload": pa.binary()}
-    return pa.record_batch(list(columns), schema=pa.schema(kinds))
+    return pa.record_batch(
+        {
+            "bucket": buckets[firsts],
+            "serial": serial + np.arange(len(firsts)),
+            "pieces": counts,
+            "size": offsets[firsts + counts] - offsets[firsts],
+            "payload": pa.array(payloads, pa.binary()),
+        }
+    )
 
 
 def _unpack(blocks: list[dict]) -> tuple[np.ndarray, Strings]:
@@ -210,7 +201,7 @@ def _judge(blocks: pa.Table, method: Method, keep_first: bool) -> pa.Table:
     found = found[np.argsort(windows.byte_starts[found])]
     heads, counts = runs(windows.pieces[found], windows.places[found] - np.arange(len(found)))
     settled = findings(found[heads], counts, pa.nulls(len(heads), pa.binary()))
-    if not blocks["slice"][0].as_py():
+    if not blocks["slice"][0].is_valid:
         return settled
 
     shown = np.flatnonzero(~repeated if keep_first else windows.is_new)
