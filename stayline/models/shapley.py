@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from stayline.functions.features import with_features
 from stayline.functions.sql import derive, lit, only_adding
-from stayline.models.boosting import Binning, Trees
+from stayline.models.boosting import Trees
 from stayline.models.trees import TreeEnsemble, row_function
 
 ATTRIBUTED = ("base_value", "attributions", "margin")
@@ -36,9 +36,9 @@ def attributions(records: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     names = [column.name for column in (*encoding.numeric, *encoding.categorical)]
 
     def attribute(values: np.ndarray) -> np.ndarray:
-        shares, cells = np.zeros(values.shape[::-1]), model.binning.cells(values)
+        shares, branches = np.zeros(values.shape[::-1]), model.binning.branches(model.binning.codes(values))
         for tree in linked_trees(model):
-            _add_shares(shares, tree, model.binning, cells, depth=model.splits.shape[1].bit_length() - 2)
+            _add_shares(shares, tree, branches, depth=model.splits.shape[1].bit_length() - 2)
         return shares.T
 
     base_value = lit(model.prior + sum(map(_expected_value, linked_trees(model))))
@@ -68,7 +68,7 @@ def _expected_value(node: Node) -> float:
     return node.log_odds + sum(child.rows / node.rows * _expected_value(child) for child in node.children)
 
 
-def _add_shares(shares: np.ndarray, root: Node, binning: Binning, cells: np.ndarray, depth: int) -> None:
+def _add_shares(shares: np.ndarray, root: Node, branches: np.ndarray, depth: int) -> None:
     """Add one tree's attributions to ``shares``, which has a row per feature and a column per customer."""
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     t, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
@@ -77,7 +77,7 @@ def _add_shares(shares: np.ndarray, root: Node, binning: Binning, cells: np.ndar
         """The expected log-odds below ``node``, given the chance of ``arrival`` and the features met on the way."""
         if not node.children:
             return node.log_odds * arrival
-        right = binning.goes_right(cells, node.split)
+        right = branches[node.split]
         followed_before, flow_before, chance_before, effect_before = met.get(node.feature, (True, 1.0, 1.0, 0.0))
         total = 0.0
         for child, agrees in zip(node.children, (~right, right)):
