@@ -94,6 +94,32 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# Licences too long to spell out here: what ``license_digests`` gives for the whole published text ...
+WHOLE_TEXT_DIGESTS = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "Artistic-1.0-Perl": "5f57d6b61084743b67446ff3e70e44dffcfa2c06c2d4c951b32fe38987af371a",
+    "CC0-1.0": "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572",
+    "GFDL-1.2-only": "9b397e9113f0abd5366afd5425d3a2bd37395d0cb87763e970c899927e780552",
+    "GFDL-1.3-only": "db7da6d545ee8eb702ff43c7f37197f09bdd69ba2d8c51c5b89b169414fa91ff",
+    "GPL-1.0-only": "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644",
+    "GPL-2.0-only": "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68",
+    "GPL-3.0-only": "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1",
+    "LGPL-2.0-only": "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af",
+    "LGPL-2.1-only": "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c",
+    "LGPL-3.0-only": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3",
+    "MPL-2.0": "e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363",
+}
+# ... and for that text up to 'END OF TERMS AND CONDITIONS', since copies often leave out the appendix.
+TERMS_DIGESTS = {
+    "Apache-2.0": "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    "GPL-1.0-only": "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+    "GPL-2.0-only": "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    "GPL-3.0-only": "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    "LGPL-2.0-only": "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    "LGPL-2.1-only": "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+}
+
 # What titles and notices call each licence, besides its identifier.
 NAMES = {
     "0BSD": ("BSD Zero Clause License",),
@@ -139,3 +165,9 @@ def known_texts() -> Iterator[tuple[str, str]]:
     for identifier, names in NAMES.items():
         for opening in (*openings, "License:", "SPDX-License-Identifier:"):
             yield from ((identifier, f"{opening} {name}") for name in (identifier, *names))
+
+
+def known_digests() -> Iterator[tuple[str, bytes]]:
+    """Pairs of an identifier and the digest of a long licence text."""
+    for digests in (WHOLE_TEXT_DIGESTS, TERMS_DIGESTS):
+        yield from ((identifier, bytes.fromhex(digest)) for identifier, digest in digests.items())

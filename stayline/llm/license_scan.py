@@ -7,11 +7,11 @@ that opens it, and each of its paragraphs and lines. A text that differs in any
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.llm.corpus import KEY, keyed, summarised, whole_text
-from stayline.llm.known_licenses import known_texts
+from stayline.llm.known_licenses import known_digests, known_texts
 from stayline.runtime import local_table, lookup_side
 
 # Spellings that mean the same in a licence, each with the one that stands for both.
@@ -33,7 +33,11 @@ SPELLINGS = {
     "labour": "labor",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
+    "licencing": "licensing",
+    "licencor": "licensor",
     "merchantibility": "merchantability",
     "offence": "offense",
     "organisation": "organization",
@@ -66,11 +70,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Returns per row ``doc_id``, ``licenses`` (sorted, without repeats), and ``is_license``: whether the whole
     document is a known text.
     """
-    if known is None:
-        known = local_table(docs.sparkSession, known_texts(), "license string, text string")
-    listed = _with_canonical_lines(known.where("license IS NOT NULL").select("license", whole_text().alias("text")))
-    digests = listed.where(F.col("lines").rlike(r"[^\n]")).select("license", _digest(F.col("lines")).alias("digest"))
-
+    digests = _built_in_digests(docs.sparkSession) if known is None else license_digests(known)
     rows = keyed(docs)
     texts = F.array("text", F.regexp_extract("text", OPENING_COMMENT, 1))
     scopes = _with_canonical_lines(rows.select(*KEY, F.posexplode(texts).alias("scope", "text")))
@@ -91,6 +91,17 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def license_digests(known: DataFrame) -> DataFrame:
+    """Each ``license`` with the SHA-256 ``digest`` of its canonical ``text``, if it has a name and words."""
+    listed = _with_canonical_lines(known.where("license IS NOT NULL").select("license", whole_text().alias("text")))
+    return listed.where(F.col("lines").rlike(r"[^\n]")).select("license", _digest(F.col("lines")).alias("digest"))
+
+
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    spelt_out = license_digests(local_table(spark, known_texts(), "license string, text string"))
+    return spelt_out.union(local_table(spark, known_digests(), "license string, digest binary"))
+
+
 def _with_canonical_lines(texts: DataFrame) -> DataFrame:
     """Add ``lines``: the canonical letters and digits of ``text``, with nothing but its line feeds between them."""
     bare = F.replace(F.regexp_replace(F.lower("text"), IGNORED, ""), F.lit("&"), F.lit(" and "))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from stayline.llm.known_licenses import ALL_RIGHTS_RESERVED, TEXTS
 from stayline.llm.license_scan import scan_licenses
@@ -10,6 +13,8 @@ from stayline.llm.queries import licenses_report
 from stayline.runtime import local_table
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, tally
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+LONG_LICENSES = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -45,6 +50,20 @@ def test_equivalent_forms_match_and_changed_terms_do_not(spark):
     assert scanned(spark, rows) == tally((number, *case[1:]) for number, case in enumerate(cases))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the operating system's licence texts")
+def test_long_licences_match_with_or_without_their_appendix(spark):
+    cases = []
+    for file, identifier in LONG_LICENSES.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2021 Nowhere Ltd").replace("License", "Licence")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(form, identifier, True) for form in (text, terms, filled_in.upper().replace("\n", "\r\n"))]
+        cases.append((text.replace(" not ", " ", 1), identifier, False))
+    found = scan_licenses(documents(spark, [(number, case[0]) for number, case in enumerate(cases)])).collect()
+    for row, (_, identifier, is_unchanged) in zip(sorted(found), cases, strict=True):
+        assert row.is_license == is_unchanged and (identifier in row.licenses or not is_unchanged)
+
+
 def test_odd_rows_against_a_list_of_ones_own(spark):
     listed = [("Own", "Two words!"), ("Own", "two words"), ("Twin", "two-words"), ("Blank", " "), (None, "one")]
     known = local_table(spark, [*listed, ("Null", None)], "license string, text string")
