@@ -19,8 +19,8 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 FRAGMENTS = [*"\"'`=:+ \n<>/($é😀", *"TOKEN ſecret api_key pwd AKIA 0123456789abcdef Q7Q7Q7 ${a} a".split()]
 
 
-def fixed_matches(text):
-    found = [(m.start(2), 0, m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+def fixed_matches(text, assign_group=2):
+    found = [(m.start(assign_group), 0, m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in sorted(found)]
@@ -131,8 +131,18 @@ def test_the_report(spark, medium_dir):
     texts, report = dict(read_rows(medium_dir)), secrets_report(spark, medium_dir).collect()
     assert len(report) == len(texts) and any(row.n_assign for row in report)
     for row in report:
-        matches = fixed_matches(texts[row.doc_id])
+        matches = fixed_matches(texts[row.doc_id], assign_group=0)
         listed = [":".join(map(str, match)) for match in matches]
         assert row[1:4] == tuple(sum(match[0] == kind for match in matches) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_report_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    text = f"😀 Token = '{'ab12' * 8}' secret=short api_key:AKIA{'Z' * 12}"
+    documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = sorted(secrets_report(spark, str(tmp_path)).collect())
+    base = ["assign:2:43", "hex:11:43", "assign:58:82", "access:66:82"]
+    assert first[1:5] == (2, 1, 1, hashlib.sha256(",".join(base).encode()).hexdigest())
+    assert [span for span in first.spans.split(",") if span in base] == base
+    assert second[1:] == (0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
