@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stayline.functions.sql import derive, named
@@ -85,9 +84,10 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, name: str) -> dict:
         """Each task sorts and writes the rows that it already holds, so the number of files follows the data."""
-        counted, ordered = Observation(), rows.select(*self._columns, "_increment").sortWithinPartitions(*self._keys)
-        ordered.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self._folder}/{name}", mode="overwrite")
-        return {"name": name, "rows": counted.get["rows"]}
+        path = f"{self._folder}/{name}"
+        rows.select(*self._columns, "_increment").sortWithinPartitions(*self._keys).write.parquet(path, "overwrite")
+        # An Observation would leave the session unserializable, and with it every MLlib model that has a summary.
+        return {"name": name, "rows": self._spark.read.schema(self._schema).parquet(path).count()}
 
     def _combined(self, folders: Sequence[dict]) -> DataFrame:
         if not folders:

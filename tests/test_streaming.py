@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from stayline.runtime import local_table
 from stayline.sources import files
@@ -146,3 +148,12 @@ def test_a_merge_is_all_or_nothing_and_writes_only_what_it_brings(spark, tmp_pat
     reopened().merge(every(1), 2)
     assert dict(reopened().read().collect()) == {key: 2 + (key % 100 == 0) for key in range(2000)}
     assert all("folded-2" in file for file in reopened().read().inputFiles())
+
+
+def test_mllib_models_still_score_after_a_merge(spark, tmp_path):
+    own = spark.newSession()
+    rows = own.range(20).selectExpr("id AS key", "id % 2 AS n")
+    MergedTable(Output(own, str(tmp_path)), "counts", "key bigint, n bigint", ["key"]).merge(rows, 0)
+    examples = VectorAssembler(inputCols=["n"], outputCol="features").transform(rows.coalesce(1))
+    scored = LogisticRegression(labelCol="n", maxIter=2).fit(examples).transform(examples).collect()
+    assert [row.prediction for row in scored] == [0, 1] * 10
