@@ -36,7 +36,8 @@ def attributions(records: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     names = [column.name for column in (*encoding.numeric, *encoding.categorical)]
 
     def attribute(values: np.ndarray) -> np.ndarray:
-        shares, branches = np.zeros(values.shape[::-1]), model.binning.branches(model.binning.codes(values))
+        bits = model.binning.branches(model.binning.digits(model.binning.codes(values)))
+        shares, branches = np.zeros(values.shape[::-1]), np.unpackbits(bits, axis=1, count=len(values)).view(bool)
         for tree in linked_trees(model):
             _add_shares(shares, tree, branches, depth=model.splits.shape[1].bit_length() - 2)
         return shares.T
