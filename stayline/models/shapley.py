@@ -3,10 +3,14 @@
 An absent feature is averaged out along the branches in proportion to their training rows (Lundberg and others,
 2020). A Shapley value is then the integral, over the chance t that each other feature is present, of a
 polynomial in t (Owen, 1972). A few quadrature points evaluate it exactly, in one walk through each tree.
+
+Attributions add up over leaves, and depend on a customer only through the side taken at each split. So trees are cut
+into parts with few splits, each part is walked once for every combination of sides, and customers look theirs up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +23,11 @@ from stayline.models.trees import TreeEnsemble, row_function
 
 ATTRIBUTED = ("base_value", "attributions", "margin")
 
+# A part of a tree has at most this many different splits, unless a single path has more.
+_PART_SPLITS = 9
+# Tables are sent to every task. Once they reach this size, the remaining trees are walked for each customer.
+_TABLE_BYTES = 32 << 20
+
 
 class Node(NamedTuple):
     """A leaf with its log-odds, or a split on a feature."""
@@ -30,19 +39,36 @@ class Node(NamedTuple):
     children: tuple[Node, ...] = ()
 
 
+class _Table(NamedTuple):
+    """Per feature, a part's attribution for each combination of sides. The first split gives the highest bit."""
+
+    splits: list[int]
+    shares: dict[int, np.ndarray]
+
+
 def attributions(records: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     """Add the first member's ``base_value`` and map of ``attributions`` by feature; they add up to its ``margin``."""
     encoding, model = ensemble.encoding, ensemble.members[0]
     names = [column.name for column in (*encoding.numeric, *encoding.categorical)]
+    roots, depth = linked_trees(model), model.splits.shape[1].bit_length() - 2
+    tables, walked = _tabulate(roots, depth)
 
     def attribute(values: np.ndarray) -> np.ndarray:
         bits = model.binning.branches(model.binning.digits(model.binning.codes(values)))
         shares, branches = np.zeros(values.shape[::-1]), np.unpackbits(bits, axis=1, count=len(values)).view(bool)
-        for tree in linked_trees(model):
-            _add_shares(shares, tree, branches, depth=model.splits.shape[1].bit_length() - 2)
+        for table in tables:
+            sides = np.zeros(len(values), np.uint16)
+            for split in table.splits:
+                sides += sides
+                sides += branches[split]
+            places = sides.astype(np.intp)
+            for feature, by_sides in table.shares.items():
+                shares[feature] += by_sides.take(places)
+        for tree in walked:
+            _add_shares(dict(enumerate(shares)), tree, dict(enumerate(branches)), depth)
         return shares.T
 
-    base_value = lit(model.prior + sum(map(_expected_value, linked_trees(model))))
+    base_value = lit(model.prior + sum(map(_expected_value, roots)))
     shared = derive(
         with_features(records).withColumn("_shares", row_function(attribute, encoding.indexed())),
         base_value=base_value,
@@ -69,8 +95,40 @@ def _expected_value(node: Node) -> float:
     return node.log_odds + sum(child.rows / node.rows * _expected_value(child) for child in node.children)
 
 
-def _add_shares(shares: np.ndarray, root: Node, branches: np.ndarray, depth: int) -> None:
-    """Add one tree's attributions to ``shares``, which has a row per feature and a column per customer."""
+def _splits(node: Node) -> dict[int, int]:
+    """The different splits at and below a node, each with its feature."""
+    return {node.split: node.feature} | _splits(node.children[0]) | _splits(node.children[1]) if node.children else {}
+
+
+def _parts(node: Node, room: int) -> Iterator[Node]:
+    """Trees that add up to the one below ``node``: each keeps one subtree, and has zeros beside the path to it."""
+    if len(_splits(node)) <= max(room, 1):
+        yield node
+        return
+    left, right = node.children
+    yield from (node._replace(children=(part, Node(right.rows, 0.0))) for part in _parts(left, room - 1))
+    yield from (node._replace(children=(Node(left.rows, 0.0), part)) for part in _parts(right, room - 1))
+
+
+def _tabulate(roots: Sequence[Node], depth: int) -> tuple[list[_Table], Sequence[Node]]:
+    """The tables of as many trees as there is room for, and the other trees."""
+    tables, size = [], 0
+    for done, root in enumerate(roots):
+        if size >= _TABLE_BYTES:
+            return tables, roots[done:]
+        for part in _parts(root, _PART_SPLITS):
+            splits = _splits(part)
+            sides = np.arange(1 << len(splits))
+            branches = {split: sides >> bit & 1 == 1 for bit, split in enumerate(reversed(splits))}
+            shares = {feature: np.zeros(len(sides)) for feature in splits.values()}
+            _add_shares(shares, part, branches, depth)
+            tables.append(_Table(list(splits), shares))
+            size += sum(by_sides.nbytes for by_sides in shares.values())
+    return tables, []
+
+
+def _add_shares(shares: dict[int, np.ndarray], root: Node, branches: Mapping[int, np.ndarray], depth: int) -> None:
+    """Add one tree's attributions to each feature's ``shares``, given who goes to the right at each split."""
     points, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     t, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
 
