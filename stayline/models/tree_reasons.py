@@ -30,24 +30,35 @@ def with_reasons(attributed: DataFrame, rules: Sequence[ReasonRule], top: int =
     """
     if top < 1:
         raise ValueError("At least one reason must be asked for")
-    terms = array(_candidate(feature, rules) for feature in ALL_FEATURES.names)
-    ranked = derive(with_features(attributed), _ranked=f"sort_array(filter({terms}, found -> found.term IS NOT NULL))")
-    leads = "(found, place) -> array_position(_ranked.wording.reason_group, found.wording.reason_group) = place + 1"
-    quoted = "found -> concat(found.wording.sentence, coalesce(concat(' (', found.figure, ')'), ''))"
-    lists = ("_top.term", "_top.wording.reason_group", "_top.wording.sentence", f"transform(_top, {quoted})")
-    chosen = derive(ranked, _top=f"slice(filter(_ranked, {leads}), 1, {top})")
+    # Spark interprets whatever a lambda function is applied to, so the terms are built and sorted outside of any.
+    shares = array(f"attributions[{lit(feature)}]" for feature in ALL_FEATURES.names)
+    terms = array(_candidate(place, feature, rules) for place, feature in enumerate(ALL_FEATURES.names))
+    ranked = derive(derive(with_features(attributed), _in_order=shares), _ranked=f"sort_array({terms})")
+    groups = f"slice(array_compact(array_distinct(_ranked.reason_group)), 1, {top})"
+    leader = "name -> element_at(_ranked, int(array_position(_ranked.reason_group, name)))"
+    chosen = derive(ranked, _top=f"transform({groups}, {leader})")
+
+    sentences = array(["string(NULL)", *(lit(rule.sentence) for rule in rules)])
+    sentence = f"if(found.rule = 0, found.term, {sentences}[found.rule])"
+    figures = " ".join(f"WHEN {ALL_FEATURES.names.index(name)} THEN {figure}" for name, figure in _FIGURES.items())
+    quoted = f"concat({sentence}, coalesce(concat(' (', CASE found.place {figures} END, ')'), ''))"
+    lists = ("_top.term", "_top.reason_group", *(f"transform(_top, found -> {text})" for text in (sentence, quoted)))
     return only_adding(derive(chosen, **dict(zip(REASON_LISTS, lists))), attributed, *REASON_LISTS)
 
 
-def _candidate(feature: str, rules: Sequence[ReasonRule]) -> str:
-    attribution, is_numeric = f"attributions[{lit(feature)}]", feature in ALL_FEATURES.numeric
+def _candidate(place: int, feature: str, rules: Sequence[ReasonRule]) -> str:
+    """A feature's term, its group, and its ``rule`` counted from 1, or 0. Without a value, term and group are null."""
+    attribution, is_numeric = f"_in_order[{place}]", feature in ALL_FEATURES.numeric
     number = finite(feature) if is_numeric else "double(NULL)"
     term = f"if({number} IS NULL, NULL, '{feature}')" if is_numeric else f"concat('{feature}=', string({feature}))"
-    wording = struct(reason_group=term, sentence=term)
-    for rule in reversed(rules):
-        if rule.term_name.partition("=")[0] == feature:
-            applies = f"{term} = {lit(rule.term_name)} AND {rule.condition(number, attribution)}"
-            worded = lit({"reason_group": rule.reason_group, "sentence": rule.sentence})
-            wording = f"if({applies}, {worded}, {wording})"
-    figure = _FIGURES.get(feature, "string(NULL)")
-    return struct(weakness=f"0D - {attribution}", term=term, wording=wording, figure=figure)
+    cases = [(f"{number if is_numeric else feature} IS NULL", 0, None)]
+    for no, rule in enumerate(rules, start=1):
+        name, has_level, level = rule.term_name.partition("=")
+        if name == feature and bool(has_level) != is_numeric:
+            applies = rule.condition(number, attribution)
+            applies = f"string({feature}) = {lit(level)} AND {applies}" if has_level else applies
+            cases.append((applies, no, rule.reason_group))
+    groups = " ".join(f"WHEN {applies} THEN {lit(group)}" for applies, _, group in cases)
+    numbers = " ".join(f"WHEN {applies} THEN {no}" for applies, no, _ in cases)
+    wording = {"reason_group": f"CASE {groups} ELSE {term} END", "rule": f"CASE {numbers} ELSE 0 END"}
+    return struct(weakness=f"0D - {attribution}", term=term, **wording, place=str(place))
