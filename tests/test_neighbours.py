@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,7 @@ from stayline.operators import neighbours
 from stayline.operators.preprocessing import Encoding
 from stayline.plans import inputs, preparation
 from tests import samples
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def encoded(customers):
@@ -42,6 +44,15 @@ def test_the_search_is_exact_with_nested_boxes_busy_blocks_and_a_crowd_of_twins(
     assert_same_rows(found, brute_force(vectors_of(customers, encoding)))
 
 
+def test_the_search_has_more_tasks_when_customers_visit_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "task_count", lambda spark, units, least, most: -(-units // 200))
+    customers, encoding = encoded(samples.customers(spark, samples.random_customers(200)))
+    found = neighbours.nearest_neighbours(customers, encoding, block_rows=24)
+    (tasks,) = set(re.findall(r"hashpartitioning\(block#\w+, copy#\w+, (\d+)\)", physical_plan(found)))
+    assert int(tasks) >= 4
+    assert_same_rows(found.collect(), brute_force(vectors_of(customers, encoding)))
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 4])
 def test_a_tiny_class_lists_whoever_there_is(spark, count):
     customers, encoding = encoded(samples.customers(spark, samples.random_customers(count)))
