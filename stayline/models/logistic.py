@@ -3,14 +3,18 @@
 Nested calibration needs dozens of these fits on overlapping rows. Fitted one by one with MLlib, each would
 take a hundred passes over the data. With some sixty coefficients, one pass can instead sum up the exact
 derivatives of every fit together, and about seven such passes solve them all.
+
+Rows with the same categories differ only in their few numbers. The rows are therefore cached in blocks, sorted by
+their *pattern* of categories, and the one-hot entries are multiplied once per pattern.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,8 @@ from stayline.settings import FOLDS, MODEL_VERSION
 
 # The Hessians of more tasks than this are added up in two levels.
 _FAN_IN = 256
+# A task sorts this many batches of rows at a time, and cuts them into blocks of at most this many rows.
+_SORTED_BATCHES, _BLOCK_ROWS = 50, 16_384
 
 
 @dataclass(frozen=True)
@@ -71,11 +77,11 @@ class LogisticLearner:
 
     def fit(self, rows: DataFrame, holdouts: Sequence[Holdout]) -> list[LogisticFit]:
         design = _Design(Encoding.declared(self.features, self.new_levels))
-        with cached(rows.select("fold", "part", "y_true", *named(**design.columns))) as table:
-            problems = _pose_problems(table, design, holdouts)
-            starts = {no: np.zeros(design.width) for no in range(len(problems))}
-            tasks = rows.rdd.getNumPartitions()
-            solved = newton.minimise(lambda trials: _derivatives(table, tasks, design, problems, trials), starts)
+        problems = _pose_problems(rows.select("fold", "part", "y_true", *named(**design.columns)), design, holdouts)
+        starts = {no: np.zeros(design.width) for no in range(len(problems))}
+        tasks = rows.rdd.getNumPartitions()
+        with cached(_blocks(rows, design)) as blocks:
+            solved = newton.minimise(lambda trials: _derivatives(blocks, tasks, design, problems, trials), starts)
         return [LogisticFit(problem.encoding, tuple(solved[no].tolist())) for no, problem in enumerate(problems)]
 
     def score_withheld(self, rows: DataFrame, holdouts: Sequence[Holdout], models: Sequence[LogisticFit]) -> DataFrame:
@@ -170,24 +176,48 @@ def _pose_problems(table: DataFrame, design: _Design, holdouts: Sequence[Holdout
     return problems
 
 
+def _blocks(rows: DataFrame, design: _Design) -> DataFrame:
+    """One row per block: its rows' fold, part, label, numbers and pattern, and each pattern's one-hot entries."""
+    packing, widths = design.encoding.packing, [len(column.levels) for column in design.encoding.categorical]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for several in batched(batches, _SORTED_BATCHES):
+            fold, part, labels, *packed = (column.to_numpy() for column in pa.Table.from_batches(several).columns)
+            order = np.lexsort([labels, *packed[packing.numbers :]])
+            for own in np.split(order, range(_BLOCK_ROWS, len(order), _BLOCK_ROWS)):
+                numbers, words = np.split(np.array([values[own] for values in packed]), [packing.numbers])
+                is_first = np.append(True, (words[:, 1:] != words[:, :-1]).any(axis=0))
+                slots = zip(packing.slots(words[:, is_first]), widths)
+                entries = [slot == level + 1 for slot, width in slots for level in range(width)]
+                one_hot = np.packbits(np.array(entries, bool).reshape(-1, is_first.sum()).T, axis=1)
+                patterns = is_first.cumsum(dtype=np.int32) - 1
+                block = fold[own], part[own], labels[own].astype(np.int8), numbers, patterns, one_hot
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    values = named(**{f"value_{no}": sql for no, sql in enumerate(design.encoding.packed())})
+    return rows.select("fold", "part", "y_true", *values).mapInArrow(cut, "block binary")
+
+
 def _derivatives(
-    table: DataFrame, tasks: int, design: _Design, problems: Sequence[_Problem], trials: newton.Points
+    blocks: DataFrame, tasks: int, design: _Design, problems: Sequence[_Problem], trials: newton.Points
 ) -> newton.Derivatives:
     """One pass: every task sums loss, gradient and Hessian per model over its rows, and Spark adds up the tasks."""
     models = {no: (problems[no].holdout, problems[no].class_weights, point) for no, point in trials.items()}
-    numbers, offsets, width = design.numbers, design.offsets, design.width
+    width = design.width
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {no: np.zeros(1 + width + width * width) for no in models}
-        for batch in batches:
-            matrix = _expand(batch, numbers, offsets, width)
-            fold, part, labels = (batch[name].to_numpy() for name in ("fold", "part", "y_true"))
+        for block in (block for batch in batches for block in batch["block"]):
+            fold, part, labels, numbers, patterns, one_hot = pickle.loads(block.as_buffer())
+            numbers = np.vstack([np.ones(len(labels)), numbers])
+            one_hot = np.unpackbits(one_hot, axis=1, count=width - len(numbers)).astype(float, "C")
             for no, (holdout, class_weights, point) in models.items():
-                used = holdout.trains_on(fold, part)
-                sums[no] += _log_loss_terms(matrix[used], labels[used], class_weights, point)
+                if len(used := np.flatnonzero(holdout.trains_on(fold, part))):
+                    own = numbers.take(used, axis=1), patterns[used], labels[used]
+                    sums[no] += _log_loss_terms(*own, one_hot, class_weights, point)
         yield pa.record_batch({"model": list(sums), "sums": list(sums.values())})
 
-    per_task = table.mapInArrow(sum_task, "model bigint, sums array<double>")
+    per_task = blocks.mapInArrow(sum_task, "model bigint, sums array<double>")
     added = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
     if tasks > _FAN_IN:
         per_task = per_task.groupBy("model", F.spark_partition_id() % math.isqrt(tasks)).agg(added)
@@ -204,22 +234,27 @@ def _derivatives(
     return derivatives
 
 
-def _expand(batch: pa.RecordBatch, numbers: Sequence[str], offsets: Mapping[str, int], width: int) -> np.ndarray:
-    """Compact rows as a dense matrix: a 1 for the intercept, the numbers, and the one-hot entries."""
-    matrix = np.zeros((len(batch), width))
-    matrix[:, 0] = 1
-    for place, name in enumerate(numbers, start=1):
-        matrix[:, place] = batch[name].to_numpy()
-    for name, offset in offsets.items():
-        slots = batch[name].to_numpy().astype(int)
-        matrix[slots > 0, offset + slots[slots > 0]] = 1
-    return matrix
-
+def _log_loss_terms(
+    numbers: np.ndarray,
+    patterns: np.ndarray,
+    y: np.ndarray,
+    one_hot: np.ndarray,
+    class_weights: np.ndarray,
+    point: np.ndarray,
+) -> np.ndarray:
+    """Weighted log loss, its gradient and its Hessian, flattened into one vector.
 
-def _log_loss_terms(x: np.ndarray, y: np.ndarray, class_weights: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """Weighted log loss, its gradient and its Hessian, flattened into one vector."""
-    weight, margin = class_weights[y], x @ point
+    ``numbers`` has a line of ones and a line per number. ``patterns`` ascends, and names each row's ``one_hot``.
+    """
+    weight = class_weights.take(y)
+    margin = point[: len(numbers)] @ numbers + (one_hot @ point[len(numbers) :]).take(patterns)
     fitted = (1 + np.tanh(margin / 2)) / 2
-    loss, gradient = weight @ (np.logaddexp(0, margin) - y * margin), (weight * (fitted - y)) @ x
-    scaled = x * np.sqrt(weight * fitted * (1 - fitted))[:, None]
-    return np.concatenate([[loss], gradient, (scaled.T @ scaled).ravel()])
+    loss = weight @ (np.maximum(margin, 0) - np.log(np.maximum(fitted, 1 - fitted)) - y * margin)
+    errors, curved = weight * (fitted - y), numbers * (weight * fitted * (1 - fitted))
+
+    firsts = np.flatnonzero(np.diff(patterns, prepend=-1))
+    levels, by_pattern = one_hot.take(patterns[firsts], axis=0), np.add.reduceat(curved, firsts, axis=1)
+    gradient, mixed = [numbers @ errors, np.add.reduceat(errors, firsts) @ levels], by_pattern @ levels
+    levels *= np.sqrt(by_pattern[0])[:, None]
+    hessian = np.block([[curved @ numbers.T, mixed], [mixed.T, levels.T @ levels]])
+    return np.concatenate([[loss], *gradient, hessian.ravel()])
