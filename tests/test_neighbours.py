@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stayline.functions.features import BLIND_FEATURES, with_features
-from stayline.operators import neighbours
+from stayline.operators import neighbours, ordering
 from stayline.operators.preprocessing import Encoding
 from stayline.plans import inputs, preparation
 from tests import samples
@@ -88,3 +88,12 @@ def test_a_lone_or_even_class_is_not_extended(spark, churners):
     rows = [{**row, "churn": int(number < churners)} for number, row in enumerate(samples.random_customers(10))]
     customers = with_features(samples.customers(spark, rows))
     assert neighbours.oversample(customers, Encoding.declared(BLIND_FEATURES)).isEmpty()
+
+
+def test_the_tasks_that_sort_the_smaller_class_grow_in_number_with_it(spark, monkeypatch):
+    sorted_tables, materialize = [], ordering.materialize
+    monkeypatch.setattr(neighbours, "task_count", lambda spark, units, least, most: -(-units // 50))
+    monkeypatch.setattr(ordering, "materialize", lambda df: sorted_tables.append(materialize(df)) or sorted_tables[-1])
+    rows = [{**row, "churn": int(number < 140)} for number, row in enumerate(samples.random_customers(300))]
+    neighbours.oversample(with_features(samples.customers(spark, rows)), Encoding.declared(BLIND_FEATURES))
+    assert [table.rdd.getNumPartitions() for table in sorted_tables] == [15, 3]
