@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stayline.functions.features import BLIND_FEATURES, with_features
@@ -97,3 +98,16 @@ def test_the_tasks_that_sort_the_smaller_class_grow_in_number_with_it(spark, mon
     rows = [{**row, "churn": int(number < 140)} for number, row in enumerate(samples.random_customers(300))]
     neighbours.oversample(with_features(samples.customers(spark, rows)), Encoding.declared(BLIND_FEATURES))
     assert [table.rdd.getNumPartitions() for table in sorted_tables] == [15, 3]
+
+
+def test_a_block_is_searched_as_arrow_columns_for_visitors_with_other_levels_and_any_reach():
+    draw, ids = np.random.default_rng(0), [f"C{number:03}" for number in range(340)]
+    numbers, masks = draw.integers(0, 4, 340) / 2, np.append(draw.integers(0, 4, 40) + 8, draw.integers(0, 32, 300))
+    points, reach = pa.table({"customer_id": ids, "mask": masks, "x": numbers}), draw.uniform(0, 3, 340)
+    visitor, neighbour_id, distance = neighbours._closest(points, reach, points.take(draw.permutation(40)), ["x"], 2)
+
+    vectors, expected = np.column_stack([numbers, masks[:, None] >> np.arange(5) & 1]), []
+    for own, vector in enumerate(vectors):
+        others = sorted(zip(np.linalg.norm(vectors[:40] - vector, axis=1), ids))
+        expected += [(own, other, far) for far, other in others if other != ids[own] and far <= reach[own]][:2]
+    assert list(zip(visitor, neighbour_id.to_pylist(), distance)) == expected
