@@ -141,10 +141,16 @@ def evaluate_released_models(
         fits = [lambda: boosted.fit(rows, holdouts), lambda: out_of_fold(rows, plain, folds)]
         members, baseline = concurrently(spark, fits)
         # The runner-up's members are the very models that cross-validation needs.
-        TreeEnsemble.assemble(rows, boosted, members, "isotonic").save(model.subfolder("runner_up"))
         scores = boosted.score_withheld(rows, holdouts, members)
         challenger = scores.selectExpr(f"'{scorecard.CHALLENGER}' AS experiment", *CARRIED, "prob")
-        record_experiments(stage, baseline.union(challenger), {**plain, scorecard.CHALLENGER: boosted})
+        runner_up, _ = concurrently(
+            spark,
+            [
+                lambda: TreeEnsemble.assemble(rows, boosted, members, "isotonic", scores),
+                lambda: record_experiments(stage, baseline.union(challenger), {**plain, scorecard.CHALLENGER: boosted}),
+            ],
+        )
+        runner_up.save(model.subfolder("runner_up"))
 
     def report(stage: Output) -> None:
         runner_up = TreeEnsemble.load(spark, model.path("runner_up"))
