@@ -66,7 +66,12 @@ def training_rows(customers: DataFrame, seed: int = SEED, parts: int = FOLDS, fo
 
     They are stored by column, because they are wide and most of their many readers need only a few columns.
     """
-    return stored(_labelled(stratified_folds(customers, folds, seed, parts)), "training_rows")
+    return stored(folded_rows(customers, seed, parts, folds), "training_rows")
+
+
+def folded_rows(customers: DataFrame, seed: int = SEED, parts: int = FOLDS, folds: int = FOLDS) -> DataFrame:
+    """``training_rows`` for a job that stores them itself."""
+    return _labelled(stratified_folds(customers, folds, seed, parts))
 
 
 def unfolded_rows(customers: DataFrame) -> DataFrame:

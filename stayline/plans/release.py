@@ -18,7 +18,14 @@ from stayline.models.linear import METADATA, LinearEnsemble
 from stayline.models.logistic import LogisticLearner, fit_champion
 from stayline.models.publishing import publish
 from stayline.models.trees import TreeEnsemble, TreeLearner, load_settings
-from stayline.models.validation import CARRIED, calibrated_out_of_fold, each_fold, out_of_fold, training_rows
+from stayline.models.validation import (
+    CARRIED,
+    calibrated_out_of_fold,
+    each_fold,
+    folded_rows,
+    out_of_fold,
+    training_rows,
+)
 from stayline.operators import metrics, sampling, scorecard
 from stayline.plans import inputs
 from stayline.plans.campaign import write_threshold
@@ -235,7 +242,7 @@ def _release(
 
     def cross_validate(stage: Output) -> None:
         train, val = (derive(stages.table("splits", name), split_name=lit(name)) for name in ("train", "val"))
-        rows = stage.table("training_rows", training_rows(train.union(val), seed, folds=folds))
+        rows = stage.table("training_rows", folded_rows(train.union(val), seed, folds=folds))
         scores = calibrated_out_of_fold(rows, LogisticLearner(BLIND_FEATURES), ["sigmoid"], folds=folds)
         named_splits = scores.join(rows.select("customer_id", "split_name"), "customer_id")
         stage.table("oof_scores", named_splits.withColumnRenamed("prob_sigmoid", "prob"))

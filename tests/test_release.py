@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stayline.plans import release
 from stayline.sources.sinks import Output
@@ -75,3 +76,21 @@ def test_the_test_customers_influence_neither_fit_nor_threshold(spark, odd_dir,
     second, second_terms = released(samples.copy_tables(odd_dir, tmp_path / "in", subscribers=altered), "second")
     assert_same_rows(second_terms, first_terms)
     assert_same_rows(*(found.where("split_name != 'test'").collect() for found in (first, second)))
+
+
+def test_the_training_rows_are_written_once(spark, small_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def noted(writer, path, **options):
+        paths.append(path)
+        parquet(writer, path, **options)
+
+    paths, parquet = [], DataFrameWriter.parquet
+    rows = [samples.snapshot_row(f"C-{number}", churn=("Yes", "No")[number % 2]) for number in range(60)]
+    folder = samples.copy_tables(small_dir, tmp_path / "in", subscribers=rows)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    monkeypatch.setattr(release, "calibrated_out_of_fold", stop)
+    with pytest.raises(InterruptedError):
+        release.release_model_end_to_end(spark, folder)
+    assert sum("training_rows" in path for path in paths) == 1
