@@ -79,7 +79,7 @@ def test_the_test_customers_influence_neither_fit_nor_threshold(spark, odd_dir,
 
 
 def test_the_training_rows_are_written_once(spark, small_dir, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     def noted(writer, path, **options):
