@@ -6,13 +6,14 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.features import BLIND_FEATURES, LEVELS
+from stayline.functions.risk import rounded_probability
 from stayline.functions.sql import derive, named, one_of
 from stayline.models.linear import LinearEnsemble
 from stayline.models.logistic import LogisticLearner, fit_and_validate
@@ -24,7 +25,7 @@ from stayline.operators.metrics import evaluate
 from stayline.operators.quantiles import number_counts, text_counts
 from stayline.plans import inputs
 from stayline.plans.monitoring import MONTHLY, with_outcome, with_prediction
-from stayline.runtime import collect_small, concurrently, local_table, materialize, spread
+from stayline.runtime import collect_small, concurrently, local_table, materialize, spread, stored
 from stayline.schema import CATEGORIES, CUSTOMER_TYPES
 from stayline.settings import ECONOMICS, FOLDS, SEED, Economics
 from stayline.sources.sinks import Output
@@ -60,6 +61,14 @@ class _Deployment:
     baseline: DataFrame
     folder: str
 
+    @cached_property
+    def reference(self) -> tuple[DataFrame, drift.Counts]:
+        """The baseline's scores and value counts, with which every month that the model serves is compared."""
+        spark, customers = self.baseline.sparkSession, spread(self.baseline, "customer_id")
+        counting = [partial(materialize, table) for table in drift.column_counts(customers, customers.columns)]
+        scores, numbers, levels = concurrently(spark, [partial(_scores, self.model, customers), *counting])
+        return scores, drift.Counts(numbers.union(number_counts(scores, [drift.PREDICTION])), levels)
+
 
 def retrain_on_drift(
     spark: SparkSession,
@@ -91,7 +100,7 @@ def retrain_on_drift(
     economics = Economics(offer_cost, success_rate)
     records, output = inputs.records(spark, data_dir), Output.for_job(spark, output_dir, "retrain_on_drift")
     first_model = LinearEnsemble.deployed(spark, data_dir, model_dir)
-    serving = _Deployment(first_model, materialize(inputs.customers(spark, data_dir)), model_dir or data_dir)
+    serving = _Deployment(first_model, stored(inputs.customers(spark, data_dir), "baseline"), model_dir or data_dir)
     _announce(serving, output)
     months = sorted(row.batch_month for row in collect_small(records.select(*MONTHLY).distinct(), "the months"))
 
@@ -121,20 +130,26 @@ def _in_months(records: DataFrame, months: Sequence[date]) -> DataFrame:
     return records.where(F.col("batch_month").between(months[0], months[-1]))
 
 
+def _scores(model: LinearEnsemble, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Score the rows once for both triggers: drift takes the unrounded prediction, and PR-AUC the reported one."""
+    scores = stored(with_prediction(model, rows).selectExpr(*by, "churn AS y_true", drift.PREDICTION), "scores")
+    return derive(scores, prob=rounded_probability(drift.PREDICTION))
+
+
 def _check_months(
     deployment: _Deployment, records: DataFrame, counts: drift.Counts, months: Sequence[date]
 ) -> list[Row]:
     """Both triggers for each of the months, in order."""
-    model = deployment.model
-    sides = spread(_in_months(records, months), "record_id"), spread(deployment.baseline, "customer_id")
-    current, baseline = (with_prediction(model, side) for side in sides)
+    spark, recent = records.sparkSession, spread(_in_months(records, months), "record_id")
+    scoring = [lambda: _scores(deployment.model, recent, MONTHLY), lambda: deployment.reference]
+    current, (baseline, then) = concurrently(spark, scoring)
     numbers, levels = (_in_months(table, months) for table in counts)
     now = drift.Counts(numbers.union(number_counts(current, [drift.PREDICTION], MONTHLY)), levels)
     per_column, performance = concurrently(
-        records.sparkSession,
+        spark,
         [
-            lambda: drift.counted_drift(now, drift.column_counts(baseline, baseline.columns), MONTHLY),
-            lambda: materialize(drift.performance_drop(*(with_outcome(model, side) for side in sides), MONTHLY)),
+            lambda: drift.counted_drift(now, then, MONTHLY),
+            lambda: materialize(drift.performance_drop(current, baseline, MONTHLY)),
         ],
     )
     shifts = drift.drift_summary(per_column, MONTHLY).selectExpr(*MONTHLY, "share_drifted", "retrain AS drift_trigger")

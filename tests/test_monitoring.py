@@ -115,3 +115,16 @@ def test_a_retrained_model_learns_a_new_payment_method_from_the_records_that_had
     deployed = LinearEnsemble.published(spark, read_json(tmp_path / "out" / "deployed.json")["model_dir"])
     assert max(deployed.members[0].terms, key=lambda term: term.weight).term_name == "payment_method=Wallet"
     assert deployed.threshold == month.next_threshold != 0.1882
+
+
+def test_a_model_scores_each_month_and_its_own_baseline_once(spark, small_dir, tmp_path, monkeypatch):
+    scorings, scored = [], LinearEnsemble._with_probabilities
+    monkeypatch.setattr(LinearEnsemble, "_with_probabilities", lambda *given: scorings.append(1) or scored(*given))
+    monkeypatch.setattr(retraining, "_MONTHS_AT_ONCE", 1)
+    landed = {"batch_id": 1, "received_at": datetime(2025, 1, 15), "churn": None}
+    records = [
+        {**row, **landed, "record_id": number, "batch_month": date(2025, 1 + number % 2, 1)}
+        for number, row in enumerate(samples.random_customers(40))
+    ]
+    log = retraining.retrain_on_drift(spark, samples.copy_tables(small_dir, tmp_path / "in", batch_records=records))
+    assert [month.n_records for month in log.collect()] == [20, 20] and len(scorings) == 3
